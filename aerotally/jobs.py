@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.functions.schedule import next_weekday_run
 from aerotally.operators import aggregates, checks
 from aerotally.operators.ranking import group_extremes, rank_bands, rank_by_measure
-from aerotally.plans import models
-from aerotally.sources import tables
+from aerotally.plans import models, refresh
+from aerotally.sources import catalog, feeds, tables
 
 # Surface codes a runway row may carry without being reported, compared exactly.
 PLAIN_SURFACE_CODES = ["ASP", "CON", "TURF", "GRASS", "GRVL", "DIRT", "WATER"]
@@ -290,3 +291,142 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     (airports,) = _inputs(spark, data_dir, "airports")
     return checks.unique_key_violations(airports, ["ident"])
+
+
+# ---------------------------------------------------------------- delivered feeds
+
+
+def _feed_lines(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    (lines,) = _inputs(spark, data_dir, "feed_lines")
+    return lines if feed is None else lines.where(F.col("feed") == feed)
+
+
+def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries deliveries read into typed rows; malformed files load nothing."""
+    return feeds.FeedLoad(_feed_lines(spark, data_dir, "countries")).table("countries")
+
+
+def _ingest(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    load = feeds.FeedLoad(_feed_lines(spark, data_dir, feed))
+    return catalog.publish_table(load.table(feed), feed)
+
+
+def ingest_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "countries")
+
+
+def ingest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "airports")
+
+
+def ingest_runways(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "runways")
+
+
+def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest deliveries that cannot load; their raw lines are quarantined in a table."""
+    lines = _feed_lines(spark, data_dir)
+    load = feeds.FeedLoad(lines)
+    report = catalog.publish_table(load.rejected(), "rejected_deliveries")
+    quarantined = lines.join(report.select("file_name", "received_at"),
+                             ["file_name", "received_at"], "left_semi")
+    catalog.publish_table(quarantined, "quarantined_feed_lines")
+    return report
+
+
+def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    load = feeds.FeedLoad(_feed_lines(spark, data_dir))
+    return load.status.select("file_name", "received_at", "feed", "header_ok")
+
+
+def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads all three feeds into typed tables and reports files and rows per feed."""
+    load = refresh.load_feeds(_feed_lines(spark, data_dir))
+    return load.summary()
+
+
+def feed_run_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    every = feeds.deliveries(_feed_lines(spark, data_dir))
+    return every.select("file_name", "received_at", "feed",
+                        next_weekday_run(F.col("received_at")).alias("run_at"))
+
+
+# ---------------------------------------------------------------- catalog
+
+
+def named_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    (countries,) = _inputs(spark, data_dir, "countries")
+    catalog.publish_table(models.stage_countries(countries), "countries")
+    return catalog.read_table(spark, "countries")
+
+
+def view_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.publish_view(_airport_counts(spark, data_dir), "airport_counts")
+
+
+def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = catalog.publish_table(country_rankings(spark, data_dir), "country_rankings")
+    return models.sort_rankings(stored)
+
+
+def namespaced_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = catalog.publish_table(runway_extremes(spark, data_dir), "runway_extremes", "dev")
+    return models.sort_extremes(stored)
+
+
+# ---------------------------------------------------------------- refresh
+
+
+def _register_inputs(spark: SparkSession, data_dir: str, namespace: str | None = None) -> None:
+    refresh.register_inputs(
+        spark, {name: tables.table_path(data_dir, name) for name in refresh.INPUT_TABLES},
+        namespace)
+
+
+def build_country_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    _register_inputs(spark, data_dir)
+    built = refresh.build_country_rankings(spark)
+    built.report.collect()
+    return built.rows
+
+
+def build_runway_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    _register_inputs(spark, data_dir)
+    built = refresh.build_runway_extremes(spark)
+    built.report.collect()
+    return built.rows
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    _register_inputs(spark, data_dir)
+    return refresh.build_marts(spark)
+
+
+def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten declared checks on the two results, stored first."""
+    catalog.publish_table(country_rankings(spark, data_dir), "country_rankings")
+    catalog.publish_table(runway_extremes(spark, data_dir), "runway_extremes")
+    return refresh.check_stored(spark)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.full_refresh(spark, _feed_lines(spark, data_dir))
+
+
+def refresh_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A refresh stopped after its first result, then run again from the start."""
+    lines = _feed_lines(spark, data_dir)
+    refresh.full_refresh(spark, lines, steps=("load", "country_rankings"))
+    return refresh.full_refresh(spark, lines)
+
+
+def namespaced_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _feed_lines(spark, data_dir)
+    for namespace in ("dev", "prod"):
+        refresh.full_refresh(spark, lines, namespace)
+    return refresh.table_row_counts(spark, ["dev", "prod"])
+
+
+def checked_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    _register_inputs(spark, data_dir)
+    return refresh.checked_promotion(spark)

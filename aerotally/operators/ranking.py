@@ -134,31 +134,46 @@ def range_row_numbers(df: DataFrame, by: list[str], order: list[Column], name: s
     return numbered.select(*df.columns, name)
 
 
-def group_extremes(df: DataFrame, by: list[str], measure: str, tiebreak: list[str],
-                   payload: list[str], min_rows: int = 2,
-                   labels: tuple[str, str] = ("longest", "shortest"),
-                   label_col: str = "runway_type") -> DataFrame:
-    """Largest and smallest row of each group with at least ``min_rows`` measured rows.
+def extremes_state(df: DataFrame, by: list[str], measure: str, tiebreak: list[str],
+                   payload: list[str]) -> DataFrame:
+    """Per group: measured row count and the first row both ways (as structs).
 
-    Each qualifying group gives two rows, labelled ``labels[0]`` (largest
-    ``measure``) and ``labels[1]`` (smallest); ties go to the row first in
-    ``tiebreak`` (ascending, nulls first) in both directions, so one row may
-    fill both.  Rows with a null measure take no part.  Computed as a single
-    aggregation of a count and two struct minima, which aggregates partially
-    before the shuffle, so a hot group never lands whole on one task.
+    An aggregation of a count and two struct minima: it combines partially
+    before the shuffle, and in a stream it is the whole per-group state.
     """
     value = F.col(measure).cast("bigint")
     ties = [F.col(c).alias(f"_t{i}") for i, c in enumerate(tiebreak)]
     body = F.struct(*[F.col(c) for c in payload]).alias("p")
     top = F.min(F.struct((-value).alias("_k"), *ties, body))
     low = F.min(F.struct(value.alias("_k"), *ties, body))
-    grouped = (df.where(F.col(measure).isNotNull())
-               .groupBy(*by)
-               .agg(F.count(F.lit(1)).alias("_rows"), top.alias("_top"), low.alias("_low"))
-               .where(F.col("_rows") >= min_rows))
+    return (df.where(F.col(measure).isNotNull())
+            .groupBy(*by)
+            .agg(F.count(F.lit(1)).alias("_rows"), top.alias("_top"), low.alias("_low")))
+
+
+def extremes_rows(state: DataFrame, by: list[str], payload: list[str], min_rows: int = 2,
+                  labels: tuple[str, str] = ("longest", "shortest"),
+                  label_col: str = "runway_type") -> DataFrame:
+    """Two labelled rows per group of ``extremes_state`` with at least ``min_rows`` rows."""
     both = F.array(
         F.struct(F.lit(labels[0]).alias(label_col), F.col("_top.p").alias("p")),
         F.struct(F.lit(labels[1]).alias(label_col), F.col("_low.p").alias("p")),
     )
-    exploded = grouped.select(*by, F.inline(both))
+    exploded = state.where(F.col("_rows") >= min_rows).select(*by, F.inline(both))
     return exploded.select(*by, label_col, *[F.col("p").getField(c).alias(c) for c in payload])
+
+
+def group_extremes(df: DataFrame, by: list[str], measure: str, tiebreak: list[str],
+                   payload: list[str], min_rows: int = 2,
+                   labels: tuple[str, str] = ("longest", "shortest"),
+                   label_col: str = "runway_type") -> DataFrame:
+    """Largest and smallest row of each group with at least ``min_rows`` measured rows.
+
+    Each qualifying group gives two rows, labelled ``labels[0]`` (largest
+    ``measure``) and ``labels[1]`` (smallest); ties go to the row first in
+    ``tiebreak`` (ascending, nulls first) in both directions, so one row may
+    fill both.  Rows with a null measure take no part.  Computed as a single
+    aggregation, so a hot group never lands whole on one task.
+    """
+    state = extremes_state(df, by, measure, tiebreak, payload)
+    return extremes_rows(state, by, payload, min_rows, labels, label_col)

@@ -197,6 +197,15 @@ def sort_rankings(rankings: DataFrame) -> DataFrame:
     )
 
 
+EXTREME_PAYLOAD = ["country_name", "airport_name", "length_ft", "width_ft"]
+
+
+def located_airports(airports: DataFrame, countries: DataFrame) -> DataFrame:
+    """Airports paired with their country: (airport_code, airport_name, iso_country,
+    country_code, country_name)."""
+    return _located_airports(airports, countries)
+
+
 def extremes_by_country(base: DataFrame, min_runways: int = 2) -> DataFrame:
     """Longest and shortest runway of each country with ``min_runways`` measured runways.
 

@@ -277,3 +277,52 @@ BY_JOB = {
     "check_accepted_values": CHECK_ACCEPTED_VALUES,
     "check_unique_key": CHECK_UNIQUE_KEY,
 }
+
+_DELIVERIES = """
+WITH deliveries AS (
+  SELECT file_name, received_at, min(feed) AS feed FROM feed_lines GROUP BY file_name, received_at)
+"""
+
+# Monday to Friday at 02:00 UTC, the first run at or after arrival
+FEED_RUN_ASSIGNMENT = _DELIVERIES + """,
+stamped AS (
+  SELECT *, epoch_us(received_at) AS us FROM deliveries),
+first_day AS (
+  SELECT *, CASE WHEN us <= (us // 86400000000) * 86400000000 + 7200000000
+                 THEN us // 86400000000 ELSE us // 86400000000 + 1 END AS day
+  FROM stamped)
+SELECT file_name, received_at, feed,
+       make_timestamp((day + CASE ((day + 3) % 7) WHEN 5 THEN 2 WHEN 6 THEN 1 ELSE 0 END)
+                      * 86400000000 + 7200000000) AS run_at
+FROM first_day
+"""
+
+_HEADERS = {
+    "countries": "id,code,name,continent,wikipedia_link,keywords",
+    "airports": ("id,ident,type,name,latitude_deg,longitude_deg,elevation_ft,continent,iso_country,"
+                 "iso_region,municipality,scheduled_service,gps_code,iata_code,local_code,home_link,"
+                 "wikipedia_link,keywords"),
+    "runways": ("id,airport_ref,airport_ident,length_ft,width_ft,surface,lighted,closed,le_ident,"
+                "le_latitude_deg,le_longitude_deg,le_elevation_ft,le_heading_degT,"
+                "le_displaced_threshold_ft,he_ident,he_latitude_deg,he_longitude_deg,"
+                "he_elevation_ft,he_heading_degT,he_displaced_threshold_ft"),
+}
+
+HEADER_CHECK = _DELIVERIES + """,
+headers AS (
+  SELECT DISTINCT file_name, received_at,
+         regexp_replace(regexp_replace(line, '^\\x{FEFF}', ''), '\\r$', '') AS header
+  FROM feed_lines WHERE line_no = 1),
+declared(feed, names) AS (VALUES """ + ", ".join(
+    f"('{feed}', '{names}')" for feed, names in _HEADERS.items()) + """)
+SELECT d.file_name, d.received_at, d.feed,
+       coalesce(list_transform(string_split(h.header, ','),
+                               lambda x: CASE WHEN length(x) >= 2 AND x LIKE '"%"' THEN x[2:-2] ELSE x END)
+                = string_split(n.names, ','), false) AS header_ok
+FROM deliveries d
+LEFT JOIN headers h ON d.file_name = h.file_name AND d.received_at = h.received_at
+LEFT JOIN declared n ON d.feed = n.feed
+"""
+
+BY_JOB["feed_run_assignment"] = FEED_RUN_ASSIGNMENT
+BY_JOB["header_check"] = HEADER_CHECK

@@ -49,6 +49,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The configured shared checkpoint folder itself (stable across sessions),
+    where streaming queries keep their progress."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    return checkpoint_dir(spark).rstrip("/")
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir")
 
