@@ -97,35 +97,38 @@ def _publish(spark: SparkSession, table: str, folder: str, schema) -> DataFrame:
     return catalog.publish_view(current, table)
 
 
-def _counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    airports = stream_table(spark, data_dir, "airports")
+def _counts_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    airports = stream_table(spark, data_dir, "airports", files_per_batch)
     countries = tables.read_countries(spark, data_dir)
     return models.airport_counts(airports, countries)
 
 
-def stream_airport_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airport_counts(spark: SparkSession, data_dir: str,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Airport count per country, kept current as airport rows stream in.
 
     State is one counter per (code, name); countries is a fixed table.
     """
     table = "stream_airport_counts"
     checkpoint, folder = stream_folders(spark, table, data_dir)
-    run_available(_counts_stream(spark, data_dir), checkpoint, "complete",
+    run_available(_counts_stream(spark, data_dir, files_per_batch), checkpoint, "complete",
                   _snapshot_sink(folder, lambda batch: batch))
     return _publish(spark, table, folder, schemas.AIRPORT_COUNTS)
 
 
-def stream_country_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_country_rankings(spark: SparkSession, data_dir: str,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Top 3 and bottom 10 countries, re-ranked from the current counts after
     every micro-batch; countries that left a band drop out."""
     table = "stream_country_rankings"
     checkpoint, folder = stream_folders(spark, table, data_dir)
-    run_available(_counts_stream(spark, data_dir), checkpoint, "complete",
+    run_available(_counts_stream(spark, data_dir, files_per_batch), checkpoint, "complete",
                   _snapshot_sink(folder, models.rank_countries))
     return models.sort_rankings(_publish(spark, table, folder, schemas.COUNTRY_RANKINGS))
 
 
-def stream_runway_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_runway_extremes(spark: SparkSession, data_dir: str,
+                           files_per_batch: int | None = None) -> DataFrame:
     """Longest and shortest runway per country, kept current as runway rows stream in.
 
     Each runway row meets the fixed airports and countries tables; the state
@@ -135,7 +138,7 @@ def stream_runway_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = "stream_runway_extremes"
     checkpoint, folder = stream_folders(spark, table, data_dir)
-    runways = models.measured_runways(stream_table(spark, data_dir, "runways")).select(
+    runways = models.measured_runways(stream_table(spark, data_dir, "runways", files_per_batch)).select(
         F.col("id").alias("runway_id"), "airport_ident", "length_ft", "width_ft")
     located = models.located_airports(tables.read_airports(spark, data_dir),
                                       tables.read_countries(spark, data_dir))
@@ -152,7 +155,8 @@ def stream_runway_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, feed: str = "airports",
-                       block_lines: int = BLOCK_LINES) -> DataFrame:
+                       block_lines: int = BLOCK_LINES,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Ingests one feed's deliveries as their lines stream in.
 
     Each micro-batch lands its lines (partitioned by file and batch, so a
@@ -167,7 +171,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, feed: str = "airports
     checkpoint, folder = stream_folders(spark, job, data_dir)
     landing, typed = f"{folder}/landing", f"{folder}/typed"
     columns = schemas.FEED_COLUMNS[feed]
-    lines = stream_table(spark, data_dir, "feed_lines").where(F.col("feed") == feed)
+    lines = stream_table(spark, data_dir, "feed_lines", files_per_batch).where(F.col("feed") == feed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
