@@ -81,16 +81,24 @@ def rank_bands(df: DataFrame, measure: str, top: int = 3, bottom: int = 10,
     return out
 
 
+def largest_group_rows(df: DataFrame, by: list[str]) -> int:
+    """Row count of the biggest ``by`` group (a partial aggregation, then one number)."""
+    return (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+            .agg(F.max("_rows")).first()[0]) or 0
+
+
 def row_numbers(df: DataFrame, by: list[str], order: list[Column], name: str,
-                max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+                max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+                largest: int | None = None) -> DataFrame:
     """Adds ``name``: 1, 2, ... n within each ``by`` group following ``order``.
 
     ``order`` should rank rows uniquely up to exact copies; numbers never
-    repeat or skip.  Groups are measured first (a partial aggregation); if the
-    largest fits ``max_group_rows`` a window numbers them, else the range path.
+    repeat or skip.  If the largest group (measured here unless ``largest``
+    is given) fits ``max_group_rows`` a window numbers the groups, else the
+    range path spreads every group over many tasks.
     """
-    largest = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
-               .agg(F.max("_rows")).first()[0]) or 0
+    if largest is None:
+        largest = largest_group_rows(df, by)
     if largest <= max_group_rows:
         window = Window.partitionBy(*by).orderBy(*order)
         return df.withColumn(name, F.row_number().over(window))

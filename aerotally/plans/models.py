@@ -24,6 +24,7 @@ from aerotally.operators.joins import bounded_broadcast, keep_groups
 from aerotally.operators.ranking import (
     DEFAULT_MAX_GROUP_ROWS,
     group_extremes,
+    largest_group_rows,
     rank_bands,
     row_numbers,
 )
@@ -130,11 +131,14 @@ def shortest_first() -> list[Column]:
     return [F.col("length_ft").asc()] + [F.col(c).asc_nulls_first() for c in RUNWAY_TIEBREAK]
 
 
-def number_longest(base: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
-    return row_numbers(base, ["iso_country"], longest_first(), "longest_rank", max_group_rows)
+def number_longest(base: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+                   largest: int | None = None) -> DataFrame:
+    return row_numbers(base, ["iso_country"], longest_first(), "longest_rank",
+                       max_group_rows, largest)
 
 
-def number_shortest(base: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def number_shortest(base: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
+                    largest: int | None = None) -> DataFrame:
     """``shortest_rank`` within each country.
 
     When ``base`` already carries ``longest_rank``, it breaks the last ties:
@@ -144,7 +148,18 @@ def number_shortest(base: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROW
     order = shortest_first()
     if "longest_rank" in base.columns:
         order = order + [F.col("longest_rank").asc()]
-    return row_numbers(base, ["iso_country"], order, "shortest_rank", max_group_rows)
+    return row_numbers(base, ["iso_country"], order, "shortest_rank", max_group_rows, largest)
+
+
+def rank_base(base: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+    """Both in-country numberings over already joined (and checkpointed) rows.
+
+    The size of the largest country is measured once and decides, for both
+    numberings, between a window and the range path.
+    """
+    largest = largest_group_rows(base, ["iso_country"])
+    longest = number_longest(base, max_group_rows, largest)
+    return number_shortest(longest, max_group_rows, largest).select(*RANKED_RUNWAY_COLUMNS)
 
 
 def ranked_runways(runways: DataFrame, airports: DataFrame, countries: DataFrame,
@@ -156,9 +171,7 @@ def ranked_runways(runways: DataFrame, airports: DataFrame, countries: DataFrame
     numbering then read that copy instead of repeating the join, and a lost
     executor recomputes from it rather than from the raw tables.
     """
-    base = durable(runway_base(runways, airports, countries))
-    ranked = number_shortest(number_longest(base, max_group_rows), max_group_rows)
-    return ranked.select(*RANKED_RUNWAY_COLUMNS)
+    return rank_base(durable(runway_base(runways, airports, countries)), max_group_rows)
 
 
 def airport_counts(airports: DataFrame, countries: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.plans import models, quality
+from aerotally.session import durable
 from aerotally.sources import catalog
 from aerotally.sources.feeds import BLOCK_LINES, FeedLoad
 
@@ -81,16 +82,15 @@ def build_runway_extremes(spark: SparkSession, namespace: str | None = None,
                           table: str = "runway_extremes") -> Built:
     """Publishes the ranked_runways view, replaces the extremes table, checks it.
 
-    The extremes come from the same joined rows as the view but through one
-    aggregation; numbering every runway is only needed by the view's readers.
+    The joined runways are checkpointed once; the view numbers them and the
+    extremes come from the same rows through one aggregation.
     """
     inputs = stored_inputs(spark, namespace)
-    runways = models.stage_runways(inputs["runways"])
-    airports = models.stage_airports(inputs["airports"])
-    countries = models.stage_countries(inputs["countries"])
-    catalog.publish_view(models.ranked_runways(runways, airports, countries),
-                         "ranked_runways", namespace)
-    extremes = models.runway_extremes(runways, airports, countries, 2)
+    base = durable(models.runway_base(models.stage_runways(inputs["runways"]),
+                                      models.stage_airports(inputs["airports"]),
+                                      models.stage_countries(inputs["countries"])))
+    catalog.publish_view(models.rank_base(base), "ranked_runways", namespace)
+    extremes = models.sort_extremes(models.extremes_by_country(base, 2))
     stored = catalog.publish_table(extremes, table, namespace)
     return Built(models.sort_extremes(stored), quality.result_report("runway_extremes", stored))
 

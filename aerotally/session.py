@@ -6,6 +6,7 @@ Nothing here is required: every job takes an existing ``SparkSession``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins from
@@ -70,7 +71,13 @@ def durable(df):
     """Materializes ``df`` in the checkpoint folder and cuts its lineage.
 
     Later stages read the written copy, and a lost executor recomputes from
-    it instead of from the raw inputs.
+    it instead of from the raw inputs.  The rows are persisted (memory, then
+    disk) while the checkpoint is written, so the plan runs once rather than
+    once to count and again to write.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

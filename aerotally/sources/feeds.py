@@ -21,8 +21,6 @@ assembled inside their block; only records that cross a block boundary
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -184,7 +182,8 @@ class FeedLoad:
     def __init__(self, feed_lines: DataFrame, block_lines: int = BLOCK_LINES):
         self.feed_lines = feed_lines
         self.checked = checked_records(feed_lines, block_lines)
-        self.status = delivery_status(feed_lines, self.checked)
+        # one small row per delivery, read by every table and report below
+        self.status = durable(delivery_status(feed_lines, self.checked))
 
     def table(self, feed: str) -> DataFrame:
         return typed_rows(self.checked, self.status, feed)
@@ -201,12 +200,14 @@ class FeedLoad:
 
     def summary(self) -> DataFrame:
         """Per feed: files loaded, files rejected and typed rows loaded."""
-        files = (self.status.where(F.col("latest")).groupBy("feed")
-                 .agg(F.count_if(F.col("loads")).cast("bigint").alias("files_loaded"),
-                      F.count_if(~F.col("loads")).cast("bigint").alias("files_rejected")))
-        counted = [self.table(feed).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-                   .select(F.lit(feed).alias("feed"), "rows")
-                   for feed in schemas.FEED_COLUMNS]
-        rows = reduce(DataFrame.unionByName, counted)
-        return files.join(rows, "feed", "inner").select(
-            "feed", "files_loaded", "files_rejected", "rows")
+        latest = self.status.where(F.col("latest"))
+        files = latest.groupBy("feed").agg(
+            F.count_if(F.col("loads")).cast("bigint").alias("files_loaded"),
+            F.count_if(~F.col("loads")).cast("bigint").alias("files_rejected"))
+        loaded = latest.where(F.col("loads")).select(*DELIVERY)
+        rows = (self.checked.where(F.col("record_line") > 1)
+                .join(loaded, DELIVERY, "left_semi")
+                .groupBy("feed").agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
+        return (files.join(rows, "feed", "left")
+                .select("feed", "files_loaded", "files_rejected",
+                        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
