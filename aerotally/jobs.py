@@ -430,3 +430,14 @@ def namespaced_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     _register_inputs(spark, data_dir)
     return refresh.checked_promotion(spark)
+
+
+# ---------------------------------------------------------------- audits
+
+
+def unmatched_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join keys that match nothing, with the rows they carry and why."""
+    from aerotally.plans import audits
+
+    runways, airports, countries = _inputs(spark, data_dir, "runways", "airports", "countries")
+    return audits.unmatched_join_keys(runways, airports, countries)

@@ -326,3 +326,27 @@ LEFT JOIN declared n ON d.feed = n.feed
 
 BY_JOB["feed_run_assignment"] = FEED_RUN_ASSIGNMENT
 BY_JOB["header_check"] = HEADER_CHECK
+
+UNMATCHED_JOIN_KEYS = """
+WITH runway_keys AS (
+  SELECT airport_ident AS key, CAST(count(*) AS BIGINT) AS rows FROM runways GROUP BY airport_ident),
+airport_keys AS (
+  SELECT iso_country AS key, CAST(count(*) AS BIGINT) AS rows FROM airports GROUP BY iso_country)
+SELECT 'runway_airport' AS join_name, key,
+       CASE WHEN key IS NULL THEN 'null'
+            WHEN EXISTS (SELECT 1 FROM airports a WHERE upper(trim(a.ident)) = upper(trim(key)))
+              THEN 'near_match'
+            ELSE 'unknown' END AS reason, rows
+FROM runway_keys
+WHERE key IS NULL OR NOT EXISTS (SELECT 1 FROM airports a WHERE a.ident = key)
+UNION ALL
+SELECT 'airport_country', key,
+       CASE WHEN key IS NULL THEN 'null'
+            WHEN EXISTS (SELECT 1 FROM countries c WHERE upper(trim(c.code)) = upper(trim(key)))
+              THEN 'near_match'
+            ELSE 'unknown' END, rows
+FROM airport_keys
+WHERE key IS NULL OR NOT EXISTS (SELECT 1 FROM countries c WHERE c.code = key)
+"""
+
+BY_JOB["unmatched_join_keys"] = UNMATCHED_JOIN_KEYS

@@ -138,7 +138,8 @@ def stream_runway_extremes(spark: SparkSession, data_dir: str,
     """
     table = "stream_runway_extremes"
     checkpoint, folder = stream_folders(spark, table, data_dir)
-    runways = models.measured_runways(stream_table(spark, data_dir, "runways", files_per_batch)).select(
+    runways = models.measured_runways(
+        stream_table(spark, data_dir, "runways", files_per_batch)).select(
         F.col("id").alias("runway_id"), "airport_ident", "length_ft", "width_ft")
     located = models.located_airports(tables.read_airports(spark, data_dir),
                                       tables.read_countries(spark, data_dir))
@@ -171,17 +172,20 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, feed: str = "airports
     checkpoint, folder = stream_folders(spark, job, data_dir)
     landing, typed = f"{folder}/landing", f"{folder}/typed"
     columns = schemas.FEED_COLUMNS[feed]
-    lines = stream_table(spark, data_dir, "feed_lines", files_per_batch).where(F.col("feed") == feed)
+    lines = (stream_table(spark, data_dir, "feed_lines", files_per_batch)
+             .where(F.col("feed") == feed))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("file_name", "batch_id").parquet(landing))
-        touched = [r.file_name for r in batch.select("file_name").distinct().collect()]
-        if not touched:
+        touched = batch.select("file_name").distinct()
+        if touched.isEmpty():
             return
+        # a semi-join on the partition column: only the touched files' landing
+        # partitions are read (dynamic partition pruning), however many there are
         landed = (spark.read.parquet(landing)
-                  .where(F.col("file_name").isin(touched))
+                  .join(touched, "file_name", "left_semi")
                   .select(*schemas.column_names(schemas.FEED_LINE_COLUMNS)))
         load = FeedLoad(landed, block_lines)
         rows = load.table_with_file(feed).withColumn("_loaded", F.lit(True))
