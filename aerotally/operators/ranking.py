@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aerotally.functions.labels import band_label
 from aerotally.operators.joins import null_safe_match
-from aerotally.session import checkpoint_dir, shuffle_partitions
+from aerotally.session import checkpoint_dir, durable, shuffle_partitions
 
 # Largest group a single task numbers with a window; above it the range path runs.
 DEFAULT_MAX_GROUP_ROWS = 5_000_000
@@ -58,7 +58,12 @@ def _attach(df: DataFrame, ranks: DataFrame, measure: str, broadcast: bool) -> D
 
 def rank_by_measure(df: DataFrame, measure: str, desc_name: str | None = "rank_desc",
                     asc_name: str | None = "rank_asc") -> DataFrame:
-    """``df`` with RANK() by ``measure`` from above and/or below; every row kept."""
+    """``df`` with RANK() by ``measure`` from above and/or below; every row kept.
+
+    ``df`` feeds both the histogram and the join back, so it is materialized
+    once (it is usually an aggregate, far smaller than its source).
+    """
+    df = durable(df)
     ranks = measure_ranks(df, measure, desc_name or "_rank_desc", asc_name or "_rank_asc")
     out = _attach(df, ranks, measure, broadcast=False)
     return out.drop(*[c for c in ("_rank_desc", "_rank_asc") if c in out.columns])
@@ -70,7 +75,9 @@ def rank_bands(df: DataFrame, measure: str, top: int = 3, bottom: int = 10,
     """Rows ranked within ``top`` from above or ``bottom`` from below, labelled.
 
     Ties at a boundary are all kept; a row in both bands is labelled as top.
+    ``df`` is materialized once, since the histogram and the join back both read it.
     """
+    df = durable(df)
     ranks = measure_ranks(df, measure, desc_name, asc_name)
     in_band = (F.col(desc_name) <= top) | (F.col(asc_name) <= bottom)
     ranks = (ranks.where(in_band)

@@ -19,6 +19,8 @@ clean run would.  Failing checks are reported, not raised, unless asked.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ from aerotally.sources import catalog
 from aerotally.sources.feeds import BLOCK_LINES, FeedLoad
 
 STEPS = ("load", "country_rankings", "runway_extremes", "checks")
+# Independent table builds submitted as concurrent Spark jobs.
+MAX_CONCURRENT_BUILDS = 4
 INPUT_TABLES = ("countries", "airports", "runways")
 RESULT_TABLES = ("country_rankings", "runway_extremes")
 
@@ -46,12 +50,23 @@ class Built:
     report: DataFrame
 
 
+def run_concurrently(builds: list[Callable[[], object]]) -> list[object]:
+    """Runs independent builds as concurrent Spark jobs; the first error is raised
+    after all have finished, so no build is left half-submitted."""
+    if len(builds) <= 1:
+        return [build() for build in builds]
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_BUILDS, len(builds))) as pool:
+        futures = [pool.submit(build) for build in builds]
+    return [future.result() for future in futures]
+
+
 def load_feeds(feed_lines: DataFrame, namespace: str | None = None,
                block_lines: int = BLOCK_LINES) -> FeedLoad:
-    """Loads every delivered file and replaces the typed input tables."""
+    """Loads every delivered file and replaces the three typed input tables."""
     load = FeedLoad(feed_lines, block_lines)
-    for feed in INPUT_TABLES:
-        catalog.publish_table(load.table(feed), feed, namespace)
+    run_concurrently([
+        (lambda feed=feed: catalog.publish_table(load.table(feed), feed, namespace))
+        for feed in INPUT_TABLES])
     return load
 
 
@@ -108,8 +123,8 @@ def build_marts(spark: SparkSession, namespace: str | None = None,
 
     A failing check in one result does not stop the other from being built.
     """
-    build_country_rankings(spark, namespace)
-    build_runway_extremes(spark, namespace)
+    run_concurrently([lambda: build_country_rankings(spark, namespace),
+                      lambda: build_runway_extremes(spark, namespace)])
     return _finish(check_stored(spark, namespace), raise_on_failure)
 
 
@@ -132,10 +147,12 @@ def full_refresh(spark: SparkSession, feed_lines: DataFrame, namespace: str | No
     catalog.ensure_namespace(spark, namespace)
     if "load" in steps:
         load_feeds(feed_lines, namespace, block_lines)
+    builds = []
     if "country_rankings" in steps:
-        build_country_rankings(spark, namespace)
+        builds.append(lambda: build_country_rankings(spark, namespace))
     if "runway_extremes" in steps:
-        build_runway_extremes(spark, namespace)
+        builds.append(lambda: build_runway_extremes(spark, namespace))
+    run_concurrently(builds)
     if "checks" in steps:
         return _finish(check_stored(spark, namespace), raise_on_failure)
     return None
