@@ -25,13 +25,20 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Co
                   [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+# Most qualifying group keys shipped to every task for a semi-join.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
 def keep_groups(df: DataFrame, by: list[str], min_rows: int) -> DataFrame:
     """Rows of ``df`` whose group (by ``by``, nulls alike) has at least ``min_rows`` rows.
 
     The group sizes come from a partial aggregation, so a huge group costs one
     counter per task, and the qualifying keys (one row per group) are semi-joined
-    back: no row is multiplied and only ``df``'s columns survive.
+    back: no row is multiplied and only ``df``'s columns survive.  The keys are
+    broadcast when a bounded count proves them few, so ``df`` is not shuffled
+    and a hot group does not land on one task.
     """
     keys = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
             .where(F.col("_rows") >= min_rows).select(*by))
+    keys = bounded_broadcast(keys, MAX_BROADCAST_KEYS)
     return df.join(keys, null_safe_match(df, keys, by), "left_semi")
