@@ -1,11 +1,12 @@
 """Command-line runner.
 
     python -m aerotally refresh --data <folder> [--namespace prod] [--strict]
+    python -m aerotally refresh --csv <folder> [--namespace prod] [--strict]
     python -m aerotally show <job> --data <folder> [--rows 20]
     python -m aerotally list
 
-``refresh`` runs the weekday job on ``<folder>/feed_lines.parquet`` and
-prints the check report (``--strict`` exits non-zero when a check fails);
+``refresh`` runs the weekday job on ``<folder>/feed_lines.parquet`` (or on
+the CSV files ``<folder>/<feed>*.csv`` with ``--csv``) and prints the check report (``--strict`` exits non-zero when a check fails);
 ``show`` runs one job from ``aerotally.jobs`` or ``aerotally.streaming``.
 """
 
@@ -30,7 +31,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="aerotally")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("refresh", help="load the feeds, rebuild and check both results")
-    run.add_argument("--data", required=True)
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data")
+    source.add_argument("--csv")
     run.add_argument("--namespace")
     run.add_argument("--strict", action="store_true")
     show = sub.add_parser("show", help="run one job and print its rows")
@@ -45,8 +48,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session()
     if args.command == "refresh":
-        lines = tables.read_feed_lines(spark, args.data)
-        report = refresh.full_refresh(spark, lines, args.namespace)
+        if args.csv:
+            folder = args.csv.rstrip("/")
+            report = refresh.full_refresh_from_files(
+                spark, {feed: f"{folder}/{feed}*.csv" for feed in refresh.INPUT_TABLES},
+                args.namespace)
+        else:
+            lines = tables.read_feed_lines(spark, args.data)
+            report = refresh.full_refresh(spark, lines, args.namespace)
         rows = report.collect()
         for r in rows:
             print(f"{r.table_name:18s} {r.check_name:34s} {r.failures:6d} "

@@ -158,6 +158,20 @@ def full_refresh(spark: SparkSession, feed_lines: DataFrame, namespace: str | No
     return None
 
 
+def full_refresh_from_files(spark: SparkSession, paths_by_feed: dict[str, list[str] | str],
+                            namespace: str | None = None,
+                            raise_on_failure: bool = False) -> DataFrame:
+    """The refresh over CSV files on storage instead of delivered lines,
+    e.g. ``{"countries": "in/countries*.csv", "airports": ..., "runways": ...}``."""
+    from aerotally.sources.csv_files import feed_lines_from_files
+
+    lines = None
+    for feed, paths in paths_by_feed.items():
+        part = feed_lines_from_files(spark, paths, feed)
+        lines = part if lines is None else lines.unionByName(part)
+    return full_refresh(spark, lines, namespace, raise_on_failure=raise_on_failure)
+
+
 def checked_promotion(spark: SparkSession, namespace: str | None = None) -> DataFrame:
     """Builds both results aside, checks them, and publishes only those that pass.
 

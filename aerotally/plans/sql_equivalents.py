@@ -292,8 +292,8 @@ first_day AS (
                  THEN us // 86400000000 ELSE us // 86400000000 + 1 END AS day
   FROM stamped)
 SELECT file_name, received_at, feed,
-       make_timestamp((day + CASE ((day + 3) % 7) WHEN 5 THEN 2 WHEN 6 THEN 1 ELSE 0 END)
-                      * 86400000000 + 7200000000) AS run_at
+       to_timestamp((day + CASE ((day + 3) % 7) WHEN 5 THEN 2 WHEN 6 THEN 1 ELSE 0 END)
+                    * 86400 + 7200) AS run_at
 FROM first_day
 """
 

@@ -10,8 +10,9 @@ from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins from
-# runtime sizes and splits skewed shuffle partitions, UTC keeps the 02:00
-# weekday schedule exact, and timestamps are written as plain microseconds.
+# runtime sizes and splits skewed shuffle partitions, UTC keeps reports of the
+# 02:00 weekday schedule readable, timestamps are written as plain
+# microseconds, and checkpoint files are removed once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -19,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
