@@ -160,13 +160,15 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, feed: str = "airports
                        files_per_batch: int | None = None) -> DataFrame:
     """Ingests one feed's deliveries as their lines stream in.
 
-    Each micro-batch lands its lines (partitioned by file and batch, so a
-    replayed batch overwrites its own landing), then re-reads every landed
-    line of the files it touched and replaces those files' partitions of the
-    typed table: the typed rows of a file's latest delivery when it loads,
-    else a tombstone row that hides the file.  A re-sent file therefore
-    replaces its earlier rows, a delivery listed twice loads once, and a
-    malformed file loads nothing, however the lines are split into batches.
+    Each micro-batch appends its lines to a landing folder (partitioned by
+    file name), re-reads every landed line of the files it touched, and
+    appends those files' new typed rows tagged with the batch as their
+    version, plus one hidden marker row per file.  Readers take, per file,
+    the rows of its newest version, so a re-sent file replaces its earlier
+    rows, a file whose latest delivery is malformed shows nothing, and a
+    delivery listed twice loads once, however the lines are split into
+    batches.  Nothing is overwritten: a replayed batch appends a second,
+    identical attempt, and readers use one attempt per version.
     """
     job = f"stream_feed_ingest_{feed}"
     checkpoint, folder = stream_folders(spark, job, data_dir)
@@ -176,33 +178,45 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, feed: str = "airports
              .where(F.col("feed") == feed))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name", "batch_id").parquet(landing))
+        attempt = uuid.uuid4().hex
+        batch.write.mode("append").partitionBy("file_name").parquet(landing)
         touched = batch.select("file_name").distinct()
         if touched.isEmpty():
             return
         # a semi-join on the partition column: only the touched files' landing
-        # partitions are read (dynamic partition pruning), however many there are
+        # partitions are read (dynamic partition pruning), however many there are;
+        # lines landed twice by a replayed batch are copies and count once
         landed = (spark.read.parquet(landing)
                   .join(touched, "file_name", "left_semi")
                   .select(*schemas.column_names(schemas.FEED_LINE_COLUMNS)))
         load = FeedLoad(landed, block_lines)
         rows = load.table_with_file(feed).withColumn("_loaded", F.lit(True))
-        # one hidden marker row per touched file, so its partition is replaced
-        # even when its latest delivery loads no rows or does not load at all
-        hidden = (load.status.where(F.col("latest"))
+        # one hidden marker row per touched file, so a file whose latest
+        # delivery loads no rows still gets a new, empty version
+        marker = (load.status.where(F.col("latest"))
                   .select("file_name", F.lit(False).alias("_loaded")))
         for name, kind in columns:
-            hidden = hidden.withColumn(name, F.lit(None).cast(kind))
-        (rows.unionByName(hidden)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(typed))
+            marker = marker.withColumn(name, F.lit(None).cast(kind))
+        (rows.unionByName(marker)
+         .withColumn("version", F.lit(batch_id).cast("bigint"))
+         .withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("file_name").parquet(typed))
 
     run_available(lines, checkpoint, "append", handle)
-    names = schemas.column_names(columns)
+    return current_feed_rows(spark, typed, columns)
+
+
+def current_feed_rows(spark: SparkSession, typed: str, columns) -> DataFrame:
+    """Per file, the loaded rows of its newest version (one attempt of it)."""
     try:
-        current = spark.read.parquet(typed)
+        written = spark.read.parquet(typed)
     except AnalysisException:
-        return spark.createDataFrame([], schemas.FEED_SCHEMAS[feed])
-    return current.where(F.col("_loaded")).select(*names)
+        return spark.createDataFrame([], schemas.FEED_SCHEMAS[next(
+            feed for feed, cols in schemas.FEED_COLUMNS.items() if cols == columns)])
+    newest = (written.groupBy("file_name")
+              .agg(F.min(F.struct((-F.col("version")).alias("v"), F.col("attempt").alias("a")))
+                   .alias("pick"))
+              .select("file_name", (-F.col("pick.v")).alias("version"),
+                      F.col("pick.a").alias("attempt")))
+    current = written.join(newest, ["file_name", "version", "attempt"], "left_semi")
+    return current.where(F.col("_loaded")).select(*schemas.column_names(columns))
