@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerotally.functions.labels import band_label
 from aerotally.functions.schedule import next_weekday_run
 from aerotally.operators import aggregates, checks
 from aerotally.operators.ranking import group_extremes, rank_bands, rank_by_measure
-from aerotally.plans import models, refresh
+from aerotally.plans import audits, models, refresh
+from aerotally.session import durable
 from aerotally.sources import catalog, feeds, tables
 
 # Surface codes a runway row may carry without being reported, compared exactly.
@@ -121,8 +123,6 @@ def rank_asc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country with its band label (or null) from its two ranks."""
-    from aerotally.functions.labels import band_label
-
     ranked = rank_by_measure(_airport_counts(spark, data_dir), "airport_count")
     return ranked.select("country_code", "country_name", "airport_count",
                          band_label(F.col("rank_desc"), F.col("rank_asc"), 3, 10)
@@ -183,8 +183,6 @@ def row_number_asc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _durable_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    from aerotally.session import durable
-
     return durable(_base(spark, data_dir))
 
 
@@ -437,7 +435,5 @@ def checked_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join keys that match nothing, with the rows they carry and why."""
-    from aerotally.plans import audits
-
     runways, airports, countries = _inputs(spark, data_dir, "runways", "airports", "countries")
     return audits.unmatched_join_keys(runways, airports, countries)
