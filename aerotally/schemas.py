@@ -1,6 +1,6 @@
 """Declared schemas of the three aviation feeds and of the published results.
 
-Column order is the delivery order of each feed and is part of the contract:
+Column order is the delivery order of each feed and the jobs rely on it:
 staging keeps it, CSV headers are checked against it, and ingest reads fields
 by position in it.  Numeric keys are BIGINT because real identifiers exceed
 32 bits; the other integers are INT and coordinates and headings FLOAT.

@@ -54,6 +54,7 @@ def test_full_refresh_is_repeatable_and_resumable(spark, sf0001):
 def test_checked_promotion_only_publishes_passing_results(spark, sf0001):
     refresh.register_inputs(spark, {n: tables.table_path(sf0001, n)
                                     for n in refresh.INPUT_TABLES}, "promo")
+    # a made-up earlier published version, which only a passing build may replace
     catalog.publish_table(spark.createDataFrame([("x", "y", 1, "top_3")],
                                                 "country_code string, country_name string, "
                                                 "airport_count bigint, rank_category string"),
