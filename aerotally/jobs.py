@@ -187,9 +187,9 @@ def _durable_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranked runways per iso_country; equal to counting the measured joined rows."""
-    return aggregates.count_per_group(_base(spark, data_dir), ["iso_country"],
-                                      "valid_runway_count")
+    """Ranked runways per iso_country, counted from per-ident runway counts."""
+    runways, airports, countries = _inputs(spark, data_dir, "runways", "airports", "countries")
+    return models.runway_counts_by_country(runways, airports, countries)
 
 
 def having_min_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,12 +207,9 @@ def filter_rank_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def literal_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's longest measured runway tagged 'longest' (no minimum count)."""
-    picked = group_extremes(
-        _base(spark, data_dir), by=["iso_country"], measure="length_ft",
-        tiebreak=models.RUNWAY_TIEBREAK,
-        payload=["country_name", "airport_name", "length_ft", "width_ft"],
-        min_rows=1, labels=("longest", "shortest"), label_col="runway_type")
-    return picked.where(F.col("runway_type") == "longest").select(*models.EXTREME_COLUMNS)
+    runways, airports, countries = _inputs(spark, data_dir, "runways", "airports", "countries")
+    picked = models.extremes_from_idents(runways, airports, countries, 1)
+    return picked.where(F.col("runway_type") == "longest")
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,25 +247,34 @@ def group_extremes_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
 def dropped_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows left after each step of the runway extremes job.
 
-    Every stage is a count over a lazily joined plan; the five counts come out
-    of one union so Spark runs them as one job.
+    The join stages are counted from per-ident counts (measured runways per
+    ident times airports per ident, or summed over located airports), which
+    is what the row joins would produce, without materializing them.  The
+    five counts come out of one union, so Spark runs them as one job.
     """
     runways, airports, countries = _inputs(spark, data_dir, "runways", "airports", "countries")
     measured = models.measured_runways(runways)
-    with_airport = models.join_runway_airport(measured, airports)
-    with_country = models.runway_base(runways, airports, countries)
-    per_country = aggregates.count_per_group(with_country, ["iso_country"], "n")
+    per_ident = models.measured_counts_by_ident(runways)
+    airports_per_ident = (airports.where(F.col("ident").isNotNull()).groupBy("ident")
+                          .agg(F.count(F.lit(1)).alias("airports")))
+    with_airport = per_ident.join(airports_per_ident,
+                                  per_ident["airport_ident"] == airports_per_ident["ident"])
+    per_country = models.runway_counts_by_country(runways, airports, countries)
+
+    def total(df: DataFrame, value) -> DataFrame:
+        return df.agg(F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias("rows"))
+
     stages = [
-        ("runways", runways.agg(F.count(F.lit(1)).alias("rows"))),
-        ("measured", measured.agg(F.count(F.lit(1)).alias("rows"))),
-        ("with_airport", with_airport.agg(F.count(F.lit(1)).alias("rows"))),
-        ("with_country", per_country.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))),
-        ("qualifying", per_country.where(F.col("n") >= 2)
-         .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))),
+        ("runways", runways.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))),
+        ("measured", measured.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))),
+        ("with_airport", total(with_airport, F.col("runways") * F.col("airports"))),
+        ("with_country", total(per_country, F.col("valid_runway_count"))),
+        ("qualifying", total(per_country.where(F.col("valid_runway_count") >= 2),
+                             F.col("valid_runway_count"))),
     ]
     out = None
     for stage, counted in stages:
-        row = counted.select(F.lit(stage).alias("stage"), F.col("rows").cast("bigint"))
+        row = counted.select(F.lit(stage).alias("stage"), F.col("rows"))
         out = row if out is None else out.unionByName(row)
     return out
 

@@ -23,6 +23,7 @@ from aerotally import schemas
 from aerotally.operators.joins import bounded_broadcast, keep_groups
 from aerotally.operators.ranking import (
     DEFAULT_MAX_GROUP_ROWS,
+    extremes_rows,
     group_extremes,
     largest_group_rows,
     rank_bands,
@@ -232,6 +233,77 @@ def extremes_by_country(base: DataFrame, min_runways: int = 2) -> DataFrame:
     return picked.select(*EXTREME_COLUMNS)
 
 
+def runways_by_ident(runways: DataFrame) -> DataFrame:
+    """Per airport_ident: measured runway count and its longest and shortest runway.
+
+    Within one ident the runway tie-break reduces to (runway id, width): the
+    ident, airport and country parts are the same for every runway it pairs
+    with.  So the pick per ident is final whatever airports the ident matches,
+    and the join downstream carries one row per ident instead of one per
+    runway; a hub with a third of all runways is one partially aggregated row.
+    """
+    value = F.col("length_ft").cast("bigint")
+
+    def pick(key):
+        return F.min(F.struct(key.alias("_k"), F.col("id").alias("_id"),
+                              F.col("width_ft").alias("_w"), "length_ft", "width_ft"))
+
+    measured = measured_runways(runways).where(F.col("airport_ident").isNotNull())
+    return measured.groupBy("airport_ident").agg(
+        F.count(F.lit(1)).alias("_n"), pick(-value).alias("_top"), pick(value).alias("_low"))
+
+
+def extremes_from_idents(runways: DataFrame, airports: DataFrame, countries: DataFrame,
+                         min_runways: int = 2) -> DataFrame:
+    """Same rows as ``extremes_by_country`` over the joined runways, computed by
+    joining per-ident runway summaries with the located airports.
+
+    A country's count is the sum of its idents' runway counts over every
+    matching airport and country row, as the row join would count them; its
+    first runway both ways is the minimum, in the full tie-break order, of
+    the per-ident picks.
+    """
+    summary = runways_by_ident(runways)
+    located = _located_airports(airports, countries)
+    joined = summary.join(located, summary["airport_ident"] == located["airport_code"], "inner")
+
+    def pick(side):
+        chosen = F.col(side)
+        return F.min(F.struct(
+            chosen["_k"].alias("_k"), chosen["_id"].alias("_t0"), F.col("airport_ident").alias("_t1"),
+            F.col("airport_name").alias("_t2"), F.col("country_name").alias("_t3"),
+            chosen["_w"].alias("_t4"),
+            F.struct(F.col("country_name"), F.col("airport_name"), chosen["length_ft"],
+                     chosen["width_ft"]).alias("p")))
+
+    state = joined.groupBy("iso_country").agg(
+        F.sum("_n").alias("_rows"), pick("_top").alias("_top"), pick("_low").alias("_low"))
+    picked = extremes_rows(state, ["iso_country"], EXTREME_PAYLOAD, min_runways,
+                           ("longest", "shortest"), "runway_type")
+    return picked.select(*EXTREME_COLUMNS)
+
+
+def measured_counts_by_ident(runways: DataFrame) -> DataFrame:
+    """(airport_ident, runways): measured runways per non-null ident."""
+    return (measured_runways(runways).where(F.col("airport_ident").isNotNull())
+            .groupBy("airport_ident").agg(F.count(F.lit(1)).alias("runways")))
+
+
+def runway_counts_by_country(runways: DataFrame, airports: DataFrame,
+                             countries: DataFrame) -> DataFrame:
+    """(iso_country, valid_runway_count): ranked runway rows per country.
+
+    Counted from per-ident runway counts joined to the located airports, so
+    each matching airport and country row adds its ident's count, exactly as
+    the row join would, without moving single runways through the join.
+    """
+    counts = measured_counts_by_ident(runways)
+    located = _located_airports(airports, countries)
+    joined = counts.join(located, counts["airport_ident"] == located["airport_code"], "inner")
+    return joined.groupBy("iso_country").agg(
+        F.sum("runways").cast("bigint").alias("valid_runway_count"))
+
+
 def sort_extremes(extremes: DataFrame) -> DataFrame:
     return extremes.orderBy(F.col("country_name").asc_nulls_first(),
                             F.col("runway_type").asc_nulls_first())
@@ -242,8 +314,7 @@ def runway_extremes(runways: DataFrame, airports: DataFrame, countries: DataFram
     """Longest and shortest measured runway of each country with at least
     ``min_runways`` of them (counted after the joins), ordered by country name
     (nulls first) and runway type."""
-    base = runway_base(runways, airports, countries)
-    return sort_extremes(extremes_by_country(base, min_runways))
+    return sort_extremes(extremes_from_idents(runways, airports, countries, min_runways))
 
 
 def qualifying_runways(ranked: DataFrame, min_runways: int = 2) -> DataFrame:

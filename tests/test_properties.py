@@ -82,3 +82,31 @@ def test_row_numbers_are_dense_and_ordered_on_both_paths(spark, rows):
             keys = [((r.length is not None, r.length or 0), r.rid,
                      (r.width is not None, r.width or 0)) for r in members]
             assert keys == sorted(keys)
+
+
+IDENTS = st.sampled_from(["A", "A", "B", "C", "c", "A ", None])
+CODES = st.sampled_from(["X", "Y", "Z", "x", None])
+
+
+@SETTINGS
+@given(runways=st.lists(st.tuples(IDENTS, st.one_of(st.none(), st.integers(0, 3)),
+                                  st.integers(1, 9), st.one_of(st.none(), st.integers(1, 2))),
+                        max_size=40),
+       airports=st.lists(st.tuples(IDENTS, st.sampled_from(["n1", "n2", None]), CODES),
+                         max_size=8),
+       countries=st.lists(st.tuples(CODES, st.sampled_from(["Land", "Isle", None])), max_size=5),
+       min_runways=st.integers(1, 3))
+def test_extremes_from_idents_equal_row_join(spark, runways, airports, countries, min_runways):
+    from aerotally import schemas
+    from aerotally.plans import models
+
+    # small made-up tables with repeated, near-miss and null keys
+    r = spark.createDataFrame([(rid, None, ident, length, width) + (None,) * 15
+                               for ident, length, rid, width in runways], schemas.RUNWAYS)
+    a = spark.createDataFrame([(i, ident, None, name, None, None, None, None, code) + (None,) * 9
+                               for i, (ident, name, code) in enumerate(airports)], schemas.AIRPORTS)
+    c = spark.createDataFrame([(i, code, name, None, None, None)
+                               for i, (code, name) in enumerate(countries)], schemas.COUNTRIES)
+    by_rows = models.extremes_by_country(models.runway_base(r, a, c), min_runways)
+    by_idents = models.extremes_from_idents(r, a, c, min_runways)
+    assert sorted(map(repr, by_rows.collect())) == sorted(map(repr, by_idents.collect()))
