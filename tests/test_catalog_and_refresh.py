@@ -66,3 +66,12 @@ def test_checked_promotion_only_publishes_passing_results(spark, sf0001):
     failed, promoted = result["country_rankings"]
     assert promoted == (failed == 0)
     assert (after != before) == promoted
+
+
+def test_managed_tables_are_overwritten_or_refused(spark):
+    spark.range(3).write.saveAsTable("someone_elses_table")
+    catalog.publish_table(spark.range(5), "someone_elses_table")
+    assert spark.table("someone_elses_table").count() == 5
+    with pytest.raises(ValueError):
+        catalog.publish_table(spark.range(5).selectExpr("id", "'x' AS s"), "someone_elses_table")
+    assert spark.table("someone_elses_table").count() == 5
