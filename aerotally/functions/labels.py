@@ -11,7 +11,3 @@ def band_label(rank_desc: Column, rank_asc: Column, top: int = 3, bottom: int =
     when ranked within ``bottom`` from below, else null; the first rule wins."""
     return (F.when(rank_desc <= top, F.lit(f"top_{top}"))
             .when(rank_asc <= bottom, F.lit(f"bottom_{bottom}")))
-
-
-def constant_tag(value: str) -> Column:
-    return F.lit(value)

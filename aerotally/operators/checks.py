@@ -101,9 +101,3 @@ def check_report(df: DataFrame, table_name: str, checks: list[Check]) -> DataFra
         F.col("failures").cast("bigint").alias("failures"),
         (F.col("failures") == 0).alias("passed"),
     )
-
-
-def failed_check_count(report: DataFrame) -> DataFrame:
-    """(table_name, failed_checks) from a check report."""
-    return report.groupBy("table_name").agg(
-        F.count_if(F.col("failures") > 0).cast("bigint").alias("failed_checks"))

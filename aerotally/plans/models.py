@@ -324,8 +324,3 @@ def qualifying_runways(ranked: DataFrame, min_runways: int = 2) -> DataFrame:
 
 def first_ranked(ranked: DataFrame, rank_column: str) -> DataFrame:
     return ranked.where(F.col(rank_column) == 1)
-
-
-def tag_rows(df: DataFrame, runway_type: str) -> DataFrame:
-    return df.select("country_name", "airport_name", "length_ft", "width_ft",
-                     F.lit(runway_type).alias("runway_type"))

@@ -35,6 +35,8 @@ def test_csv_files_match_delivered_lines(spark, sf001):
     from_files = csv_files.load_csv_files(spark, {f: os.path.join(folder, f) for f in paths})
     for feed in paths:
         assert bag(from_files.table(feed).collect()) == bag(expected.table(feed).collect())
+    countries = csv_files.read_csv(spark, os.path.join(folder, "countries"), "countries")
+    assert bag(countries.collect()) == bag(expected.table("countries").collect())
     rejected = sorted(r.file_name for r in from_files.rejected().collect())
     assert rejected == sorted(r.file_name for r in expected.rejected().collect())
 
