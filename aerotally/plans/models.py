@@ -33,6 +33,10 @@ from aerotally.session import durable
 
 # Largest countries table that is shipped to every task instead of shuffling airports.
 MAX_BROADCAST_COUNTRIES = 100_000
+# Largest located-airports table (code, name and country per airport) shipped to
+# every task, so runways are joined where they are read; beyond it, a shuffle
+# join whose hot keys adaptive execution splits.
+MAX_BROADCAST_AIRPORTS = 1_000_000
 
 # Tie-break for both runway orders, all ascending with nulls first.
 RUNWAY_TIEBREAK = ["runway_id", "airport_ident", "airport_name", "country_name", "width_ft"]
@@ -99,7 +103,8 @@ def join_runway_airport(runways: DataFrame, airports: DataFrame) -> DataFrame:
 def _located_airports(airports: DataFrame, countries: DataFrame) -> DataFrame:
     a = airport_columns(airports)
     c = _countries_side(countries)
-    return a.join(c, a["iso_country"] == c["country_code"], "inner")
+    located = a.join(c, a["iso_country"] == c["country_code"], "inner")
+    return bounded_broadcast(located, MAX_BROADCAST_AIRPORTS)
 
 
 def join_three_way(runways: DataFrame, airports: DataFrame, countries: DataFrame) -> DataFrame:
