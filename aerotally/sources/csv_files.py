@@ -42,15 +42,26 @@ def feed_lines_from_files(spark: SparkSession, paths: list[str] | str, feed: str
         "line")
 
 
+class RejectedFiles(ValueError):
+    """Raised by a strict read when some files do not load."""
+
+
 def read_csv(spark: SparkSession, paths: list[str] | str, feed: str,
-             block_lines: int = BLOCK_LINES) -> DataFrame:
+             block_lines: int = BLOCK_LINES, strict: bool = False) -> DataFrame:
     """Typed rows of one feed from CSV files; a malformed file loads nothing.
 
     The header must list the feed's declared columns in order (each
     optionally double-quoted), every record must have the declared field
-    count, and every number must be bare and in range.
+    count, and every number must be bare and in range.  With ``strict`` a
+    malformed file raises ``RejectedFiles`` (naming up to ten of them)
+    instead of being skipped.
     """
-    return FeedLoad(feed_lines_from_files(spark, paths, feed), block_lines).table(feed)
+    load = FeedLoad(feed_lines_from_files(spark, paths, feed), block_lines)
+    if strict:
+        rejected = [r.file_name for r in load.rejected().select("file_name").limit(10).collect()]
+        if rejected:
+            raise RejectedFiles(f"{feed} files that do not load: {', '.join(sorted(rejected))}")
+    return load.table(feed)
 
 
 def load_csv_files(spark: SparkSession, paths_by_feed: dict[str, list[str] | str],

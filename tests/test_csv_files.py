@@ -54,3 +54,19 @@ def test_line_numbers_across_splits(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 20000
     assert all(r.line == f"line {r.line_no}" for r in rows)
+
+
+def test_strict_read_raises_on_a_malformed_file(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="aerotally-csv-")
+    header = "id,code,name,continent,wikipedia_link,keywords"
+    # made-up files: one clean, one with a bad number
+    with open(os.path.join(folder, "countries_good.csv"), "w") as handle:
+        handle.write(header + '\n1,"AA","Alba","EU",,\n')
+    with open(os.path.join(folder, "countries_bad.csv"), "w") as handle:
+        handle.write(header + '\noops,"BB","Brava","EU",,\n')
+    lenient = csv_files.read_csv(spark, folder, "countries").collect()
+    assert [r.code for r in lenient] == ["AA"]
+    with pytest.raises(csv_files.RejectedFiles, match="countries_bad.csv"):
+        csv_files.read_csv(spark, folder, "countries", strict=True)
