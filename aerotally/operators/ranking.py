@@ -128,7 +128,12 @@ def range_row_numbers(df: DataFrame, by: list[str], order: list[Column], name: s
     spark = df.sparkSession
     checkpoint_dir(spark)
     partitions = partitions or shuffle_partitions(spark)
-    keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
+    # A unique row id as the last key makes the order strict, so the range
+    # partitioner can split even a group of identical rows.  It is taken from
+    # the input as it stands, which should therefore be checkpointed (the
+    # runway numbering passes a checkpointed base).
+    df = df.withColumn("_uid", F.monotonically_increasing_id())
+    keys = [F.col(c).asc_nulls_first() for c in by] + list(order) + [F.col("_uid").asc()]
     tagged = (df.repartitionByRange(partitions, *keys)
               .sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id())
@@ -146,7 +151,7 @@ def range_row_numbers(df: DataFrame, by: list[str], order: list[Column], name: s
         cond = cond & tagged[c].eqNullSafe(slices[f"_key_{i}"])
     numbered = tagged.join(slices, cond, "inner").withColumn(
         name, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int"))
-    return numbered.select(*df.columns, name)
+    return numbered.select(*[c for c in df.columns if c != "_uid"], name)
 
 
 def extremes_state(df: DataFrame, by: list[str], measure: str, tiebreak: list[str],

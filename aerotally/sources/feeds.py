@@ -10,8 +10,10 @@ loads whole or not at all: a wrong header, a wrong field count or one bad
 number rejects every row of it.
 
 Scale: a single delivery may hold a large share of all lines, so no step
-gathers a whole file into one task.  Lines are cut into fixed-size blocks
-of a delivery and hashed once on (delivery, block).  Whether a line
+gathers a whole file into one task.  Repeated lines are dropped with a
+partial aggregation first, so even a delivery listed many times is never
+one hot task.  Lines are cut into fixed-size blocks of a delivery and hashed
+on (delivery, block).  Whether a line
 continues a quoted field depends on the quote parity of everything before
 it; each block contributes its parity and last record start to a tiny
 per-delivery running window, which is joined back.  Records are then
@@ -58,7 +60,9 @@ def records(feed_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     record starts; 1 is the header) and text (its lines joined by line feeds).
     """
     in_block_keys = [*DELIVERY, "_blk"]
-    lines = (feed_lines
+    # Copies of a line (a delivery listed twice, or a thousand times) collapse
+    # in a partial aggregation on every task before anything is shuffled.
+    lines = (feed_lines.dropDuplicates([*DELIVERY, "line_no"])
              .select(*DELIVERY, "feed", "line_no",
                      _clean_text(F.col("line"), F.col("line_no")).alias("text"),
                      F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint")
@@ -68,10 +72,7 @@ def records(feed_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     before = by_line.rowsBetween(Window.unboundedPreceding, -1)
     upto = by_line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    # Copies of a line sit next to each other in line order; keep the first.
-    lines = (lines.withColumn("_prev", F.lag("line_no").over(by_line))
-             .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no")))
-             .withColumn("_q", _quote_parity(F.col("text")))
+    lines = (lines.withColumn("_q", _quote_parity(F.col("text")))
              .withColumn("_before", F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2))
 
     # Per block: parity flip, and the last line that would start a record for

@@ -70,3 +70,18 @@ def test_repartitioning_changes_nothing(spark, sf001):
     shuffled = models.runway_extremes(*[a.repartition(13) for a in args]).collect()
     assert [tuple(r) for r in plain] == [tuple(r) for r in shuffled] or \
         bag(plain) == bag(shuffled)
+
+
+def test_range_path_numbers_a_group_of_copies(spark):
+    # one made-up row repeated many times, plus a few others
+    df = spark.createDataFrame([("hot", 1, 7)] * 600 + [("hot", 2, 8), ("cold", 1, 9)],
+                               "g string, m int, id int").checkpoint()
+    numbered = range_row_numbers(df, ["g"], [F.col("m").asc(), F.col("id").asc()],
+                                 "rn", partitions=6)
+    assert sorted(r.rn for r in numbered.where("g = 'hot'").collect()) == list(range(1, 602))
+    assert [r.rn for r in numbered.where("g = 'cold'").collect()] == [1]
+    # the unique last key lets the range partitioner cut the copies into several slices
+    keyed = df.withColumn("_uid", F.monotonically_increasing_id())
+    sizes = (keyed.repartitionByRange(6, "g", "m", "id", "_uid")
+             .groupBy(F.spark_partition_id()).count().collect())
+    assert max(r[1] for r in sizes) < 600
