@@ -14,7 +14,7 @@ from aerotally.functions.labels import band_label
 from aerotally.functions.schedule import next_weekday_run
 from aerotally.operators import aggregates, checks
 from aerotally.operators.ranking import group_extremes, rank_bands, rank_by_measure
-from aerotally.plans import audits, models, refresh
+from aerotally.plans import audits, models, refresh, reports
 from aerotally.session import durable
 from aerotally.sources import catalog, feeds, tables
 
@@ -443,3 +443,19 @@ def unmatched_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join keys that match nothing, with the rows they carry and why."""
     runways, airports, countries = _inputs(spark, data_dir, "runways", "airports", "countries")
     return audits.unmatched_join_keys(runways, airports, countries)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def runway_surface_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, measured runways by normalized surface class, with the rows the
+    accepted-values check rejects and each class's share of the country."""
+    runways, airports, countries = _inputs(spark, data_dir, "runways", "airports", "countries")
+    return reports.surface_mix(models.stage_runways(runways), models.stage_airports(airports),
+                               models.stage_countries(countries), PLAIN_SURFACE_CODES)
+
+
+def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and due weekday run, the files dated for it and how many came late."""
+    return reports.delivery_latency(feeds.deliveries(_feed_lines(spark, data_dir)))

@@ -350,3 +350,50 @@ WHERE key IS NULL OR NOT EXISTS (SELECT 1 FROM countries c WHERE c.code = key)
 """
 
 BY_JOB["unmatched_join_keys"] = UNMATCHED_JOIN_KEYS
+
+# Measured runways per country and surface class (trimmed, upper-cased, blank as null);
+# rejected rows are those the accepted-values check flags.
+RUNWAY_SURFACE_MIX = """
+WITH base AS (
+  SELECT r.surface, c.code AS country_code, c.name AS country_name
+  FROM runways r
+  JOIN airports a ON r.airport_ident = a.ident
+  JOIN countries c ON a.iso_country = c.code
+  WHERE r.length_ft IS NOT NULL),
+mix AS (
+  SELECT country_code, country_name, nullif(upper(trim(surface)), '') AS surface_class,
+         CAST(count(*) AS BIGINT) AS runway_count,
+         CAST(count(*) FILTER (WHERE surface IS NOT NULL AND surface NOT IN
+              ('ASP', 'CON', 'TURF', 'GRASS', 'GRVL', 'DIRT', 'WATER')) AS BIGINT) AS rejected_count,
+         CAST(count(DISTINCT surface) AS BIGINT) AS spellings
+  FROM base GROUP BY 1, 2, 3)
+SELECT *, runway_count / sum(runway_count) OVER (PARTITION BY country_code, country_name) AS share
+FROM mix
+"""
+
+# Per feed and due run (the first weekday 02:00 UTC run after the day in the file name),
+# files dated for it, how many first arrived after it, re-sent files and the worst delay.
+DELIVERY_LATENCY = _DELIVERIES + """,
+per_file AS (
+  SELECT file_name, min(feed) AS feed, min(received_at) AS first_at, count(*) AS deliveries
+  FROM deliveries GROUP BY file_name),
+dated AS (
+  SELECT *, epoch_us(first_at) AS us,
+         date_diff('day', DATE '1970-01-01',
+                   CAST(try_strptime(regexp_extract(file_name, '^[^_]+_([0-9]{8})_', 1), '%Y%m%d')
+                        AS DATE)) + 1 AS day_after
+  FROM per_file),
+due AS (
+  SELECT *, (day_after + CASE ((day_after + 3) % 7) WHEN 5 THEN 2 WHEN 6 THEN 1 ELSE 0 END)
+            * 86400000000 + 7200000000 AS due_us
+  FROM dated)
+SELECT feed, to_timestamp(due_us // 1000000) AS run_at,
+       CAST(count(*) AS BIGINT) AS files,
+       CAST(count(*) FILTER (WHERE us > due_us) AS BIGINT) AS late_files,
+       CAST(count(*) FILTER (WHERE deliveries > 1) AS BIGINT) AS resent_files,
+       max(CASE WHEN us > due_us THEN CAST(us - due_us AS DOUBLE) / 3600000000 END) AS max_hours_late
+FROM due GROUP BY 1, 2
+"""
+
+BY_JOB["runway_surface_mix"] = RUNWAY_SURFACE_MIX
+BY_JOB["delivery_latency"] = DELIVERY_LATENCY

@@ -49,8 +49,19 @@ def _quote_parity(text: Column) -> Column:
 
 
 def deliveries(feed_lines: DataFrame) -> DataFrame:
-    """Every delivery: (file_name, received_at, feed), once each."""
-    return feed_lines.groupBy(*DELIVERY).agg(F.min("feed").alias("feed"))
+    """Every delivery: (file_name, received_at, feed), once each; the smallest
+    feed name when a delivery's lines disagree."""
+    return feed_lines.groupBy(*DELIVERY).agg(smallest_feed().alias("feed"))
+
+
+def smallest_feed() -> Column:
+    """The smallest ``feed`` of a group, as ``min`` would give it.
+
+    ``min`` on a string can only be sort-aggregated, which sorts every line on
+    every task; the set of feeds (one or a few names per group) is an object
+    hash aggregation with map-side partial sets, and its minimum is the same.
+    """
+    return F.array_min(F.collect_set("feed"))
 
 
 def records(feed_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
