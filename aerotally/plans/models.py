@@ -258,18 +258,18 @@ def runways_by_ident(runways: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), pick(-value).alias("_top"), pick(value).alias("_low"))
 
 
-def extremes_from_idents(runways: DataFrame, airports: DataFrame, countries: DataFrame,
-                         min_runways: int = 2) -> DataFrame:
-    """Same rows as ``extremes_by_country`` over the joined runways, computed by
-    joining per-ident runway summaries with the located airports.
-
-    A country's count is the sum of its idents' runway counts over every
-    matching airport and country row, as the row join would count them; its
-    first runway both ways is the minimum, in the full tie-break order, of
-    the per-ident picks.
+def country_extremes_state(runways: DataFrame, located: DataFrame) -> DataFrame:
+    """Per country: (iso_country, _rows, _top, _low), the measured runway count and
+    the first runway both ways as struct minima in the full tie-break order.
+
+    Per-ident runway summaries are joined with ``located`` (from
+    ``located_airports``).  A country's count is the sum of its idents' runway
+    counts over every matching airport and country row, as the row join would
+    count them; its first runway both ways is the minimum of the per-ident
+    picks.  States over disjoint sets of runways combine with
+    ``merge_extremes_state``.
     """
     summary = runways_by_ident(runways)
-    located = _located_airports(airports, countries)
     joined = summary.join(located, summary["airport_ident"] == located["airport_code"], "inner")
 
     def pick(side):
@@ -281,8 +281,22 @@ def extremes_from_idents(runways: DataFrame, airports: DataFrame, countries: Dat
             F.struct(F.col("country_name"), F.col("airport_name"), chosen["length_ft"],
                      chosen["width_ft"]).alias("p")))
 
-    state = joined.groupBy("iso_country").agg(
+    return joined.groupBy("iso_country").agg(
         F.sum("_n").alias("_rows"), pick("_top").alias("_top"), pick("_low").alias("_low"))
+
+
+def merge_extremes_state(states: DataFrame) -> DataFrame:
+    """One ``country_extremes_state`` row per country from several stacked ones:
+    counts add up and the first runway both ways is the smaller pick."""
+    return states.groupBy("iso_country").agg(
+        F.sum("_rows").alias("_rows"), F.min("_top").alias("_top"), F.min("_low").alias("_low"))
+
+
+def extremes_from_idents(runways: DataFrame, airports: DataFrame, countries: DataFrame,
+                         min_runways: int = 2) -> DataFrame:
+    """Same rows as ``extremes_by_country`` over the joined runways, computed by
+    joining per-ident runway summaries with the located airports."""
+    state = country_extremes_state(runways, _located_airports(airports, countries))
     picked = extremes_rows(state, ["iso_country"], EXTREME_PAYLOAD, min_runways,
                            ("longest", "shortest"), "runway_type")
     return picked.select(*EXTREME_COLUMNS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally import schemas
-from aerotally.operators.ranking import extremes_rows, extremes_state
+from aerotally.operators.ranking import extremes_rows
 from aerotally.plans import models
 from aerotally.sources import catalog, tables
 from aerotally.sources.feeds import BLOCK_LINES, FeedLoad
@@ -68,23 +68,30 @@ def _snapshot_sink(folder: str, finish: Callable[[DataFrame], DataFrame]):
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (finish(batch)
-         .withColumn("snapshot_batch", F.lit(batch_id).cast("bigint"))
-         .withColumn("snapshot_attempt", F.lit(uuid.uuid4().hex))
-         .write.mode("append").partitionBy("snapshot_batch", "snapshot_attempt")
-         .parquet(f"{folder}/snapshots"))
+        _append_snapshot(finish(batch), folder, batch_id)
 
     return handle
 
 
-def current_snapshot(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """The newest complete snapshot written by ``_snapshot_sink``."""
+def _append_snapshot(rows: DataFrame, folder: str, batch_id: int) -> None:
+    (rows.withColumn("snapshot_batch", F.lit(batch_id).cast("bigint"))
+     .withColumn("snapshot_attempt", F.lit(uuid.uuid4().hex))
+     .write.mode("append").partitionBy("snapshot_batch", "snapshot_attempt")
+     .parquet(f"{folder}/snapshots"))
+
+
+def current_snapshot(spark: SparkSession, folder: str, schema,
+                     before_batch: int | None = None) -> DataFrame:
+    """The newest complete snapshot written by ``_snapshot_sink`` (or by
+    ``_append_snapshot``), optionally the newest one written before ``before_batch``."""
     try:
         written = spark.read.parquet(f"{folder}/snapshots")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    newest = (written.select("snapshot_batch", "snapshot_attempt").distinct()
-              .orderBy(F.desc("snapshot_batch"), F.asc("snapshot_attempt")).first())
+    stamps = written.select("snapshot_batch", "snapshot_attempt").distinct()
+    if before_batch is not None:
+        stamps = stamps.where(F.col("snapshot_batch") < before_batch)
+    newest = stamps.orderBy(F.desc("snapshot_batch"), F.asc("snapshot_attempt")).first()
     if newest is None:
         return spark.createDataFrame([], schema)
     chosen = written.where((F.col("snapshot_batch") == newest[0])
@@ -131,28 +138,34 @@ def stream_runway_extremes(spark: SparkSession, data_dir: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """Longest and shortest runway per country, kept current as runway rows stream in.
 
-    Each runway row meets the fixed airports and countries tables; the state
-    per country is a count and the first runway both ways, the same
-    aggregation as the batch job, so the two-runway minimum and tie-break
-    carry over exactly.
+    Each micro-batch is summarized exactly as the batch job does it: runways
+    reduced per airport ident first, so the join with the fixed located
+    airports carries one row per ident and a hub's share of the batch is one
+    partially aggregated row, then one state row per country (count and
+    first runway both ways).  That state is merged with the previous batch's
+    and appended under (batch, attempt); a replayed batch merges the same
+    previous state again, and nothing is overwritten.
     """
     table = "stream_runway_extremes"
     checkpoint, folder = stream_folders(spark, table, data_dir)
-    runways = models.measured_runways(
-        stream_table(spark, data_dir, "runways", files_per_batch)).select(
-        F.col("id").alias("runway_id"), "airport_ident", "length_ft", "width_ft")
+    runways = stream_table(spark, data_dir, "runways", files_per_batch)
     located = models.located_airports(tables.read_airports(spark, data_dir),
                                       tables.read_countries(spark, data_dir))
-    base = runways.join(located, runways["airport_ident"] == located["airport_code"], "inner")
-    state = extremes_state(base, ["iso_country"], "length_ft", models.RUNWAY_TIEBREAK,
-                           models.EXTREME_PAYLOAD)
 
-    def finish(batch: DataFrame) -> DataFrame:
-        rows = extremes_rows(batch, ["iso_country"], models.EXTREME_PAYLOAD, 2)
-        return rows.select(*models.EXTREME_COLUMNS)
-
-    run_available(state, checkpoint, "complete", _snapshot_sink(folder, finish))
-    return models.sort_extremes(_publish(spark, table, folder, schemas.RUNWAY_EXTREMES))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state = models.country_extremes_state(batch, located)
+        previous = current_snapshot(spark, folder, state.schema, before_batch=batch_id)
+        merged = models.merge_extremes_state(state.unionByName(previous))
+        _append_snapshot(merged, folder, batch_id)
+
+    run_available(runways, checkpoint, "append", handle)
+    # the state's columns, from the plan over an empty runways table (nothing runs)
+    empty = spark.createDataFrame([], schemas.RUNWAYS)
+    state_schema = models.country_extremes_state(empty, located).schema
+    state = current_snapshot(spark, folder, state_schema)
+    rows = extremes_rows(state, ["iso_country"], models.EXTREME_PAYLOAD, 2)
+    current = catalog.publish_view(rows.select(*models.EXTREME_COLUMNS), table)
+    return models.sort_extremes(current)
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, feed: str = "airports",
