@@ -42,3 +42,40 @@ def keep_groups(df: DataFrame, by: list[str], min_rows: int) -> DataFrame:
             .where(F.col("_rows") >= min_rows).select(*by))
     keys = bounded_broadcast(keys, MAX_BROADCAST_KEYS)
     return df.join(keys, null_safe_match(df, keys, by), "left_semi")
+
+
+def skew_safe_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                   max_broadcast_rows: int, spread_by: list[str],
+                   partitions: int | None = None) -> DataFrame:
+    """Inner equi-join ``big[big_key] == small[small_key]`` that no single key can overload.
+
+    When a bounded count proves ``small`` to hold at most ``max_broadcast_rows``
+    rows it is broadcast and ``big`` is joined where it is read.  Otherwise it
+    is a shuffle join on (key, salt): a key carrying more than 1/P of
+    ``big``'s rows (P = ``partitions``, by default the shuffle partitions, so
+    there are at most P such keys and their list is safe to broadcast) is hot.
+    Each hot ``big`` row gets a salt in [0, P) from a hash of ``spread_by``
+    (deterministic, so a retried task salts its rows the same way), and each
+    ``small`` row of a hot key is repeated once per salt; other rows take salt
+    0.  Every pair still meets exactly once, so the rows equal the plain join.
+    """
+    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), big[big_key] == small[small_key], "inner")
+    partitions = partitions or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = big.count()
+    counts = (big.where(F.col(big_key).isNotNull()).groupBy(big_key)
+              .agg(F.count(F.lit(1)).alias("_n")))
+    hot = F.broadcast(counts.where(F.col("_n") * F.lit(partitions) > F.lit(total)).select(
+        F.col(big_key).alias("_hot_key"), F.lit(partitions).alias("_salts")))
+    big_side = (big.join(hot, big[big_key] == hot["_hot_key"], "left")
+                .withColumn("_salt_big", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+                    F.pmod(F.xxhash64(*spread_by), F.col("_salts")).cast("int")))
+                .drop("_hot_key", "_salts"))
+    small_side = (small.join(hot, small[small_key] == hot["_hot_key"], "left")
+                  .withColumn("_salt_small", F.explode(F.sequence(
+                      F.lit(0), F.coalesce(F.col("_salts") - 1, F.lit(0)))))
+                  .drop("_hot_key", "_salts"))
+    joined = big_side.join(
+        small_side, (big_side[big_key] == small_side[small_key])
+        & (big_side["_salt_big"] == small_side["_salt_small"]), "inner")
+    return joined.drop("_salt_big", "_salt_small")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally import schemas
-from aerotally.operators.joins import bounded_broadcast, keep_groups
+from aerotally.operators.joins import bounded_broadcast, keep_groups, skew_safe_join
 from aerotally.operators.ranking import (
     DEFAULT_MAX_GROUP_ROWS,
     extremes_rows,
@@ -95,16 +95,31 @@ def join_runway_airport(runways: DataFrame, airports: DataFrame) -> DataFrame:
     """Each runway (any length) paired with every airport whose ident equals its airport_ident."""
     r = runways.select(F.col("id").alias("runway_id"), "airport_ident", "length_ft", "width_ft")
     a = airport_columns(airports)
-    return r.join(a, r["airport_ident"] == a["airport_code"], "inner").select(
+    return _runways_to_airports(r, a).select(
         "runway_id", "airport_ident", "length_ft", "width_ft",
         "airport_code", "airport_name", "iso_country")
 
 
-def _located_airports(airports: DataFrame, countries: DataFrame) -> DataFrame:
+def _located_rows(airports: DataFrame, countries: DataFrame) -> DataFrame:
     a = airport_columns(airports)
     c = _countries_side(countries)
-    located = a.join(c, a["iso_country"] == c["country_code"], "inner")
-    return bounded_broadcast(located, MAX_BROADCAST_AIRPORTS)
+    return a.join(c, a["iso_country"] == c["country_code"], "inner")
+
+
+def _located_airports(airports: DataFrame, countries: DataFrame) -> DataFrame:
+    return bounded_broadcast(_located_rows(airports, countries), MAX_BROADCAST_AIRPORTS)
+
+
+def _runways_to_airports(runways: DataFrame, airports: DataFrame,
+                         max_broadcast_rows: int = MAX_BROADCAST_AIRPORTS) -> DataFrame:
+    """Runway rows (with ``runway_id``) joined to airport rows (with ``airport_code``).
+
+    Airports are broadcast when proven small; beyond that, the shuffle join
+    salts the idents of hub airports, so a hub holding a third of all runways
+    is spread over every task instead of one.
+    """
+    return skew_safe_join(runways, airports, "airport_ident", "airport_code",
+                          max_broadcast_rows, ["runway_id"])
 
 
 def join_three_way(runways: DataFrame, airports: DataFrame, countries: DataFrame) -> DataFrame:
@@ -114,8 +129,8 @@ def join_three_way(runways: DataFrame, airports: DataFrame, countries: DataFrame
     shuffle join is runways against airports that already carry their country.
     """
     r = runways.select(F.col("id").alias("runway_id"), "airport_ident", "length_ft", "width_ft")
-    located = _located_airports(airports, countries)
-    return r.join(located, r["airport_ident"] == located["airport_code"], "inner").select(
+    located = _located_rows(airports, countries)
+    return _runways_to_airports(r, located).select(
         "runway_id", "airport_ident", "length_ft", "width_ft", "airport_code",
         "airport_name", "iso_country", "country_code", "country_name")
 
