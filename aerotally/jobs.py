@@ -452,10 +452,14 @@ def runway_surface_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, measured runways by normalized surface class, with the rows the
     accepted-values check rejects and each class's share of the country."""
     runways, airports, countries = _inputs(spark, data_dir, "runways", "airports", "countries")
-    return reports.surface_mix(models.stage_runways(runways), models.stage_airports(airports),
-                               models.stage_countries(countries), PLAIN_SURFACE_CODES)
+    mix = reports.surface_mix(models.stage_runways(runways), models.stage_airports(airports),
+                              models.stage_countries(countries), PLAIN_SURFACE_CODES)
+    return mix.orderBy(F.col("country_code").asc_nulls_first(),
+                       F.col("country_name").asc_nulls_first(),
+                       F.desc("runway_count"), F.col("surface_class").asc_nulls_last())
 
 
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and due weekday run, the files dated for it and how many came late."""
-    return reports.delivery_latency(feeds.deliveries(_feed_lines(spark, data_dir)))
+    late = reports.delivery_latency(feeds.deliveries(_feed_lines(spark, data_dir)))
+    return late.orderBy(F.col("run_at").asc_nulls_last(), "feed")
