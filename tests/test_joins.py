@@ -43,3 +43,4 @@ def test_runway_airport_join_salted_path_matches(spark):
     expected = big.join(airports, big["airport_ident"] == airports["airport_code"], "inner")
     got = models._runways_to_airports(big, airports, max_broadcast_rows=0)
     assert bag(got.collect()) == bag(expected.select(*got.columns).collect())
+
