@@ -1,6 +1,7 @@
 """The skew-safe join returns the plain join's rows on both of its paths."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerotally.operators.joins import skew_safe_join
 from aerotally.plans import models
@@ -30,11 +31,19 @@ def test_skew_safe_join_equals_plain_join(spark, max_broadcast_rows):
     assert sum(1 for r in got.collect() if r.airport_ident == "HUB") == 120
 
 
-def test_salt_columns_do_not_leak(spark):
+def test_hub_key_is_spread_over_tasks(spark):
     big, small = _tables(spark)
-    got = skew_safe_join(big, small, "airport_ident", "airport_code", 0, ["runway_id"],
-                         partitions=4)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = skew_safe_join(big, small, "airport_ident", "airport_code", 0, ["runway_id"],
+                             partitions=4)
+        tasks = {r.task for r in got.where(F.col("airport_ident") == "HUB")
+                 .select(F.spark_partition_id().alias("task")).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert "_salt_big" not in got.columns and "_salt_small" not in got.columns
+    assert len(tasks) > 1
 
 
 def test_runway_airport_join_salted_path_matches(spark):
