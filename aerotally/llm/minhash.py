@@ -125,8 +125,11 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_slices(both.select("a", "b", "one", "two"), run, "a long, b long", "one")
 
 
-def _across(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs that share a band, are in different groups and may be linked: ``a``, ``b``."""
+def _across(shared: DataFrame, labels: DataFrame, best_only: bool) -> DataFrame:
+    """Pairs that share a band, are in different groups and may be linked: ``a``, ``b``.
+
+    ``best_only``: for each node of a block only the pair that agrees most.
+    """
     rows = shared.join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_bands = (rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                            F.count("*").alias("members"))
@@ -150,7 +153,10 @@ def _across(shared: DataFrame, labels: DataFrame) -> DataFrame:
             rest = rest[(root[rest] != root[k]) & (alone | (own_block[rest] != own_block[k]))
                         & (100 * np.minimum(size[rest], size[k])
                            >= PERCENT * np.maximum(size[rest], size[k]))]
-            rest = rest[(marks[rest] == marks[k]).mean(axis=1) >= LEAST_AGREEMENT]
+            agreement = (marks[rest] == marks[k]).mean(axis=1)
+            if best_only and len(rest):
+                rest, agreement = rest[[agreement.argmax()]], agreement[[agreement.argmax()]]
+            rest = rest[agreement >= LEAST_AGREEMENT]
             found.append(np.stack([np.minimum(node[rest], node[k]), np.maximum(node[rest], node[k])]))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": a, "b": b})
@@ -186,11 +192,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     labels = roots(links)
     shared = members.select("band", "node").join(
         nodes.select("node", "n_shingles", "signature"), "node")
-    across = durable(_across(shared, labels))
-    if not across.isEmpty():
-        best = _one_per_groups(across, labels)
-        labels = merge(labels, _confirmed(best, sets))
-        labels = merge(labels, _confirmed(_apart(across, labels).select("a", "b"), sets))
+    for best_only in (True, True, False):  # most groups have met before all pairs are asked for
+        links = durable(_confirmed(_across(shared, labels, best_only), sets))
+        if not links.isEmpty():
+            labels = merge(labels, links)
     groups = nodes.select("n_shingles", "key1", "key2", "node").join(labels, "node", "left") \
         .select("n_shingles", "key1", "key2", F.coalesce("root", "node").alias("root"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
@@ -213,19 +218,3 @@ def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                                           ["node", "shingles"])
 
     return durable(map_slices(texts, run, "node long, shingles binary"))
-
-
-def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs whose ends are in different groups, with both groups."""
-    for end in ("a", "b"):
-        pairs = (pairs.join(labels.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")),
-                            end, "left")
-                 .withColumn(f"{end}_root", F.coalesce(f"{end}_root", end)))
-    return pairs.where("a_root <> b_root")
-
-
-def _one_per_groups(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One of the pairs between any two groups."""
-    return (_apart(pairs, labels)
-            .groupBy(F.least("a_root", "b_root"), F.greatest("a_root", "b_root"))
-            .agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.a", "pair.b"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotally.llm import (byte_bpe, fingerprints, language_id, line_dedup, minhash, packing,
-                           token_files, top_k)
+                           substring_dedup, suffix_dedup, token_files, top_k)
 from aerotally.session import checkpoint_root
 from aerotally.sources.tables import read_table
 
@@ -112,6 +112,20 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words each document loses because an earlier one has the same 13 in a row."""
+    return substring_dedup.drop_repeated(read_table(spark, data_dir, "documents")).select(
+        F.col("row.doc_id").alias("doc_id"), "n_words", "n_removed",
+        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes each document loses because a string of 200 bytes occurs again."""
+    return suffix_dedup.drop_repeated(read_table(spark, data_dir, "documents")).select(
+        F.col("row.doc_id").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best inner products for every hundredth embedding."""
     return top_k.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10)
