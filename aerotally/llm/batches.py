@@ -22,6 +22,11 @@ def id_text(docs: DataFrame, *more: Column) -> DataFrame:
                        F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
+def others(docs: DataFrame, column: str = "text") -> list[Column]:
+    """All columns but ``column``, which is passed on by itself."""
+    return [docs[f"`{name}`"] for name in docs.columns if name != column]
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts batches into row ranges whose ``column`` holds about ``max_bytes`` at most."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerotally.llm.batches import others
 from aerotally.session import durable, shuffle_partitions
 
 # Keys count from this length, and are removed from this many documents on.
@@ -38,9 +39,9 @@ def _bit(position: Column) -> Column:
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    """``row`` with all columns of ``docs`` and what tells documents apart:
+    """``row`` with all columns but the text, and what tells documents apart:
     ``doc`` (the id) and ``version`` (a hash of the text, for repeated ids)."""
-    return docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc"),
+    return docs.select(F.struct(*others(docs)).alias("row"), F.col("doc_id").cast("long").alias("doc"),
                        F.xxhash64("text").alias("version"), F.col("text").alias("body"))
 
 
@@ -79,7 +80,7 @@ def dropped_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
                       min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Every row of ``docs`` as ``row``, with ``n_lines``, ``n_dropped`` and ``kept`` text.
+    """The other columns of ``docs`` as ``row``, with ``n_lines``, ``n_dropped`` and ``kept`` text.
 
     A line whose key has ``min_chars`` characters and occurs in
     ``min_documents`` documents stays only in the document with the largest id.

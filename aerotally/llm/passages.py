@@ -171,8 +171,8 @@ def places(docs: DataFrame, tokenize: Callable[[pa.Array], Tokens], bits, length
              pa.array([normalize(t) for t in texts], pa.binary())],
             ["doc_id", "version", "start", "content"])
 
-    return map_slices(docs.withColumn("version", F.xxhash64("text")), run,
-                      "doc_id long, version long, start long, content binary").select(
+    return map_slices(docs.withColumn("version", F.hash("text")), run,
+                      "doc_id long, version int, start long, content binary").select(
         "doc_id", "version", "start", *content_key())
 
 

@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.llm.batches import map_slices
+from aerotally.llm.batches import map_slices, others
 from aerotally.llm.passages import (Tokens, by_anchor, content_key, covered, passages,
                                     places, repeated_anchors)
 from aerotally.llm.words import flat, span_hashes, word_spans
 
 WINDOW_WORDS = 13
-ANCHOR_WORDS = 6
+ANCHOR_WORDS = 5
 
 
 class SuffixAutomaton:
@@ -111,7 +111,10 @@ def _one_blank(text: bytes) -> bytes:
 
 
 def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id``, ``version`` and ``marks``: first words of windows that an earlier document holds."""
+    """``doc_id``, ``version`` and ``marks``: where an earlier document holds windows.
+
+    A mark has the first word of a passage and a bit for each window from there.
+    """
     args = (word_tokens, repeated_anchors(docs, word_tokens, size, ANCHOR_WORDS, True), size,
             ANCHOR_WORDS, _one_blank)
 
@@ -127,12 +130,13 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
     holders = (passages(docs, *args).select("*", *content_key()).sortWithinPartitions("anchor")
                .mapInArrow(run, "key1 long, key2 long, holders array<long>"))
-    later = F.filter(F.transform("holders", lambda held, k: F.when(held < F.col("doc_id"),
-                                                                  F.col("start") + k)),
-                     lambda place: place.isNotNull())
+    bits = F.aggregate(F.reverse("holders"), F.lit(0), lambda mask, held: (
+        mask * 2 + (held < F.col("doc_id")).cast("int")))  # at most 9 windows
     return (places(docs, *args).join(holders, ["key1", "key2"])
-            .select("doc_id", "version", later.alias("marks")).where(F.size("marks") > 0)
-            .groupBy("doc_id", "version").agg(F.flatten(F.collect_list("marks")).alias("marks")))
+            .select("doc_id", "version", F.col("start").cast("int").alias("start"),
+                    bits.alias("bits")).where("bits > 0")
+            .groupBy("doc_id", "version")
+            .agg(F.collect_list(F.struct("start", "bits")).alias("marks")))
 
 
 def _holder_batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -141,8 +145,17 @@ def _holder_batch(rows: list[tuple]) -> pa.RecordBatch:
                                       ["key1", "key2", "holders"])
 
 
+def _windows(marks: pa.ListScalar, size: int) -> np.ndarray:
+    """Start and end of every marked window."""
+    if not marks.is_valid:
+        return np.zeros(0, np.int64)
+    start, bits = (marks.values.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+    row, place = np.nonzero(bits[:, None] >> np.arange(size) & 1)
+    return np.stack([start[row] + place, start[row] + place + size], axis=1).ravel()
+
+
 def drop_repeated(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """Every row of ``docs`` as ``row``, with ``n_words``, ``n_removed`` and ``kept`` text.
+    """The other columns of ``docs`` as ``row``, with ``n_words``, ``n_removed`` and ``kept`` text.
 
     Each word goes that lies in a window of ``size`` words which also starts in
     a document with a smaller id; windows are judged on the input.  Kept words
@@ -153,8 +166,8 @@ def drop_repeated(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     known = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text")
     marks = repeated_windows(known, size)
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.xxhash64("text").alias("version"),
+    rows = docs.select(F.struct(*others(docs)).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.hash("text").alias("version"),
                        F.coalesce("text", F.lit("")).alias("text"))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -162,8 +175,7 @@ def drop_repeated(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         body, out = tokens.data.tobytes(), []
         for k, marked in enumerate(batch.column("marks")):
             a, b = tokens.begins[k], tokens.begins[k + 1]
-            first = marked.values.to_numpy() if marked.is_valid else np.zeros(0, np.int64)
-            gone = covered(np.stack([first, first + size], axis=1).ravel(), b - a)
+            gone = covered(_windows(marked, size), b - a)
             kept = b" ".join([body[s:e] for s, e in zip(tokens.starts[a:b][~gone].tolist(),
                                                         tokens.ends[a:b][~gone].tolist())])
             out.append((int(b - a), int(gone.sum()), kept.decode()))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerotally.llm.batches import map_slices
+from aerotally.llm.batches import map_slices, others
 from aerotally.llm.passages import (Tokens, by_anchor, content_key, covered, passages, places,
                                     repeated_anchors)
 from aerotally.llm.words import flat, mix
@@ -35,18 +35,24 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     rank = np.zeros(len(data), np.uint64)
     for k in range(8):
         rank = rank << np.uint64(8) | padded[k:k + len(data)]
-    order, have = np.argsort(rank, kind="stable"), 8
+    order = np.argsort(rank, kind="stable")
+    new = rank[order][1:] != rank[order][:-1]
+    place = np.zeros(len(data) + 1, np.int64)  # of the first suffix that starts alike
+    slots, have = np.arange(len(data)), 8
     while True:
-        ordered = rank[order]
-        new = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-        if have >= depth or new[-1] == len(data) - 1:
+        head = np.concatenate([[True], new])
+        first = slots[np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))]
+        place[order[slots]] = first + 1
+        tied = ~head | ~np.append(head[1:], True)
+        slots, first = slots[tied], first[tied]
+        if have >= depth or not len(slots):
             return order
-        place = np.empty(len(data), np.int64)
-        place[order] = new + 1
-        after = np.zeros(len(data), np.int64)
-        after[:-have] = place[have:] if have < len(data) else 0
-        rank = place.astype(np.uint64) << np.uint64(32) | after.astype(np.uint64)
-        order, have = np.argsort(rank, kind="stable"), 2 * have
+        after = place[np.minimum(order[slots] + have, len(data))]
+        keys = first << 32 | after
+        by_key = np.argsort(keys, kind="stable")
+        order[slots] = order[slots][by_key]
+        keys = keys[by_key]
+        new, have = keys[1:] != keys[:-1], 2 * have
 
 
 def neighbours_alike(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -117,7 +123,13 @@ def _ranges(starts: np.ndarray, length: int) -> list[int]:
 
 
 def _judge(rows: list[dict], length: int) -> pa.RecordBatch:
-    """The repeated ranges of a shard's passages."""
+    """The repeated ranges of a shard's passages.
+
+    A passage that occurs as a whole more than once repeats throughout, so the
+    index only decides about the others.  Anchors without any are left out of it.
+    """
+    whole = [r for r in rows if not r["open"]]
+    rows = [r for r in rows if r["open"]]
     # 0xFF stands between passages: no UTF-8 text has it.
     data = np.frombuffer(b"".join(r["content"] + b"\xff" for r in rows), np.uint8)
     repeated = repeated_starts(data, length) if rows else np.zeros(0, bool)
@@ -127,6 +139,8 @@ def _judge(rows: list[dict], length: int) -> pa.RecordBatch:
         out.append([0, size] if row["times"] > 1
                    else _ranges(repeated[at:at + size - length + 1], length))
         at += size + 1
+    out += [[0, len(row["content"])] for row in whole]
+    rows += whole
     return pa.RecordBatch.from_arrays(
         [pa.array([r["key1"] for r in rows], pa.int64()),
          pa.array([r["key2"] for r in rows], pa.int64()), pa.array(out, pa.list_(pa.int64()))],
@@ -152,8 +166,9 @@ def repeated_ranges(docs: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size = [], 0
         for group in by_anchor(batches):
-            shard += group
-            size += sum(len(r["content"]) + 1 for r in group)
+            unsure = any(r["times"] == 1 for r in group)
+            shard += [r | {"open": unsure} for r in group]
+            size += sum(len(r["content"]) + 1 for r in group) if unsure else 64 * len(group)
             if size >= SHARD_BYTES:
                 yield _judge(shard, length)
                 shard, size = [], 0
@@ -171,7 +186,7 @@ def repeated_ranges(docs: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
 
 
 def drop_repeated(docs: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
-    """Every row of ``docs`` as ``row``, with ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``.
+    """The other columns of ``docs`` as ``row``, and ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``.
 
     Each byte of the UTF-8 text goes that lies in a string of ``length`` bytes
     which also starts anywhere else, in the same document too.  ``kept`` is
@@ -181,8 +196,8 @@ def drop_repeated(docs: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
     """
     known = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.xxhash64("text").alias("version"),
+    rows = docs.select(F.struct(*others(docs)).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.hash("text").alias("version"),
                        F.coalesce("text", F.lit("")).alias("text"))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
