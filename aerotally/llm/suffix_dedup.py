@@ -71,7 +71,7 @@ def neighbours_alike(data: np.ndarray, order: np.ndarray, length: int) -> np.nda
         single = high - low == 1
         lows, highs = [step[low[single]]], [step[low[single]] + 1]
         low, high = low[~single], high[~single]
-        small = high - low <= 16
+        small = high - low <= 256
         sizes = (high - low)[small]
         if len(sizes):  # the distinct preceding bytes of short intervals, row by row
             owner = np.repeat(np.arange(len(sizes)), sizes)
