@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -16,8 +17,18 @@ SLICE_BYTES = 4 << 20
 MAX_FILE_BYTES = 64 << 20
 
 
+def share_package(spark: SparkSession) -> None:
+    """Lets Python workers import this package from where the driver did."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(
+            [path for path in paths if path] + [root])
+
+
 def id_text(docs: DataFrame, *more: Column) -> DataFrame:
     """``doc_id`` and ``text`` (null as empty) alone, so other columns cannot clash."""
+    share_package(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
@@ -49,6 +60,8 @@ def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, column):
             yield function(part)
+
+    share_package(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 

@@ -125,18 +125,19 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_slices(both.select("a", "b", "one", "two"), run, "a long, b long", "one")
 
 
-def _across(shared: DataFrame, labels: DataFrame, best_only: bool) -> DataFrame:
+def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame, best_only: bool) -> DataFrame:
     """Pairs that share a band, are in different groups and may be linked: ``a``, ``b``.
 
     ``best_only``: for each node of a block only the pair that agrees most.
     """
-    rows = shared.join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rows = members.select("band", "node").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_bands = (rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                            F.count("*").alias("members"))
                   .where("low < high").select("band", "members"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     dealt = (rows.join(open_bands, "band")
+             .join(nodes.select("node", "n_shingles", "signature"), "node")
              .select("band", "node", "root", "n_shingles", "signature", own.alias("own"),
                      F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
@@ -190,10 +191,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = _sets(docs, members.select("node").distinct())
     links = _confirmed(stars.select(F.col("node").alias("a"), F.col("first").alias("b")), sets)
     labels = roots(links)
-    shared = members.select("band", "node").join(
-        nodes.select("node", "n_shingles", "signature"), "node")
     for best_only in (True, True, False):  # most groups have met before all pairs are asked for
-        links = durable(_confirmed(_across(shared, labels, best_only), sets))
+        links = durable(_confirmed(_across(members, nodes, labels, best_only), sets))
         if not links.isEmpty():
             labels = merge(labels, links)
     groups = nodes.select("n_shingles", "key1", "key2", "node").join(labels, "node", "left") \

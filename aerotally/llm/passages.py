@@ -9,8 +9,10 @@ repeated window; they alone are compared, grouped by anchor.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -108,15 +110,20 @@ def repeated_anchors(docs: DataFrame, tokenize: Callable[[pa.Array], Tokens], le
     for row in stored.toLocalIterator():  # at most FILTER_BITS / _ROW_BITS rows of 4 KB
         part = np.frombuffer(row["bits"], np.uint8)
         bits[row["row"] * len(part):(row["row"] + 1) * len(part)] = part
-    return docs.sparkSession.sparkContext.broadcast(bits)
+    return docs.sparkSession.sparkContext.broadcast(zlib.compress(bits.tobytes(), 1))
 
 
-def occurs_again(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    place = anchors.astype(np.int64) % FILTER_BITS
+@lru_cache(maxsize=1)
+def _unpacked(bits: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(bits), np.uint8)
+
+
+def occurs_again(bits: bytes, anchors: np.ndarray) -> np.ndarray:
+    bits, place = _unpacked(bits), anchors.astype(np.int64) % FILTER_BITS
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _contents(column: pa.Array, tokenize: Callable[[pa.Array], Tokens], bits: np.ndarray,
+def _contents(column: pa.Array, tokenize: Callable[[pa.Array], Tokens], bits: bytes,
               length: int, anchor: int) -> tuple[Passages, list[bytes]]:
     """The passages with repeated anchors and the bytes they span."""
     tokens = tokenize(column)

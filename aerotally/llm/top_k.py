@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerotally.llm.batches import share_package
+
 CANDIDATE_BLOCK = 8192
 QUERY_BLOCK = 1024
 
@@ -92,6 +94,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 1024) -> Da
     vectors only meet vectors of their own length.  Exact copies of a row count
     once; rows that share an id are never found for each other.
     """
+    share_package(vectors.sparkSession)
     whole = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x)
                       & (F.abs(x) != float("inf")))
