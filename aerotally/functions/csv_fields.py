@@ -14,19 +14,20 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# one field after a separator (or at the start): quoted with doubled inner quotes, or bare
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# one field after a separator: quoted with doubled inner quotes, or bare; the
+# possessive repeats keep the matcher from recursing over long fields
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # bare integer: optional minus, then digits
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"^-?[0-9]+\z"
 # bare decimal number: optional minus, digits with an optional fraction, optional exponent
-FLOAT_PATTERN = r"^-?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][-+]?[0-9]+)?$"
+FLOAT_PATTERN = r"^-?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][-+]?[0-9]+)?\z"
 
 _SPARK_TYPES = {"bigint": "bigint", "int": "int", "float": "float", "string": "string"}
 
 
 def split_fields(text: Column) -> Column:
     """The raw fields of a record, quotes still on."""
-    return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
 
 def well_formed(text: Column, fields: Column) -> Column:

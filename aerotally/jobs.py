@@ -463,3 +463,10 @@ def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed and due weekday run, the files dated for it and how many came late."""
     late = reports.delivery_latency(feeds.deliveries(_feed_lines(spark, data_dir)))
     return late.orderBy(F.col("run_at").asc_nulls_last(), "feed")
+
+
+def airport_runway_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the runway extremes rest on few airports: airports with a measured runway."""
+    return reports.runway_coverage(tables.read_runways(spark, data_dir),
+                                   tables.read_airports(spark, data_dir),
+                                   tables.read_countries(spark, data_dir))

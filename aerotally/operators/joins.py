@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Marks ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The proof is a bounded count (it stops reading after ``max_rows + 1`` rows).
     A larger side is returned unhinted, so the planner and adaptive execution
     pick a shuffle join instead of shipping an unbounded table to every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -35,7 +34,7 @@ def keep_groups(df: DataFrame, by: list[str], min_rows: int) -> DataFrame:
     The group sizes come from a partial aggregation, so a huge group costs one
     counter per task, and the qualifying keys (one row per group) are semi-joined
     back: no row is multiplied and only ``df``'s columns survive.  The keys are
-    broadcast when a bounded count proves them few, so ``df`` is not shuffled
+    broadcast when a count proves them few, so ``df`` is not shuffled
     and a hot group does not land on one task.
     """
     keys = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
@@ -49,24 +48,26 @@ def skew_safe_join(big: DataFrame, small: DataFrame, big_key: str, small_key: st
                    partitions: int | None = None) -> DataFrame:
     """Inner equi-join ``big[big_key] == small[small_key]`` that no single key can overload.
 
-    When a bounded count proves ``small`` to hold at most ``max_broadcast_rows``
+    When a count proves ``small`` to hold at most ``max_broadcast_rows``
     rows it is broadcast and ``big`` is joined where it is read.  Otherwise it
     is a shuffle join on (key, salt): a key carrying more than 1/P of
     ``big``'s rows (P = ``partitions``, by default the shuffle partitions, so
     there are at most P such keys and their list is safe to broadcast) is hot.
-    Each hot ``big`` row gets a salt in [0, P) from a hash of ``spread_by``
+    A hot key gets salts in proportion to its share of ``big``, so the repeated
+    rows of ``small`` stay below 2P when each key has one.  Each hot ``big`` row
+    gets one of its key's salts from a hash of ``spread_by``
     (deterministic, so a retried task salts its rows the same way), and each
     ``small`` row of a hot key is repeated once per salt; other rows take salt
     0.  Every pair still meets exactly once, so the rows equal the plain join.
     """
-    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if small.count() <= max_broadcast_rows:
         return big.join(F.broadcast(small), big[big_key] == small[small_key], "inner")
     partitions = partitions or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = big.count()
     counts = (big.where(F.col(big_key).isNotNull()).groupBy(big_key)
               .agg(F.count(F.lit(1)).alias("_n")))
     hot = F.broadcast(counts.where(F.col("_n") * F.lit(partitions) > F.lit(total)).select(
-        F.col(big_key).alias("_hot_key"), F.lit(partitions).alias("_salts")))
+        F.col(big_key).alias("_hot_key"), F.ceil(F.col("_n") * partitions / F.lit(max(total, 1))).cast("int").alias("_salts")))
     big_side = (big.join(hot, big[big_key] == hot["_hot_key"], "left")
                 .withColumn("_salt_big", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
                     F.pmod(F.xxhash64(*spread_by), F.col("_salts")).cast("int")))

@@ -99,3 +99,22 @@ def delivery_latency(deliveries: DataFrame) -> DataFrame:
                  .alias("resent_files"),
                  F.max(F.when(late, F.col("_late_micros") / F.lit(float(HOUR_MICROS))))
                  .alias("max_hours_late")))
+
+
+def runway_coverage(runways: DataFrame, airports: DataFrame, countries: DataFrame) -> DataFrame:
+    """Airports per country and type, and how many of them have a measured runway.
+
+    An airport counts once however often it or its runways are listed.  Only an
+    exact ident match ties a runway to an airport; one without ident is never
+    measured.
+    """
+    measured = (runways.where("length_ft is not null").select(F.col("airport_ident").alias("ident"))
+                .distinct().withColumn("measured", F.lit(True)))
+    located = airports.select("id", "ident", F.col("type").alias("airport_type"), "iso_country").join(
+        countries.select(F.col("code").alias("country_code"), F.col("name").alias("country_name")),
+        F.col("iso_country") == F.col("country_code"))
+    group = ["country_code", "country_name", "airport_type"]
+    return (located.join(measured, "ident", "left").groupBy(*group, "id")
+            .agg(F.coalesce(F.bool_or("measured"), F.lit(False)).alias("measured"))
+            .groupBy(*group).agg(F.count("id").alias("airport_count"),
+                                 F.count_if("measured").alias("measured_count")))

@@ -17,9 +17,6 @@ _RUNWAY_COLS = ("id, airport_ref, airport_ident, length_ft, width_ft, surface, l
                 "le_displaced_threshold_ft, he_ident, he_latitude_deg, he_longitude_deg, "
                 "he_elevation_ft, he_heading_degT, he_displaced_threshold_ft")
 
-_TIES = ("runway_id ASC NULLS FIRST, airport_ident ASC NULLS FIRST, airport_name ASC NULLS FIRST, "
-         "country_name ASC NULLS FIRST, width_ft ASC NULLS FIRST")
-
 STAGE_AIRPORTS = f"SELECT {_AIRPORT_COLS} FROM airports"
 STAGE_COUNTRIES = f"SELECT {_COUNTRY_COLS} FROM countries"
 STAGE_RUNWAYS = f"SELECT {_RUNWAY_COLS} FROM runways"
@@ -48,41 +45,6 @@ JOIN airports a ON r.airport_ident = a.ident
 JOIN countries c ON a.iso_country = c.code
 """
 
-AIRPORT_COUNTS = """
-SELECT c.code AS country_code, c.name AS country_name, CAST(count(a.ident) AS BIGINT) AS airport_count
-FROM airports a JOIN countries c ON a.iso_country = c.code
-GROUP BY c.code, c.name
-"""
-
-_RANKED_COUNTS = f"""
-WITH counts AS ({AIRPORT_COUNTS}),
-ranked AS (
-  SELECT *, CAST(rank() OVER (ORDER BY airport_count DESC) AS INTEGER) AS rank_desc,
-            CAST(rank() OVER (ORDER BY airport_count ASC) AS INTEGER) AS rank_asc
-  FROM counts)
-"""
-
-RANK_DESC = _RANKED_COUNTS + "SELECT country_code, country_name, airport_count, rank_desc FROM ranked"
-RANK_ASC = _RANKED_COUNTS + "SELECT country_code, country_name, airport_count, rank_asc FROM ranked"
-
-CASE_LABEL = _RANKED_COUNTS + """
-SELECT country_code, country_name, airport_count,
-       CASE WHEN rank_desc <= 3 THEN 'top_3' WHEN rank_asc <= 10 THEN 'bottom_10' END AS rank_category
-FROM ranked
-"""
-
-FILTER_EITHER_RANK = _RANKED_COUNTS + """
-SELECT country_code, country_name, airport_count, rank_desc, rank_asc
-FROM ranked WHERE rank_desc <= 3 OR rank_asc <= 10
-"""
-
-COUNTRY_RANKINGS = _RANKED_COUNTS + """
-SELECT country_code, country_name, airport_count,
-       CASE WHEN rank_desc <= 3 THEN 'top_3' WHEN rank_asc <= 10 THEN 'bottom_10' END AS rank_category
-FROM ranked WHERE rank_desc <= 3 OR rank_asc <= 10
-ORDER BY rank_category, airport_count DESC, country_code
-"""
-
 RANK_BANDS_SURFACES = """
 WITH counts AS (
   SELECT surface, CAST(count(*) AS BIGINT) AS runway_count
@@ -96,81 +58,6 @@ SELECT surface, runway_count,
 FROM ranked WHERE rank_desc <= 3 OR rank_asc <= 10
 """
 
-_BASE = f"""
-WITH base AS (
-  SELECT r.id AS runway_id, r.airport_ident, a.ident AS airport_code, a.name AS airport_name,
-         r.length_ft, r.width_ft, a.iso_country, c.code AS country_code, c.name AS country_name
-  FROM runways r
-  JOIN airports a ON r.airport_ident = a.ident
-  JOIN countries c ON a.iso_country = c.code
-  WHERE r.length_ft IS NOT NULL),
-longest AS (
-  SELECT *,
-    CAST(row_number() OVER (PARTITION BY iso_country ORDER BY length_ft DESC, {_TIES}) AS INTEGER)
-      AS longest_rank
-  FROM base),
-ranked AS (
-  SELECT *,
-    CAST(row_number() OVER (PARTITION BY iso_country
-                            ORDER BY length_ft ASC, {_TIES}, longest_rank ASC) AS INTEGER)
-      AS shortest_rank
-  FROM longest)
-"""
-
-_BASE_COLS = ("runway_id, airport_ident, airport_code, airport_name, length_ft, width_ft, "
-              "iso_country, country_code, country_name")
-
-RANKED_RUNWAYS = _BASE + f"SELECT {_BASE_COLS}, longest_rank, shortest_rank FROM ranked"
-ROW_NUMBER_DESC = _BASE + f"SELECT {_BASE_COLS}, longest_rank FROM ranked"
-ROW_NUMBER_ASC = _BASE + f"SELECT {_BASE_COLS}, shortest_rank FROM ranked"
-
-COUNT_PER_GROUP = _BASE + """
-SELECT iso_country, CAST(count(*) AS BIGINT) AS valid_runway_count FROM ranked GROUP BY iso_country
-"""
-
-HAVING_MIN_COUNT = _BASE + """
-SELECT iso_country, CAST(count(*) AS BIGINT) AS valid_runway_count FROM ranked
-GROUP BY iso_country HAVING count(*) >= 2
-"""
-
-SEMI_JOIN_GROUPS = _BASE + f"""
-SELECT {_BASE_COLS}, longest_rank, shortest_rank FROM ranked
-WHERE iso_country IN (SELECT iso_country FROM ranked GROUP BY iso_country HAVING count(*) >= 2)
-"""
-
-FILTER_RANK_ONE = _BASE + f"SELECT {_BASE_COLS}, longest_rank, shortest_rank FROM ranked WHERE longest_rank = 1"
-
-LITERAL_TAG = _BASE + """
-SELECT country_name, airport_name, length_ft, width_ft, 'longest' AS runway_type
-FROM ranked WHERE longest_rank = 1
-"""
-
-UNION_ALL = _BASE + f"""
-SELECT {_BASE_COLS}, longest_rank, shortest_rank FROM ranked WHERE longest_rank = 1
-UNION ALL
-SELECT {_BASE_COLS}, longest_rank, shortest_rank FROM ranked WHERE shortest_rank = 1
-"""
-
-
-def _extremes(min_runways: int) -> str:
-    return _BASE + f""",
-qualifying AS (
-  SELECT s.* FROM ranked s
-  JOIN (SELECT iso_country FROM ranked GROUP BY iso_country HAVING count(*) >= {min_runways}) q
-    ON s.iso_country = q.iso_country)
-SELECT country_name, airport_name, length_ft, width_ft, 'longest' AS runway_type
-FROM qualifying WHERE longest_rank = 1
-UNION ALL
-SELECT country_name, airport_name, length_ft, width_ft, 'shortest' AS runway_type
-FROM qualifying WHERE shortest_rank = 1
-ORDER BY country_name ASC NULLS FIRST, runway_type ASC
-"""
-
-
-RUNWAY_EXTREMES = _extremes(2)
-RUNWAY_EXTREMES_ANY_COUNT = _extremes(1)
-SORT_AFTER_UNION = RUNWAY_EXTREMES
-
 GROUP_EXTREMES_BY_AIRPORT = """
 WITH measured AS (
   SELECT airport_ident, id AS runway_id, length_ft, width_ft,
@@ -183,20 +70,6 @@ UNION ALL
 SELECT airport_ident, 'shortest' AS runway_type, runway_id, length_ft, width_ft FROM measured WHERE lo = 1 AND n >= 2
 """
 
-DROPPED_ROWS_AUDIT = _BASE + """
-SELECT 'runways' AS stage, CAST(count(*) AS BIGINT) AS rows FROM runways
-UNION ALL
-SELECT 'measured', CAST(count(*) AS BIGINT) FROM runways WHERE length_ft IS NOT NULL
-UNION ALL
-SELECT 'with_airport', CAST(count(*) AS BIGINT)
-FROM runways r JOIN airports a ON r.airport_ident = a.ident WHERE r.length_ft IS NOT NULL
-UNION ALL
-SELECT 'with_country', CAST(count(*) AS BIGINT) FROM ranked
-UNION ALL
-SELECT 'qualifying', CAST(count(*) AS BIGINT) FROM ranked
-WHERE iso_country IN (SELECT iso_country FROM ranked GROUP BY iso_country HAVING count(*) >= 2)
-"""
-
 CHECK_NOT_NULL = f"SELECT {_AIRPORT_COLS} FROM airports WHERE ident IS NULL"
 
 CHECK_ACCEPTED_VALUES = """
@@ -210,34 +83,6 @@ CHECK_UNIQUE_KEY = """
 SELECT ident, CAST(count(*) AS BIGINT) AS n FROM airports GROUP BY ident HAVING count(*) > 1
 """
 
-CHECK_REPORT = f"""
-WITH extremes AS ({_extremes(2).replace('ORDER BY country_name ASC NULLS FIRST, runway_type ASC', '')}),
-rankings AS ({COUNTRY_RANKINGS.replace('ORDER BY rank_category, airport_count DESC, country_code', '')})
-SELECT 'runway_extremes' AS table_name, 'not_null_country_name' AS check_name,
-       CAST(count(*) FILTER (WHERE country_name IS NULL) AS BIGINT) AS failures FROM extremes
-UNION ALL SELECT 'runway_extremes', 'not_null_airport_name',
-       CAST(count(*) FILTER (WHERE airport_name IS NULL) AS BIGINT) FROM extremes
-UNION ALL SELECT 'runway_extremes', 'not_null_length_ft',
-       CAST(count(*) FILTER (WHERE length_ft IS NULL) AS BIGINT) FROM extremes
-UNION ALL SELECT 'runway_extremes', 'not_null_runway_type',
-       CAST(count(*) FILTER (WHERE runway_type IS NULL) AS BIGINT) FROM extremes
-UNION ALL SELECT 'runway_extremes', 'accepted_values_runway_type',
-       CAST(count(DISTINCT runway_type) FILTER (WHERE runway_type NOT IN ('longest', 'shortest')) AS BIGINT)
-       FROM extremes
-UNION ALL SELECT 'runway_extremes', 'unique_country_name_runway_type', CAST(count(*) AS BIGINT)
-       FROM (SELECT country_name, runway_type FROM extremes GROUP BY ALL HAVING count(*) > 1)
-UNION ALL SELECT 'country_rankings', 'not_null_country_code',
-       CAST(count(*) FILTER (WHERE country_code IS NULL) AS BIGINT) FROM rankings
-UNION ALL SELECT 'country_rankings', 'not_null_country_name',
-       CAST(count(*) FILTER (WHERE country_name IS NULL) AS BIGINT) FROM rankings
-UNION ALL SELECT 'country_rankings', 'not_null_airport_count',
-       CAST(count(*) FILTER (WHERE airport_count IS NULL) AS BIGINT) FROM rankings
-UNION ALL SELECT 'country_rankings', 'not_null_rank_category',
-       CAST(count(*) FILTER (WHERE rank_category IS NULL) AS BIGINT) FROM rankings
-"""
-
-CHECK_REPORT_WITH_PASSED = f"SELECT *, failures = 0 AS passed FROM ({CHECK_REPORT})"
-
 # job name -> SQL stating its rows
 BY_JOB = {
     "stage_airports": STAGE_AIRPORTS,
@@ -250,29 +95,8 @@ BY_JOB = {
     "join_airport_country": JOIN_AIRPORT_COUNTRY,
     "join_runway_airport": JOIN_RUNWAY_AIRPORT,
     "join_three_way": JOIN_THREE_WAY,
-    "airport_counts": AIRPORT_COUNTS,
-    "count_non_null": AIRPORT_COUNTS,
-    "rank_desc": RANK_DESC,
-    "rank_asc": RANK_ASC,
-    "case_label": CASE_LABEL,
-    "filter_either_rank": FILTER_EITHER_RANK,
-    "country_rankings": COUNTRY_RANKINGS,
-    "sort_mixed": COUNTRY_RANKINGS,
     "rank_bands_surfaces": RANK_BANDS_SURFACES,
-    "ranked_runways": RANKED_RUNWAYS,
-    "row_number_desc": ROW_NUMBER_DESC,
-    "row_number_asc": ROW_NUMBER_ASC,
-    "count_per_group": COUNT_PER_GROUP,
-    "having_min_count": HAVING_MIN_COUNT,
-    "semi_join_groups": SEMI_JOIN_GROUPS,
-    "filter_rank_one": FILTER_RANK_ONE,
-    "literal_tag": LITERAL_TAG,
-    "union_all": UNION_ALL,
-    "runway_extremes": RUNWAY_EXTREMES,
-    "sort_after_union": SORT_AFTER_UNION,
-    "runway_extremes_any_count": RUNWAY_EXTREMES_ANY_COUNT,
     "group_extremes_by_airport": GROUP_EXTREMES_BY_AIRPORT,
-    "dropped_rows_audit": DROPPED_ROWS_AUDIT,
     "check_not_null": CHECK_NOT_NULL,
     "check_accepted_values": CHECK_ACCEPTED_VALUES,
     "check_unique_key": CHECK_UNIQUE_KEY,

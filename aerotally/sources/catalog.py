@@ -54,10 +54,10 @@ def point_table(spark: SparkSession, name: str, location: str,
 
     An existing table with the same columns is switched with one metadata
     change; one whose columns differ is unregistered and registered again
-    (only the catalog entry goes; its data stays).  A managed table of the
-    same name keeps its catalog entry and has its contents overwritten from
-    the finished new version; one with other columns is refused, since
-    dropping it would delete data this library did not write.
+    (only the catalog entry goes; its data stays).  A managed table is
+    switched in the same way, so a failed replacement leaves its old rows; one
+    with other columns is refused, since dropping it would delete data this
+    library did not write.
     """
     ensure_namespace(spark, namespace)
     target = qualified(name, namespace)
@@ -67,14 +67,10 @@ def point_table(spark: SparkSession, name: str, location: str,
         incoming = spark.read.format(source).load(location).schema
         same_columns = ([(f.name, f.dataType) for f in current]
                         == [(f.name, f.dataType) for f in incoming])
-        if kind == "MANAGED":
-            if not same_columns:
-                raise ValueError(
-                    f"{_plain(name, namespace)} is a managed table with other columns; "
-                    "pick another name or namespace")
-            # the new rows are already complete at ``location``; only a copy remains
-            spark.read.format(source).load(location).write.insertInto(target, overwrite=True)
-            return spark.table(target)
+        if kind == "MANAGED" and not same_columns:
+            raise ValueError(
+                f"{_plain(name, namespace)} is a managed table with other columns; "
+                "pick another name or namespace")
         if same_columns:
             spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
             spark.sql(f"REFRESH TABLE {target}")

@@ -41,9 +41,12 @@ def _key(*parts: str) -> str:
 
 
 def stream_folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
-    """(checkpoint folder, sink folder) of one job over one source into one warehouse."""
+    """(checkpoint folder, sink folder) of one job over one source into one warehouse.
+
+    A sink belongs to its progress: another checkpoint folder starts both anew.
+    """
     warehouse = warehouse_dir(spark).rstrip("/")
-    key = f"{job}-{_key(job, source, warehouse)}"
+    key = f"{job}-{_key(job, source, warehouse, checkpoint_root(spark))}"
     return (f"{checkpoint_root(spark)}/{STREAMS_FOLDER}/{key}",
             f"{warehouse}/{STREAMS_FOLDER}/{key}")
 
@@ -62,9 +65,8 @@ def run_available(stream: DataFrame, checkpoint: str, output_mode: str,
 def _snapshot_sink(folder: str, finish: Callable[[DataFrame], DataFrame]):
     """Complete-mode sink: each micro-batch holds the whole current result.
 
-    Snapshots are appended under (snapshot_batch, snapshot_attempt), so a
-    replayed batch adds a second identical attempt instead of overwriting
-    anything, and readers take one attempt of the newest batch.
+    A replayed batch adds a second identical attempt instead of overwriting
+    anything, and readers open one complete attempt of the newest batch.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -74,29 +76,34 @@ def _snapshot_sink(folder: str, finish: Callable[[DataFrame], DataFrame]):
 
 
 def _append_snapshot(rows: DataFrame, folder: str, batch_id: int) -> None:
-    (rows.withColumn("snapshot_batch", F.lit(batch_id).cast("bigint"))
-     .withColumn("snapshot_attempt", F.lit(uuid.uuid4().hex))
-     .write.mode("append").partitionBy("snapshot_batch", "snapshot_attempt")
-     .parquet(f"{folder}/snapshots"))
+    """Writes a snapshot to a folder of its own, then one row that declares it complete."""
+    attempt = uuid.uuid4().hex
+    rows.write.parquet(f"{folder}/snapshots/{attempt}")
+    (rows.sparkSession.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
+     .coalesce(1).write.mode("append").parquet(f"{folder}/complete"))
+
+
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def current_snapshot(spark: SparkSession, folder: str, schema,
                      before_batch: int | None = None) -> DataFrame:
     """The newest complete snapshot written by ``_snapshot_sink`` (or by
     ``_append_snapshot``), optionally the newest one written before ``before_batch``."""
-    try:
-        written = spark.read.parquet(f"{folder}/snapshots")
-    except AnalysisException:
+    complete = _read_if_written(spark, f"{folder}/complete")
+    if complete is not None and before_batch is not None:
+        complete = complete.where(F.col("batch") < before_batch)
+    newest = complete and complete.orderBy(F.desc("batch"), "attempt").first()
+    if not newest:
         return spark.createDataFrame([], schema)
-    stamps = written.select("snapshot_batch", "snapshot_attempt").distinct()
-    if before_batch is not None:
-        stamps = stamps.where(F.col("snapshot_batch") < before_batch)
-    newest = stamps.orderBy(F.desc("snapshot_batch"), F.asc("snapshot_attempt")).first()
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    chosen = written.where((F.col("snapshot_batch") == newest[0])
-                           & (F.col("snapshot_attempt") == newest[1]))
-    return chosen.select(*schema.fieldNames())
+    return spark.read.parquet(f"{folder}/snapshots/{newest['attempt']}").select(
+        *schema.fieldNames())
 
 
 def _publish(spark: SparkSession, table: str, folder: str, schema) -> DataFrame:
@@ -214,6 +221,8 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, feed: str = "airports
          .withColumn("version", F.lit(batch_id).cast("bigint"))
          .withColumn("attempt", F.lit(attempt))
          .write.mode("append").partitionBy("file_name").parquet(typed))
+        (spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
+         .write.mode("append").parquet(f"{typed}_complete"))
 
     run_available(lines, checkpoint, "append", handle)
     return current_feed_rows(spark, typed, columns)
@@ -221,11 +230,11 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, feed: str = "airports
 
 def current_feed_rows(spark: SparkSession, typed: str, columns) -> DataFrame:
     """Per file, the loaded rows of its newest version (one attempt of it)."""
-    try:
-        written = spark.read.parquet(typed)
-    except AnalysisException:
+    complete = _read_if_written(spark, f"{typed}_complete")
+    if complete is None:
         return spark.createDataFrame([], schemas.FEED_SCHEMAS[next(
             feed for feed, cols in schemas.FEED_COLUMNS.items() if cols == columns)])
+    written = spark.read.parquet(typed).join(complete, "attempt", "left_semi")
     newest = (written.groupBy("file_name")
               .agg(F.min(F.struct((-F.col("version")).alias("v"), F.col("attempt").alias("a")))
                    .alias("pick"))

@@ -75,3 +75,15 @@ def test_managed_tables_are_overwritten_or_refused(spark):
     with pytest.raises(ValueError):
         catalog.publish_table(spark.range(5).selectExpr("id", "'x' AS s"), "someone_elses_table")
     assert spark.table("someone_elses_table").count() == 5
+
+
+def test_failed_replacement_keeps_a_managed_table(spark):
+    import pytest
+
+    spark.range(3).write.saveAsTable("managed_before")
+    broken = spark.range(2).select(F.when(F.col("id") == 1, F.raise_error(F.lit("stop")).cast("long"))
+                                   .otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stop"):
+        catalog.publish_table(broken, "managed_before")
+    assert spark.table("managed_before").count() == 3
+    assert catalog.publish_table(spark.range(5), "managed_before").count() == 5

@@ -37,7 +37,7 @@ def test_csv_files_match_delivered_lines(spark, sf001):
         assert bag(from_files.table(feed).collect()) == bag(expected.table(feed).collect())
     countries = csv_files.read_csv(spark, os.path.join(folder, "countries"), "countries")
     assert bag(countries.collect()) == bag(expected.table("countries").collect())
-    rejected = sorted(r.file_name for r in from_files.rejected().collect())
+    rejected = sorted(os.path.basename(r.file_name) for r in from_files.rejected().collect())
     assert rejected == sorted(r.file_name for r in expected.rejected().collect())
 
 
@@ -70,3 +70,16 @@ def test_strict_read_raises_on_a_malformed_file(spark):
     assert [r.code for r in lenient] == ["AA"]
     with pytest.raises(csv_files.RejectedFiles, match="countries_bad.csv"):
         csv_files.read_csv(spark, folder, "countries", strict=True)
+
+
+def test_equal_names_in_two_folders_are_two_files(spark, tmp_path):
+    header = "id,code,name,continent,wikipedia_link,keywords"
+    for k, modified in ((1, 1_000_000), (2, 1_000_000), (3, 2_000_000)):
+        folder = tmp_path / f"d{k}"
+        folder.mkdir()
+        (folder / "part-00000.csv").write_text(f"{header}\n{k},C{k},,,,\n")
+        os.utime(folder / "part-00000.csv", (modified, modified))
+    paths = [str(tmp_path / f"d{k}") for k in (1, 2, 3)]
+    assert sorted(r.id for r in csv_files.read_csv(spark, paths, "countries").collect()) == [1, 2, 3]
+    newest = csv_files.read_csv(spark, paths[1:], "countries", latest_by_name=True)
+    assert [r.id for r in newest.collect()] == [3]

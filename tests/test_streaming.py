@@ -39,3 +39,22 @@ def test_feed_stream_equals_batch_ingest(spark, split_tables):
     assert bag(got.collect()) == expected
     again = streaming.stream_feed_ingest(spark, split_tables, files_per_batch=1, block_lines=5)
     assert bag(again.collect()) == expected
+
+
+def test_attempt_cut_short_is_not_read(spark, tmp_path):
+    from aerotally.streaming import jobs as sinks
+
+    whole = spark.range(3)
+    sinks._append_snapshot(whole, str(tmp_path), 1)
+    whole.limit(1).write.parquet(f"{tmp_path}/snapshots/0")  # data without its closing row
+    assert bag(sinks.current_snapshot(spark, str(tmp_path), whole.schema).collect()) == [(0,), (1,), (2,)]
+
+
+def test_sink_belongs_to_its_checkpoint_folder(spark, monkeypatch):
+    from aerotally.streaming import jobs as sinks
+
+    monkeypatch.setattr(sinks, "checkpoint_root", lambda _: "/one")
+    one = sinks.stream_folders(spark, "job", "source")
+    monkeypatch.setattr(sinks, "checkpoint_root", lambda _: "/two")
+    two = sinks.stream_folders(spark, "job", "source")
+    assert one[1] != two[1]
