@@ -38,7 +38,7 @@ BAND_PERMUTATIONS = 3
 LEAST_AGREEMENT = 0.6
 
 # Nodes of a band compared in one group, at most twice as many.
-BLOCK = 500
+BLOCK = 4000
 
 # Ids that may be broadcast to pick texts; beyond it they are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
@@ -149,7 +149,11 @@ def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame, best_only:
         marks = marks.reshape(len(node), -1)
         alone = table.column("low")[0].as_py() == table.column("high")[0].as_py()
         found = [np.zeros((2, 0), np.int64)]
-        for k in range(len(node) - 1):
+        _, which, sizes = np.unique(root, return_inverse=True, return_counts=True)
+        order = np.argsort(which == sizes.argmax(), kind="stable")  # the largest group last:
+        node, root, size, own_block, marks = (  # its nodes need no turn of their own
+            values[order] for values in (node, root, size, own_block, marks))
+        for k in range(len(node) - sizes.max()):
             rest = np.arange(k + 1, len(node))
             rest = rest[(root[rest] != root[k]) & (alone | (own_block[rest] != own_block[k]))
                         & (100 * np.minimum(size[rest], size[k])
