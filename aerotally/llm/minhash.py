@@ -128,7 +128,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame, best_only: bool) -> DataFrame:
     """Pairs that share a band, are in different groups and may be linked: ``a``, ``b``.
 
-    ``best_only``: for each node of a block only the pair that agrees most.
+    ``best_only``: for each node only the pair that agrees most.
     """
     rows = members.select("band", "node").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_bands = (rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
@@ -148,7 +148,7 @@ def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame, best_only:
         marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8)
         marks = marks.reshape(len(node), -1)
         alone = table.column("low")[0].as_py() == table.column("high")[0].as_py()
-        found = [np.zeros((2, 0), np.int64)]
+        found = [np.zeros((3, 0), np.int64)]
         _, which, sizes = np.unique(root, return_inverse=True, return_counts=True)
         order = np.argsort(which == sizes.argmax(), kind="stable")  # the largest group last:
         node, root, size, own_block, marks = (  # its nodes need no turn of their own
@@ -161,12 +161,17 @@ def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame, best_only:
             agreement = (marks[rest] == marks[k]).mean(axis=1)
             if best_only and len(rest):
                 rest, agreement = rest[[agreement.argmax()]], agreement[[agreement.argmax()]]
-            rest = rest[agreement >= LEAST_AGREEMENT]
-            found.append(np.stack([np.minimum(node[rest], node[k]), np.maximum(node[rest], node[k])]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": a, "b": b})
-
-    return dealt.groupBy("band", "low", "high").applyInArrow(run, "a long, b long").distinct()
+            rest, agreement = (v[agreement >= LEAST_AGREEMENT] for v in (rest, agreement))
+            found.append(np.stack([np.full(len(rest), node[k]), node[rest],
+                                   (1000 * agreement).astype(np.int64)]))
+        return pa.table(dict(zip(("one", "two", "agreement"), np.concatenate(found, axis=1))))
+
+    pairs = dealt.groupBy("band", "low", "high").applyInArrow(
+        run, "one long, two long, agreement long")
+    if best_only:
+        pairs = pairs.groupBy("one").agg(F.max(F.struct("agreement", "two")).alias("best")) \
+            .select("one", F.col("best.two").alias("two"))
+    return pairs.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
