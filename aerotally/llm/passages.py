@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.batches import map_slices
-from aerotally.llm.words import flat, window_hashes
+from aerotally.llm.words import window_hashes
 
 # Bits of the filter of repeated anchors that is sent to all executors.  It has
 # this size for any input; a fuller one lets more passages through, no fewer.

@@ -6,6 +6,7 @@ piece or neighbour, with digests in place of long texts and id lists.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -77,8 +78,6 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
             return fingerprints.bloom_chain(
                 fingerprints.features(text.encode(), information.value))
 
-        import hashlib
-
         out, following = [], None
         for doc_id, text, after in rows:
             cut = len(text) // 3

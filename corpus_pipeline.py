@@ -29,7 +29,7 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told, and notes it for the others."""
+    """Drops documents whose language cannot be told."""
     found = language_id.identify(docs, language_id.fit(docs)).where("accepted")
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
 
