@@ -8,7 +8,7 @@ confirmed on the sets themselves.
 No group is ever compared in full.  Equal sets are one node.  Each node is first
 compared with the smallest node of a band it shares; only nodes that are then
 still in different groups though they share a band are compared with each other,
-in blocks, and passed on if their signatures allow a link.
+in blocks, and passed on if the smallest hashes of their sets allow a link.
 """
 
 from __future__ import annotations
@@ -37,8 +37,15 @@ BAND_PERMUTATIONS = 3
 # (six standard deviations for 300 values).
 LEAST_AGREEMENT = 0.6
 
+# Smallest hashes of a set that go along when all pairs of a block are compared.
+# They decide pairs of sets smaller than this; for others they tell the share in
+# common with a standard deviation of 0.01, so from LEAST_SHARE (in percent) on
+# pairs are passed on.
+SKETCH = 2048
+LEAST_SHARE = 69
+
 # Nodes of a band compared in one group, at most twice as many.
-BLOCK = 4000
+BLOCK = 2000
 
 # Ids that may be broadcast to pick texts; beyond it they are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
@@ -125,11 +132,45 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_slices(both.select("a", "b", "one", "two"), run, "a long, b long", "one")
 
 
-def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame, best_only: bool) -> DataFrame:
+def _padded(sketches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A row of ascending ranks for each sketch, and the last rank it tells about.
+
+    Equal hashes have equal ranks in all rows.  Every row is filled up with a rank
+    above all others, which is also the last of whole sets.
+    """
+    lengths = np.array([len(s) // 8 for s in sketches])
+    values, ranks = np.unique(np.frombuffer(b"".join(sketches), "<u8"), return_inverse=True)
+    rows = np.full((len(sketches), lengths.max() + 1), len(values), np.int32)
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = ranks
+    return rows, np.where(lengths < SKETCH, len(values), rows[:, -2])
+
+
+def _linkable(rows: np.ndarray, last: np.ndarray, one: int, rest: np.ndarray) -> np.ndarray:
+    """Which sets of ``rest`` have, by their sketches, enough in common with set ``one``."""
+    whole = rows[one, -1]
+    own, theirs = rows[one][rows[one] < whole], rows[rest]
+    present = np.zeros(whole + 1, bool)
+    present[own] = True
+    common = present[theirs].sum(axis=1)
+    # Both sketches are complete up to the smaller of their last ranks.
+    union = (np.searchsorted(own, last[rest], side="right")
+             + (theirs <= min(last[one], whole - 1)).sum(axis=1) - common)
+    least = np.where((last[rest] == whole) & (last[one] == whole), PERCENT, LEAST_SHARE)
+    return 100 * common >= least * union
+
+
+def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame,
+            sets: DataFrame | None = None) -> DataFrame:
     """Pairs that share a band, are in different groups and may be linked: ``a``, ``b``.
 
-    ``best_only``: for each node only the pair that agrees most.
+    Without ``sets`` only the pair that agrees most for each node, else all.
     """
+    best_only = sets is None
+    if best_only:
+        marked = nodes.select("node", "n_shingles", "signature", F.lit(b"").alias("sketch"))
+    else:
+        marked = nodes.select("node", "n_shingles", "signature").join(
+            sets.select("node", F.substring("shingles", 1, 8 * SKETCH).alias("sketch")), "node")
     rows = members.select("band", "node").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_bands = (rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                            F.count("*").alias("members"))
@@ -137,8 +178,8 @@ def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame, best_only:
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     dealt = (rows.join(open_bands, "band")
-             .join(nodes.select("node", "n_shingles", "signature"), "node")
-             .select("band", "node", "root", "n_shingles", "signature", own.alias("own"),
+             .join(marked, "node")
+             .select("band", "node", "root", "n_shingles", "signature", "sketch", own.alias("own"),
                      F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
 
@@ -153,6 +194,8 @@ def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame, best_only:
         order = np.argsort(which == sizes.argmax(), kind="stable")  # the largest group last:
         node, root, size, own_block, marks = (  # its nodes need no turn of their own
             values[order] for values in (node, root, size, own_block, marks))
+        if not best_only:
+            rows, last = (v[order] for v in _padded(table.column("sketch").to_pylist()))
         for k in range(len(node) - sizes.max()):
             rest = np.arange(k + 1, len(node))
             rest = rest[(root[rest] != root[k]) & (alone | (own_block[rest] != own_block[k]))
@@ -162,6 +205,9 @@ def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame, best_only:
             if best_only and len(rest):
                 rest, agreement = rest[[agreement.argmax()]], agreement[[agreement.argmax()]]
             rest, agreement = (v[agreement >= LEAST_AGREEMENT] for v in (rest, agreement))
+            if not best_only and len(rest):
+                fits = _linkable(rows, last, k, rest)
+                rest, agreement = rest[fits], agreement[fits]
             found.append(np.stack([np.full(len(rest), node[k]), node[rest],
                                    (1000 * agreement).astype(np.int64)]))
         return pa.table(dict(zip(("one", "two", "agreement"), np.concatenate(found, axis=1))))
@@ -200,8 +246,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = _sets(docs, members.select("node").distinct())
     links = _confirmed(stars.select(F.col("node").alias("a"), F.col("first").alias("b")), sets)
     labels = roots(links)
-    for best_only in (True, True, False):  # most groups have met before all pairs are asked for
-        links = durable(_confirmed(_across(members, nodes, labels, best_only), sets))
+    for compared in (None, None, sets):  # most groups have met before all pairs are asked for
+        links = durable(_confirmed(_across(members, nodes, labels, compared), sets))
         if not links.isEmpty():
             labels = merge(labels, links)
     groups = nodes.select("n_shingles", "key1", "key2", "node").join(labels, "node", "left") \

@@ -290,3 +290,22 @@ def test_pipeline_keeps_columns_and_packs(spark, sf0001):
         assert stage(spark, docs, sf0001).columns == docs.columns
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.count() > 100 and packed.where("length > 4096").isEmpty()
+
+
+@pytest.mark.parametrize("size", [1, 40, minhash.SKETCH - 1, minhash.SKETCH, 3 * minhash.SKETCH])
+def test_sketches_lose_no_pair_of_similar_sets(size):
+    rng = np.random.default_rng(size)
+    base = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+    sets = [np.unique(np.concatenate([
+        rng.choice(base, max(1, int(len(base) * rng.uniform(0.75, 1))), replace=False),
+        rng.integers(0, 2**64, int(size * rng.uniform(0, 0.2)), dtype=np.uint64)])) for _ in range(20)]
+    rows, last = minhash._padded([s.astype("<u8").tobytes()[:8 * minhash.SKETCH] for s in sets])
+    for one in range(len(sets) - 1):
+        rest = np.arange(one + 1, len(sets))
+        common = np.array([len(np.intersect1d(sets[one], sets[k])) for k in rest])
+        union = np.array([len(np.union1d(sets[one], sets[k])) for k in rest])
+        linked = 100 * common >= minhash.PERCENT * union
+        found = minhash._linkable(rows, last, one, rest)
+        assert found[linked].all()
+        if max(map(len, sets)) < minhash.SKETCH:
+            assert (found == linked).all()
