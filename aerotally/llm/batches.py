@@ -55,10 +55,10 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 
 def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch],
-               schema: str, column: str = "text") -> DataFrame:
+               schema: str, column: str = "text", max_bytes: int = SLICE_BYTES) -> DataFrame:
     """Applies ``function`` to slices of each partition; tasks hold one slice at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, column):
+        for part in slices(batches, column, max_bytes):
             yield function(part)
 
     share_package(df.sparkSession)

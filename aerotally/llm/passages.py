@@ -29,6 +29,9 @@ _ROW_BITS = 1 << 15
 
 _BLOCK = 1 << 22
 
+# Text cut at once; the hashes and places of its tokens take up to 100 times as much.
+_SLICE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -96,7 +99,8 @@ def repeated_anchors(docs: DataFrame, tokenize: Callable[[pa.Array], Tokens], le
         return pa.RecordBatch.from_arrays(
             [pa.array(anchors[first]), pa.array(low), pa.array(high)], ["anchor", "low", "high"])
 
-    rows = map_slices(docs, run, "anchor long, low long, high long").groupBy("anchor")
+    rows = map_slices(docs, run, "anchor long, low long, high long",
+                      max_bytes=_SLICE_BYTES).groupBy("anchor")
     if across_documents:
         repeated = rows.agg(F.min("low").alias("low"), F.max("high").alias("high")) \
             .where("low < high")
@@ -158,7 +162,8 @@ def passages(docs: DataFrame, tokenize: Callable[[pa.Array], Tokens], bits, leng
              pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.int64())],
             ["anchor", "content", "first", "times"])
 
-    return (map_slices(docs, run, "anchor long, content binary, first long, times long")
+    return (map_slices(docs, run, "anchor long, content binary, first long, times long",
+                       max_bytes=_SLICE_BYTES)
             .repartition("anchor").groupBy("anchor", "content")
             .agg(F.min("first").alias("first"), F.sum("times").alias("times")))
 
@@ -179,7 +184,8 @@ def places(docs: DataFrame, tokenize: Callable[[pa.Array], Tokens], bits, length
             ["doc_id", "version", "start", "content"])
 
     return map_slices(docs.withColumn("version", F.hash("text")), run,
-                      "doc_id long, version int, start long, content binary").select(
+                      "doc_id long, version int, start long, content binary",
+                      max_bytes=_SLICE_BYTES).select(
         "doc_id", "version", "start", *content_key())
 
 

@@ -23,7 +23,9 @@ from aerotally.llm.passages import (Tokens, by_anchor, content_key, covered, pas
 from aerotally.llm.words import flat, mix
 
 WINDOW_BYTES = 200
-ANCHOR_BYTES = 16
+
+# Longer anchors are more, but fewer of them occur again without a whole window.
+ANCHOR_BYTES = 64
 
 # Bytes indexed at once; the passages of one anchor are never divided.
 SHARD_BYTES = 1 << 20
@@ -166,6 +168,8 @@ def repeated_ranges(docs: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size = [], 0
         for group in by_anchor(batches):
+            if len(group) == 1 and group[0]["times"] == 1:
+                continue  # let through by the filter of anchors, but alone
             unsure = any(r["times"] == 1 for r in group)
             shard += [r | {"open": unsure} for r in group]
             size += sum(len(r["content"]) + 1 for r in group) if unsure else 64 * len(group)

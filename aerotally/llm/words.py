@@ -102,7 +102,12 @@ def window_hashes(tokens: np.ndarray, size: int) -> np.ndarray:
     if count <= 0:
         return np.zeros(0, np.uint64)
     out = np.zeros(count, np.uint64)
-    for k in range(size):
-        out *= _BASE
-        out += tokens[k:k + count]
+    part, width, done = tokens, 1, 0  # hashes of runs whose width doubles
+    while width <= size:
+        power = np.uint64(pow(int(_BASE), width, 1 << 64))
+        if size & width:
+            out = out * power + part[done:done + count]
+            done += width
+        part = part[:-width] * power + part[width:]
+        width *= 2
     return mix(out)
