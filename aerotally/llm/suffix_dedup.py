@@ -93,8 +93,6 @@ def neighbours_alike(data: np.ndarray, order: np.ndarray, length: int) -> np.nda
         low, high = np.concatenate(lows), np.concatenate(highs)
         new = ~parted[high]
         low, high = low[new], high[new]
-        high, once = np.unique(high, return_index=True)
-        low = low[once]
         parted[high] = True
         if not len(low):
             break
