@@ -14,7 +14,7 @@ from aerotally.functions.labels import band_label
 from aerotally.functions.schedule import next_weekday_run
 from aerotally.operators import aggregates, checks
 from aerotally.operators.ranking import group_extremes, rank_bands, rank_by_measure
-from aerotally.plans import audits, models, refresh, reports
+from aerotally.plans import audits, history, models, refresh, reports
 from aerotally.session import durable
 from aerotally.sources import catalog, feeds, tables
 
@@ -339,8 +339,24 @@ def csv_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    load = feeds.FeedLoad(_feed_lines(spark, data_dir))
-    return load.status.select("file_name", "received_at", "feed", "header_ok")
+    return feeds.header_status(_feed_lines(spark, data_dir))
+
+
+def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faulty records and fields of files that cannot load, for their senders to mend."""
+    return feeds.FeedLoad(_feed_lines(spark, data_dir)).faults()
+
+
+def airport_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each delivered airport, stored as a table that is replaced whole."""
+    load = feeds.FeedLoad(_feed_lines(spark, data_dir, "airports"))
+    return catalog.publish_table(history.airport_versions(load), "airport_history")
+
+
+def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country rankings of every past weekday run, from the deliveries it had."""
+    load = feeds.FeedLoad(_feed_lines(spark, data_dir, "airports"))
+    return history.rankings_by_run(load, tables.read_countries(spark, data_dir))
 
 
 def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -470,3 +486,20 @@ def airport_runway_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.runway_coverage(tables.read_runways(spark, data_dir),
                                    tables.read_airports(spark, data_dir),
                                    tables.read_countries(spark, data_dir))
+
+
+def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls and distinct values of every column of the three input tables."""
+    names = ("countries", "airports", "runways")
+    countries, airports, runways = [reports.column_profile(table, name) for name, table in
+                                    zip(names, _inputs(spark, data_dir, *names))]
+    return countries.unionByName(airports).unionByName(runways)
+
+
+def environment_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What counting repeated airport rows once (in dev) would change in prod's rankings."""
+    airports, countries = _inputs(spark, data_dir, "airports", "countries")
+    stored = [catalog.publish_table(models.country_rankings(models.airport_counts(rows, countries)),
+                                    "country_rankings", namespace)
+              for namespace, rows in (("prod", airports), ("dev", airports.dropDuplicates(["id"])))]
+    return reports.ranking_changes(*stored)

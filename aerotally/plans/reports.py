@@ -118,3 +118,45 @@ def runway_coverage(runways: DataFrame, airports: DataFrame, countries: DataFram
             .agg(F.coalesce(F.bool_or("measured"), F.lit(False)).alias("measured"))
             .groupBy(*group).agg(F.count("id").alias("airport_count"),
                                  F.count_if("measured").alias("measured_count")))
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """Rows, nulls and distinct values of every column of ``table``.
+
+    The table is read once; its values are counted per column with a partial
+    aggregation, so a value on most rows is one counter per task.  -0 counts as 0.
+    """
+    def text(field) -> Column:
+        value = F.col(f"`{field.name}`")
+        if field.dataType.typeName() in ("float", "double"):
+            value = value + F.lit(0).cast(field.dataType)
+        return value.cast("string")
+
+    cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value"))
+                      for f in table.schema])
+    counted = (table.select(F.inline(cells)).groupBy("column_name", "value")
+               .agg(F.count("*").alias("times")).groupBy("column_name")
+               .agg(F.sum("times").alias("row_count"),
+                    F.sum(F.when(F.col("value").isNull(), F.col("times"))).alias("null_count"),
+                    F.count("value").alias("distinct_count")))
+    declared = table.sparkSession.createDataFrame([(c,) for c in table.columns],
+                                                  "column_name string")
+    return declared.join(counted, "column_name", "left").select(
+        F.lit(name).alias("table_name"), "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ("row_count", "null_count", "distinct_count")])
+
+
+def ranking_changes(prod: DataFrame, dev: DataFrame) -> DataFrame:
+    """Countries that two stored rankings place differently, or that only one has."""
+    key = ["country_code", "country_name"]
+    p, d = (side.select(F.struct(*key).alias("country"), F.struct(
+        F.col("airport_count").alias("count"), F.col("rank_category").alias("category"))
+        .alias(name)) for side, name in ((prod, "prod"), (dev, "dev")))
+    both = p.join(d, p["country"].eqNullSafe(d["country"]), "full")
+    change = (F.when(F.col("prod").isNull(), "added").when(F.col("dev").isNull(), "removed")
+              .otherwise("changed"))
+    return both.where(~F.col("prod").eqNullSafe(F.col("dev"))).select(
+        *[F.coalesce(p["country"], d["country"])[k].alias(k) for k in key], change.alias("change"),
+        F.col("prod.count").alias("prod_count"), F.col("dev.count").alias("dev_count"),
+        F.col("prod.category").alias("prod_category"), F.col("dev.category").alias("dev_category"))

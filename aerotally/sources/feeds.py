@@ -187,6 +187,32 @@ def typed_rows(checked: DataFrame, status: DataFrame, feed: str,
     return rows.select(*extra, *csv_fields.typed_columns(F.col("fields"), columns))
 
 
+def header_status(feed_lines: DataFrame) -> DataFrame:
+    """(file_name, received_at, feed, header_ok) per delivery, judged by line 1 alone."""
+    text = _clean_text(F.col("line"), F.col("line_no"))
+    fields = csv_fields.split_fields(text)
+    matches = _by_feed({feed: csv_fields.header_matches(text, fields, schemas.column_names(cols))
+                        for feed, cols in schemas.FEED_COLUMNS.items()})
+    headers = (feed_lines.where("line_no = 1").dropDuplicates(DELIVERY)
+               .select(*DELIVERY, matches.alias("header_ok")))
+    return deliveries(feed_lines).join(headers, DELIVERY, "left").select(
+        *DELIVERY, "feed", F.coalesce("header_ok", F.lit(False)).alias("header_ok"))
+
+
+def record_faults(fields: Column, text: Column, columns: list[tuple[str, str]]) -> Column:
+    """Why a record does not fit: an array of (problem, column_name, value)."""
+    def fault(problem: str, name: Column, value: Column) -> Column:
+        return F.struct(F.lit(problem).alias("problem"), name.cast("string").alias("column_name"),
+                        value.cast("string").alias("value"))
+
+    numbers = [F.when(~csv_fields.valid_number(F.get(fields, i), kind),
+                      fault("bad_number", F.lit(name), F.get(fields, i)))
+               for i, (name, kind) in enumerate(columns) if kind != "string"]
+    shaped = csv_fields.well_formed(text, fields) & (F.size(fields) == len(columns))
+    return F.when(shaped, F.array_compact(F.array(*numbers))).otherwise(
+        F.array(fault("field_count", F.lit(None), F.lit(None))))
+
+
 class FeedLoad:
     """Everything one pass over ``feed_lines`` yields: checked records,
     per-delivery status and the typed table of each feed."""
@@ -204,6 +230,26 @@ class FeedLoad:
         """The typed rows with the file name they came from."""
         return typed_rows(self.checked, self.status, feed, keep_file=True)
 
+    def delivered_rows(self, feed: str) -> DataFrame:
+        """Typed rows of every delivery that loads, superseded ones too, with
+        file_name, received_at and record_line."""
+        rows = self.checked.where((F.col("feed") == feed) & (F.col("record_line") > 1))
+        return (rows.join(self.status.where("loads").select(*DELIVERY), DELIVERY, "left_semi")
+                .select(*DELIVERY, "record_line",
+                        *csv_fields.typed_columns(F.col("fields"), schemas.FEED_COLUMNS[feed])))
+
+    def faults(self) -> DataFrame:
+        """Each faulty record and field of the latest deliveries, for their senders to mend."""
+        latest = self.status.where("latest and bad_records > 0").select(*DELIVERY)
+        bad = self.checked.where("record_line > 1 and not ok").join(latest, DELIVERY, "left_semi")
+        found = None
+        for feed, columns in schemas.FEED_COLUMNS.items():
+            part = bad.where(F.col("feed") == feed).select(
+                "file_name", "feed", "received_at", F.col("record_line").cast("int").alias("line_no"),
+                F.inline(record_faults(F.col("fields"), F.col("text"), columns)))
+            found = part if found is None else found.unionByName(part)
+        return found
+
     def rejected(self) -> DataFrame:
         """Latest deliveries that do not load, with the reason."""
         return (self.status.where(F.col("latest") & ~F.col("loads"))
