@@ -87,13 +87,13 @@ def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int]) -> tuple[np.nd
 
 
 def pack(pieces: DataFrame, max_tokens: int, max_documents: int | None = None,
-         max_cost: int | None = None) -> DataFrame:
+         max_cost: int | None = None, deal_by: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to rows with a ``length``.
 
     Without other limits a sequence may hold ``max_tokens`` documents and cost
     ``max_tokens`` squared, which never binds before its tokens do.  Pieces are
-    dealt at random into groups of about ``GROUP_PIECES``, so the work spreads
-    over tasks and at most one sequence a group stays partly filled.
+    dealt by a hash of ``deal_by`` into groups of about ``GROUP_PIECES``, so the work
+    spreads over tasks and at most one sequence a group stays partly filled.
     """
     capacity = (max_tokens, max_documents or max_tokens, max_cost or max_tokens ** 2)
     pieces = durable(pieces)
@@ -107,7 +107,7 @@ def pack(pieces: DataFrame, max_tokens: int, max_documents: int | None = None,
                 .append_column("offset", pa.array(offset)))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return (pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    return (pieces.withColumn("pack_group", F.pmod(F.xxhash64(*deal_by), F.lit(groups)))
             .groupBy("pack_group")
             .applyInArrow(run, f"{schema}, sequence_id long, offset long"))
 
@@ -117,5 +117,11 @@ def pack_documents(docs: DataFrame, vocabulary_file: str, end_id: int, max_token
     """Every piece of every document with its place in a sequence.
 
     A null or empty text is its end id alone.  Repeated rows are packed each.
+    Ids are joined to the packed lengths, so no group of pieces holds them.
     """
-    return pack(tokenize(docs, vocabulary_file, end_id, max_tokens, with_ids), max_tokens)
+    pieces = tokenize(docs, vocabulary_file, end_id, max_tokens, with_ids)
+    if not with_ids:
+        return pack(pieces, max_tokens)
+    pieces = durable(pieces.withColumn("number", F.monotonically_increasing_id()))
+    places = pack(pieces.select("number", "length"), max_tokens, deal_by=("number",))
+    return pieces.join(places.drop("length"), "number").drop("number")

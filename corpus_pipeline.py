@@ -52,7 +52,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs what is left into training sequences: one row per piece, with its ids."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 1, MAX_SEQUENCE)
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 1, MAX_SEQUENCE,
+                                  with_ids=True)
 
 
 STAGES = [

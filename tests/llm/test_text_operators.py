@@ -290,6 +290,8 @@ def test_pipeline_keeps_columns_and_packs(spark, sf0001):
         assert stage(spark, docs, sf0001).columns == docs.columns
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.count() > 100 and packed.where("length > 4096").isEmpty()
+    assert packed.where("octet_length(ids) = 4 * length and crc32(ids) = ids_crc32").count() \
+        == packed.count()
 
 
 @pytest.mark.parametrize("size", [1, 40, minhash.SKETCH - 1, minhash.SKETCH, 3 * minhash.SKETCH])
