@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Text handled at once inside a task; a longer text is handled alone.
 SLICE_BYTES = 4 << 20
@@ -55,7 +56,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 
 def map_slices(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch],
-               schema: str, column: str = "text", max_bytes: int = SLICE_BYTES) -> DataFrame:
+               schema: str | StructType, column: str = "text", max_bytes: int = SLICE_BYTES) -> DataFrame:
     """Applies ``function`` to slices of each partition; tasks hold one slice at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, column, max_bytes):

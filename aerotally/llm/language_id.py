@@ -93,6 +93,10 @@ def judge(text: str, compressors: list) -> tuple[str, float]:
     return sizes[0][1], 1.0 - sizes[0][0] / sizes[1][0]
 
 
+def _accepted(lang: str, score: float, min_margin: float) -> bool:
+    return lang != UNDETERMINED and score >= min_margin
+
+
 def identify(docs: DataFrame, model: dict[str, bytes], min_margin: float = MIN_MARGIN,
              level: int = LEVEL) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``accepted`` for every document.
@@ -110,9 +114,22 @@ def identify(docs: DataFrame, model: dict[str, bytes], min_margin: float = MIN_M
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([lang for lang, _ in found], pa.string()),
              pa.array([score for _, score in found], pa.float64()),
-             pa.array([lang != UNDETERMINED and score >= min_margin for lang, score in found],
-                      pa.bool_())],
+             pa.array([_accepted(*one, min_margin) for one in found], pa.bool_())],
             ["doc_id", "lang_pred", "score", "accepted"])
 
     return map_slices(id_text(docs), run,
                       "doc_id long, lang_pred string, score double, accepted boolean")
+
+
+def keep_accepted(docs: DataFrame, model: dict[str, bytes], min_margin: float = MIN_MARGIN,
+                  level: int = LEVEL) -> DataFrame:
+    """The rows of ``docs`` that :func:`identify` accepts, each judged by its own text."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted(model.items())))
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        compressors = _compressors(shared.value, level)
+        return batch.filter(pa.array(
+            [_accepted(*judge(text or "", compressors), min_margin)
+             for text in batch.column("text").to_pylist()], pa.bool_()))
+
+    return map_slices(docs, run, docs.schema)

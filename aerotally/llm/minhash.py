@@ -17,12 +17,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.batches import id_text, map_slices
 from aerotally.llm.components import merge, roots
 from aerotally.llm.words import flat, mix, span_hashes, window_hashes, word_spans
+from aerotally.operators.joins import skew_safe_join
 from aerotally.session import durable
 
 SHINGLE_WORDS = 5
@@ -94,6 +95,11 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return bands.astype("<u8"), values.astype(np.uint8)
 
 
+def _version() -> Column:
+    """Tells apart the texts of rows that repeat an id."""
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("version")
+
+
 def _describe(docs: DataFrame) -> DataFrame:
     """Per document its set's size, a 128-bit key of the set, bands and signature."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -108,11 +114,12 @@ def _describe(docs: DataFrame) -> DataFrame:
                          bands.tobytes(), signature.tobytes()))
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *[pa.array(c, t) for c, t in zip(zip(*rows), kinds)]],
-            ["doc_id", "n_shingles", "key1", "key2", "bands", "signature"])
+            [batch.column("doc_id"), batch.column("version"),
+             *[pa.array(c, t) for c, t in zip(zip(*rows), kinds)]],
+            ["doc_id", "version", "n_shingles", "key1", "key2", "bands", "signature"])
 
-    return map_slices(id_text(docs), run, "doc_id long, n_shingles long, key1 long, key2 long, "
-                      "bands binary, signature binary")
+    return map_slices(id_text(docs, _version()), run, "doc_id long, version long, n_shingles long, "
+                      "key1 long, key2 long, bands binary, signature binary")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -220,6 +227,15 @@ def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame,
     return pairs.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct()
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` keeps."""
+    gone = _grouped(docs).where(~F.col("kept")).select(
+        F.col("doc_id").alias("gone_id"), F.col("version").alias("gone_version")).distinct()
+    return docs.join(gone, (docs["doc_id"].cast("long") == F.col("gone_id"))
+                     & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("gone_version")),
+                     "left_anti")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -229,11 +245,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     is judged by its own text.  A row without an id links nothing and is kept,
     its component null.
     """
-    described = durable(_describe(docs))
+    return _grouped(docs).drop("version")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """:func:`near_duplicates` with the ``version`` of each row's text.
+
+    A node is a set, named by the number of a row that has it: ids may repeat.
+    """
+    described = durable(_describe(docs).withColumn("number", F.monotonically_increasing_id()))
     nodes = (described.where("n_shingles > 0 and doc_id is not null")
              .groupBy("n_shingles", "key1", "key2")
-             .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"),
-                  F.first("signature").alias("signature")))
+             .agg(F.min(F.struct("doc_id", "version", "number")).alias("least"),
+                  F.first("bands").alias("bands"), F.first("signature").alias("signature"))
+             .select("n_shingles", "key1", "key2", F.col("least.number").alias("node"),
+                     "least.doc_id", "least.version", "bands", "signature"))
     place = F.posexplode(F.sequence(F.lit(1), F.lit(8 * BANDS), F.lit(8)))
     bands = (nodes.select("node", "bands", place.alias("number", "at"))
              .select("node", F.expr("conv(hex(substring(bands, at, 8)), 16, -10)").cast("long")
@@ -243,32 +269,37 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = durable(bands.join(crowded, "band"))
     stars = members.where("node > first").groupBy("node").agg(F.min("first").alias("first"))
 
-    sets = _sets(docs, members.select("node").distinct())
+    sets = _sets(docs, nodes.select("node", "doc_id", "version").join(
+        members.select("node").distinct(), "node", "left_semi"))
     links = _confirmed(stars.select(F.col("node").alias("a"), F.col("first").alias("b")), sets)
     labels = roots(links)
     for compared in (None, None, sets):  # most groups have met before all pairs are asked for
         links = durable(_confirmed(_across(members, nodes, labels, compared), sets))
         if not links.isEmpty():
             labels = merge(labels, links)
-    groups = nodes.select("n_shingles", "key1", "key2", "node").join(labels, "node", "left") \
-        .select("n_shingles", "key1", "key2", F.coalesce("root", "node").alias("root"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
-    return (described.select("doc_id", "n_shingles", "key1", "key2")
+    rooted = durable(nodes.select("n_shingles", "key1", "key2", "node", "doc_id")
+                     .join(labels, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    least = rooted.groupBy("root").agg(F.min("doc_id").alias("least_id")) \
+        .withColumnRenamed("root", "least_root")
+    groups = skew_safe_join(rooted, least, "root", "least_root", BROADCAST_IDS, ["node"]) \
+        .select("n_shingles", "key1", "key2", "least_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least_id", "doc_id"))
+    return (described.select("doc_id", "version", "n_shingles", "key1", "key2")
             .join(groups, ["n_shingles", "key1", "key2"], "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
+            .select("doc_id", "version", "n_shingles", component.alias("component_id"),
                     F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
 def _sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and its ``shingles`` for the documents in ``nodes``."""
+    """``node`` and its ``shingles`` for ``nodes``, given with a ``doc_id`` and ``version``."""
     nodes = durable(nodes)
     few = nodes.count() <= BROADCAST_IDS
-    texts = id_text(docs).join(F.broadcast(nodes) if few else nodes,
-                               F.col("doc_id") == F.col("node"), "left_semi")
+    texts = id_text(docs, _version()).join(F.broadcast(nodes) if few else nodes,
+                                           ["doc_id", "version"]).select("node", "text")
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [s.astype("<u8").tobytes() for s in shingles(batch.column("text"))]
-        return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())],
+        return pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())],
                                           ["node", "shingles"])
 
     return durable(map_slices(texts, run, "node long, shingles binary"))

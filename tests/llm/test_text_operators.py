@@ -311,3 +311,28 @@ def test_sketches_lose_no_pair_of_similar_sets(size):
         assert found[linked].all()
         if max(map(len, sets)) < minhash.SKETCH:
             assert (found == linked).all()
+
+
+def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark):
+    import corpus_pipeline
+
+    copy = prose(21, 80)
+    rows = [(1, copy), (2, copy + " more"), (2, prose(22, 80)), (3, prose(23, 80)),
+            (3, prose(24, 80)), (None, prose(25, 80)), (None, prose(26, 80))]  # made-up texts
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert {tuple(r) for r in left} == set(rows) - {rows[1]} and len(left) == len(rows) - 1
+
+    mixed = [(None, "the cat sat on the mat"), (7, "the dog ran to the house"), (7, "12 345")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in mixed],
+                                 "doc_id long, text string, lang string")
+    left = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert {(r["doc_id"], r["text"]) for r in left} == set(mixed[:2])
+
+
+def test_texts_that_share_an_id_are_not_one_node(spark):
+    one, two = prose(31, 80), prose(32, 80)  # made-up texts
+    rows = [(5, one), (5, two), (3, one + " more"), (9, two + " more")]
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) \
+        == [(3, 3), (5, 3), (5, 5), (9, 5)]
