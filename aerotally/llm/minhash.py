@@ -166,6 +166,31 @@ def _linkable(rows: np.ndarray, last: np.ndarray, one: int, rest: np.ndarray) ->
     return 100 * common >= least * union
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``band``, ``node`` and ``root`` of bands with several groups, dealt into blocks.
+
+    A node of block ``own`` meets the blocks from 0 to ``last``.  In a band of more
+    than ``BLOCK`` nodes those of its largest group need not meet each other: they
+    have blocks of their own, after those of the other nodes, and meet only these.
+    """
+    bands = (rows.groupBy("band", "root").agg(F.count("*").alias("size"))
+             .groupBy("band").agg(F.count("*").alias("groups"), F.sum("size").alias("members"),
+                                  F.max("size").alias("largest"),
+                                  F.max_by("root", "size").alias("main"))
+             .where("groups > 1"))
+    apart = F.when(F.col("members") > BLOCK, F.col("largest")).otherwise(0)
+    bands = bands.select("band", F.when(apart > 0, F.col("main")).alias("main"),
+                         F.ceil((F.col("members") - apart) / BLOCK).cast("int").alias("blocks"),
+                         F.ceil(apart / BLOCK).cast("int").alias("main_blocks"))
+    in_main = F.col("root").eqNullSafe(F.col("main"))
+    place = F.xxhash64("node")
+    own = F.when(in_main, F.col("blocks") + F.pmod(place, F.greatest("main_blocks", F.lit(1)))) \
+        .otherwise(F.pmod(place, F.col("blocks")))
+    last = F.col("blocks") - 1 + F.when(in_main, 0).otherwise(F.col("main_blocks"))
+    return rows.join(bands, "band").select("band", "node", "root", own.cast("int").alias("own"),
+                                           last.alias("last"))
+
+
 def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame,
             sets: DataFrame | None = None) -> DataFrame:
     """Pairs that share a band, are in different groups and may be linked: ``a``, ``b``.
@@ -179,15 +204,9 @@ def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame,
         marked = nodes.select("node", "n_shingles", "signature").join(
             sets.select("node", F.substring("shingles", 1, 8 * SKETCH).alias("sketch")), "node")
     rows = members.select("band", "node").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    open_bands = (rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
-                                           F.count("*").alias("members"))
-                  .where("low < high").select("band", "members"))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    dealt = (rows.join(open_bands, "band")
-             .join(marked, "node")
-             .select("band", "node", "root", "n_shingles", "signature", "sketch", own.alias("own"),
-                     F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = (_dealt(rows).join(marked, "node")
+             .select("band", "node", "root", "n_shingles", "signature", "sketch", "own",
+                     F.explode(F.sequence(F.lit(0), "last")).alias("other"))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
 
     def run(table: pa.Table) -> pa.Table:

@@ -336,3 +336,26 @@ def test_texts_that_share_an_id_are_not_one_node(spark):
     found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r["doc_id"], r["component_id"]) for r in found.collect()) \
         == [(3, 3), (5, 3), (5, 5), (9, 5)]
+
+
+def test_blocks_of_a_band_grow_with_its_nodes(spark):
+    count = 20 * minhash.BLOCK
+    rows = spark.range(count).selectExpr("1L band", "id node", f"if(id < {count - 3}, 0, id) root")
+    assert minhash._dealt(rows).agg(F.sum(F.col("last") + 1)).first()[0] < 1.01 * count
+
+
+def test_nodes_of_different_groups_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 4)
+    roots = {(band, node): node % groups if node % 3 else 0
+             for band, groups in ((1, 2), (2, 5), (3, 30), (4, 1)) for node in range(30)}
+    rows = spark.createDataFrame([(*k, r) for k, r in roots.items()], "band long, node long, root long")
+    met = defaultdict(list)
+    for r in minhash._dealt(rows).collect():
+        for other in range(r["last"] + 1):
+            met[r["band"], min(r["own"], other), max(r["own"], other)].append((r["node"], r["own"]))
+    pairs = [(band, *sorted((a, b))) for (band, low, high), nodes in met.items()
+             for k, (a, one) in enumerate(nodes) for b, two in nodes[:k]
+             if roots[band, a] != roots[band, b] and (low == high or one != two)]
+    assert len(pairs) == len(set(pairs))
+    assert set(pairs) == {(band, a, b) for band, a in roots for b in range(a + 1, 30)
+                          if roots[band, a] != roots[band, b]}
