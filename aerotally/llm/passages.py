@@ -5,6 +5,10 @@ anchor is the run of ``anchor`` tokens inside it with the smallest hash, so
 equal windows have equal anchors wherever they stand.  Consecutive windows with
 one anchor form a passage.  Only passages whose anchor occurs again can hold a
 repeated window; they alone are compared, grouped by anchor.
+
+A short phrase in many surroundings would be the anchor of passages without end.
+Passages of such crowded anchors are cut into their windows; those that occur
+again go on as passages of one window, each with its own hash as anchor.
 """
 
 from __future__ import annotations
@@ -20,13 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.batches import map_slices
-from aerotally.llm.words import window_hashes
+from aerotally.llm.words import mix, window_hashes
 
 # Bits of the filter of repeated anchors that is sent to all executors.  It has
 # this size for any input; a fuller one lets more passages through, no fewer.
 FILTER_BITS = 1 << 28
 _ROW_BITS = 1 << 15
 
+# An anchor is crowded when the distinct passages sampled for it set this many of 64
+# bits, which about 8500 passages do.  Results don't depend on it.
+CROWDED_MARKS = 56
+_SAMPLED = 64
+
 _BLOCK = 1 << 22
 
 # Text cut at once; the hashes and places of its tokens take up to 100 times as much.
@@ -46,12 +55,22 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Passages:
-    """Passages of a slice: document, first token, windows and anchor of each."""
+    """Passages of a slice: document, first token, windows, anchor and a hash of each."""
 
     document: np.ndarray
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
+    content: np.ndarray
+
+    def where(self, mask: np.ndarray) -> Passages:
+        return Passages(*(part[mask] for part in self._parts()))
+
+    def and_also(self, more: Passages) -> Passages:
+        return Passages(*map(np.concatenate, zip(self._parts(), more._parts())))
+
+    def _parts(self) -> tuple[np.ndarray, ...]:
+        return self.document, self.start, self.windows, self.anchor, self.content
 
 
 def sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
@@ -79,47 +98,104 @@ def find_passages(tokens: Tokens, length: int, anchor: int) -> Passages:
     first[1:] &= (place[1:] != place[:-1]) | ~whole[:-1]
     start = np.flatnonzero(first)
     windows = np.add.reduceat(whole.astype(np.int64), start) if len(start) else start
-    return Passages(document[start], start, windows, grams[place[start]].view(np.int64))
+    content = np.zeros(len(start), np.uint64)
+    for step in range(0, 2 * length - anchor, anchor):  # runs that cover the passage
+        content = content * np.uint64(31) + grams[np.minimum(
+            start + step, start + np.maximum(windows, 1) - 1 + length - anchor)]
+    return Passages(document[start], start, windows, grams[place[start]].view(np.int64),
+                    mix(content))
 
 
-def repeated_anchors(docs: DataFrame, tokenize: Callable[[pa.Array], Tokens], length: int,
-                     anchor: int, across_documents: bool):
-    """A broadcast bit filter of the anchors that occur again (in another document)."""
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = find_passages(tokenize(batch.column("text")), length, anchor)
-        ids = batch.column("doc_id").to_numpy()[found.document]
-        order = np.argsort(found.anchor, kind="stable")
-        anchors, ids = found.anchor[order], ids[order]
-        first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])[:len(anchors)])
+@dataclass(frozen=True)
+class Filters:
+    """Compressed bit filters; without crowded anchors the last two are empty."""
+
+    anchors: bytes    # anchors that occur again
+    crowded: bytes    # those with so many distinct passages that these are cut up
+    windows: bytes    # windows of crowded anchors that occur again
+
+
+def _occurrences(keys: np.ndarray, ids: np.ndarray, marks: np.ndarray,
+                 across_documents: bool) -> pa.RecordBatch:
+    """The distinct keys of a slice, and what tells whether they occur again."""
+    order = np.argsort(keys, kind="stable")
+    keys, ids, marks = keys[order], ids[order], marks[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+    if across_documents:
         low = np.minimum.reduceat(ids, first) if len(first) else ids
         high = np.maximum.reduceat(ids, first) if len(first) else ids
-        times = np.diff(np.append(first, len(anchors)))
-        if not across_documents:
-            low, high = np.zeros(len(first), np.int64), (times > 1).astype(np.int64)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(anchors[first]), pa.array(low), pa.array(high)], ["anchor", "low", "high"])
-
-    rows = map_slices(docs, run, "anchor long, low long, high long",
-                      max_bytes=_SLICE_BYTES).groupBy("anchor")
+    else:
+        low = np.zeros(len(first), np.int64)
+        high = (np.diff(np.append(first, len(keys))) > 1).astype(np.int64)
+    marks = np.bitwise_or.reduceat(marks, first) if len(first) else marks
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys[first]), pa.array(low), pa.array(high), pa.array(marks.view(np.int64))],
+        ["key", "low", "high", "marks"])
+
+
+def _repeated(docs: DataFrame, run: Callable[[pa.RecordBatch], pa.RecordBatch],
+              across_documents: bool) -> list[bytes]:
+    """Bit filters of the keys that occur again (in another document) and of the crowded ones."""
+    rows = map_slices(docs, run, "key long, low long, high long, marks long",
+                      max_bytes=_SLICE_BYTES).groupBy("key")
+    marks = F.bit_count(F.bit_or("marks")).alias("marks")
     if across_documents:
-        repeated = rows.agg(F.min("low").alias("low"), F.max("high").alias("high")) \
+        repeated = rows.agg(F.min("low").alias("low"), F.max("high").alias("high"), marks) \
             .where("low < high")
     else:
-        repeated = rows.agg(F.count("*").alias("times"), F.max("high").alias("high")) \
+        repeated = rows.agg(F.count("*").alias("times"), F.max("high").alias("high"), marks) \
             .where("times > 1 or high > 0")
-    bit = F.pmod("anchor", F.lit(FILTER_BITS))
-    stored = (repeated.select((bit / _ROW_BITS).cast("int").alias("row"), (bit % _ROW_BITS).alias("bit"))
-              .groupBy("row").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in stored.toLocalIterator():  # at most FILTER_BITS / _ROW_BITS rows of 4 KB
+    bit = F.pmod("key", F.lit(FILTER_BITS))
+    number = F.explode(F.when(F.col("marks") >= CROWDED_MARKS, F.array(F.lit(0), F.lit(1)))
+                       .otherwise(F.array(F.lit(0))))
+    stored = (repeated.select(number.alias("number"), (bit / _ROW_BITS).cast("int").alias("row"),
+                              (bit % _ROW_BITS).alias("bit"))
+              .groupBy("number", "row").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    filters: dict[int, np.ndarray] = {}
+    for row in stored.toLocalIterator():  # at most FILTER_BITS / _ROW_BITS rows of 4 KB a filter
         part = np.frombuffer(row["bits"], np.uint8)
+        bits = filters.setdefault(row["number"], np.zeros(FILTER_BITS // 8, np.uint8))
         bits[row["row"] * len(part):(row["row"] + 1) * len(part)] = part
-    return docs.sparkSession.sparkContext.broadcast(zlib.compress(bits.tobytes(), 1))
+    return [zlib.compress(filters[k].tobytes(), 1) if k in filters else b"" for k in (0, 1)]
+
+
+def repeated_anchors(docs: DataFrame, tokenize: Callable[[pa.Array], Tokens], length: int,
+                     anchor: int, across_documents: bool):
+    """Broadcast :class:`Filters` of what occurs again (in another document)."""
+    def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = find_passages(tokenize(batch.column("text")), length, anchor)
+        ids = batch.column("doc_id").to_numpy()[found.document]
+        marks = np.where(found.content % np.uint64(_SAMPLED) == 0,
+                         np.uint64(1) << (found.content >> np.uint64(58)), np.uint64(0))
+        return _occurrences(found.anchor, ids, marks, across_documents)
+
+    repeated, crowded = _repeated(docs, anchors, across_documents)
+
+    def windows(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tokens = tokenize(batch.column("text"))
+        found = find_passages(tokens, length, anchor)
+        found = single_windows(found.where(occurs_again(crowded, found.anchor)), tokens, length)
+        ids = batch.column("doc_id").to_numpy()[found.document]
+        return _occurrences(found.anchor, ids, np.zeros(len(ids), np.uint64), across_documents)
+
+    again = _repeated(docs, windows, across_documents)[0] if crowded else b""
+    return docs.sparkSession.sparkContext.broadcast(Filters(repeated, crowded, again))
+
+
+def single_windows(found: Passages, tokens: Tokens, length: int) -> Passages:
+    """Each window as a passage of its own, with its hash as anchor."""
+    if not len(found.start):
+        return found
+    before = np.cumsum(found.windows) - found.windows
+    start = np.repeat(found.start - before, found.windows) + np.arange(found.windows.sum())
+    hashes = window_hashes(tokens.hashes, length)[start]
+    return Passages(np.repeat(found.document, found.windows), start, np.ones_like(start),
+                    hashes.view(np.int64), hashes)
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=3)
 def _unpacked(bits: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(bits), np.uint8)
+    return np.frombuffer(zlib.decompress(bits), np.uint8) if bits else np.zeros(FILTER_BITS // 8, np.uint8)
 
 
 def occurs_again(bits: bytes, anchors: np.ndarray) -> np.ndarray:
@@ -127,14 +203,17 @@ def occurs_again(bits: bytes, anchors: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _contents(column: pa.Array, tokenize: Callable[[pa.Array], Tokens], bits: bytes,
+def _contents(column: pa.Array, tokenize: Callable[[pa.Array], Tokens], bits: Filters,
               length: int, anchor: int) -> tuple[Passages, list[bytes]]:
     """The passages with repeated anchors and the bytes they span."""
     tokens = tokenize(column)
     found = find_passages(tokens, length, anchor)
-    kept = occurs_again(bits, found.anchor)
-    found = Passages(*(part[kept] for part in
-                       (found.document, found.start, found.windows, found.anchor)))
+    found = found.where(occurs_again(bits.anchors, found.anchor))
+    if bits.crowded:
+        crowded = occurs_again(bits.crowded, found.anchor)
+        single = single_windows(found.where(crowded), tokens, length)
+        found = found.where(~crowded).and_also(
+            single.where(occurs_again(bits.windows, single.anchor)))
     body = tokens.data.tobytes()
     last = found.start + found.windows + length - 2
     texts = [body[a:b] for a, b in zip(tokens.starts[found.start].tolist(),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerotally.llm import (byte_bpe, components, fingerprints, language_id, line_dedup, minhash,
-                           packing, substring_dedup, suffix_dedup, token_files, top_k)
+                           packing, passages, substring_dedup, suffix_dedup, token_files, top_k)
 from aerotally.llm.queries import tokenizer_file
 
 WORDS = [f"w{k}" for k in range(400)]
@@ -359,3 +359,24 @@ def test_nodes_of_different_groups_meet_once(spark, monkeypatch):
     assert len(pairs) == len(set(pairs))
     assert set(pairs) == {(band, a, b) for band, a in roots for b in range(a + 1, 30)
                           if roots[band, a] != roots[band, b]}
+
+
+def test_substring_dedup_of_crowded_anchors(docs, texts, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDED_MARKS", 0)
+    test_substring_dedup(docs, texts)
+
+
+def largest_group(spark, phrase, tokenize, length, anchor, across_documents):
+    """Most passages of one anchor when made-up texts share only ``phrase``."""
+    rng = np.random.default_rng(41)
+    rows = [(i, " ".join([*map(str, own[:20]), phrase, *map(str, own[20:])]))
+            for i, own in enumerate(rng.integers(10**11, 10**12, (14_000, 40)).tolist())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    filters = passages.repeated_anchors(docs, tokenize, length, anchor, across_documents)
+    found = passages.passages(docs, tokenize, filters, length, anchor, bytes)
+    return found.groupBy("anchor").count().agg(F.max("count")).first()[0] or 0
+
+
+def test_a_common_phrase_makes_no_large_group_of_word_passages(spark):
+    assert largest_group(spark, "all rights reserved by us", substring_dedup.word_tokens,
+                         13, 5, True) < 100
