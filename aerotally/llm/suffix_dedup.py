@@ -27,7 +27,8 @@ WINDOW_BYTES = 200
 # Longer anchors are more, but fewer of them occur again without a whole window.
 ANCHOR_BYTES = 64
 
-# Bytes indexed at once; the passages of one anchor are never divided.
+# Bytes indexed at once, and the passages of one more anchor: those of crowded
+# anchors are cut up before.
 SHARD_BYTES = 1 << 20
 
 

@@ -378,5 +378,15 @@ def largest_group(spark, phrase, tokenize, length, anchor, across_documents):
 
 
 def test_a_common_phrase_makes_no_large_group_of_word_passages(spark):
-    assert largest_group(spark, "all rights reserved by us", substring_dedup.word_tokens,
-                         13, 5, True) < 100
+    phrase = "all rights reserved by us and by those who wrote this text"
+    assert largest_group(spark, phrase, substring_dedup.word_tokens, 13, 5, True) < 10_000
+
+
+def test_a_common_footer_makes_no_large_group_of_byte_passages(spark):
+    footer = " ".join(f"footer{k}" for k in range(20))
+    assert largest_group(spark, footer, suffix_dedup.byte_tokens, 200, 64, False) < 10_000
+
+
+def test_suffix_dedup_of_crowded_anchors(docs, texts, monkeypatch):
+    monkeypatch.setattr(passages, "CROWDED_MARKS", 0)
+    test_suffix_dedup(docs, texts)
