@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.llm import (byte_bpe, fingerprints, language_id, line_dedup, minhash, packing,
-                           substring_dedup, suffix_dedup, token_files, top_k)
+from aerotally.llm import (byte_bpe, collision_search, collocations, fingerprints, language_id,
+                           line_dedup, minhash, packing, substring_dedup, suffix_dedup, token_files,
+                           top_k, whitening)
 from aerotally.session import checkpoint_root
 from aerotally.sources.tables import read_table
 
@@ -128,3 +129,26 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best inner products for every hundredth embedding."""
     return top_k.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 32 directions in which embeddings vary most.
+
+    A component c counts as the whole number floor(64 * c) + 1000000.
+    """
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c)
+                      & (F.abs(c) != float("inf")))
+    whole = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    rows = read_table(spark, data_dir, "embeddings").where(finite)
+    return whitening.whiten(rows.select("vec_id", whole.alias("x")), 32)
+
+
+def best_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 word pairs and triples of each language that belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest by cosine found for every fiftieth embedding."""
+    return collision_search.nearest(read_table(spark, data_dir, "embeddings"),
+                                    F.col("vec_id") % 50 == 0, 5)

@@ -48,11 +48,12 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word; no word runs from one text into the next."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = ~SEPARATORS[data]
+    inside = ~separators[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     first = offsets[:-1][offsets[:-1] < len(data)]
