@@ -38,6 +38,9 @@ _ENDS_WORD = _ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
+# Text handled at once; the keys and places of its phrases take up to 60 times as much.
+_SLICE_BYTES = 1 << 20
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ROW_BITS = 1 << 15
 
@@ -59,7 +62,7 @@ class Phrases:
         self.langs = batch.column("lang")
         self.starts, self.ends = word_spans(data, offsets, _ENDS_WORD)
         self.document = np.searchsorted(offsets, self.starts, side="right") - 1
-        pieces = np.cumsum(_ENDS_PIECE[data])[self.starts]
+        pieces = np.cumsum(_ENDS_PIECE[data], dtype=np.int32)[self.starts]
         self.joined = (np.diff(pieces) == 0) & (np.diff(self.document) == 0)
         salt = batch.column("lang_key").to_numpy().view(np.uint64)[self.document]
         self.words = mix(span_hashes(data, self.starts, self.ends, fold_case=True) ^ salt)
@@ -96,7 +99,8 @@ def _sampled(docs: DataFrame, longest: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
                                           ["key", "times"])
 
-    return (map_slices(docs.where("sampled"), count, "key long, times long")
+    return (map_slices(docs.where("sampled"), count, "key long, times long",
+                       max_bytes=_SLICE_BYTES)
             .groupBy("key").agg(F.sum("times").alias("times"))
             .where(F.col("times") >= LEAST_IN_SAMPLE).select("key"))
 
@@ -154,7 +158,8 @@ def _count(docs: DataFrame, proposed: bytes, before: bytes, longest: int) -> Dat
             chosen &= phrases.whole
         return pa.concat_batches(parts)
 
-    return (map_slices(docs, count, "lang string, phrase string, size int, times long, open long")
+    return (map_slices(docs, count, "lang string, phrase string, size int, times long, open long",
+                       max_bytes=_SLICE_BYTES)
             .groupBy("lang", "phrase").agg(F.any_value("size").alias("size"),
                                            F.sum("times").alias("times"),
                                            F.any_value("open").alias("open")))
