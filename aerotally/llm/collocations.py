@@ -7,14 +7,16 @@ proposed.  Border phrases that turn out to be frequent open up longer phrases
 that nobody has counted; another pass counts those, until none is left open.  A
 phrase is never more frequent than its parts, so none is missed.
 
-Tasks know the proposals by a bit filter of fixed size.  A full filter lets more
-phrases be counted, no fewer.
+Phrases are counted by two 64-bit hashes; a last pass gives the frequent ones their
+text.  Tasks know the proposals by a bit filter of fixed size.  A full filter lets
+more phrases be counted, no fewer.
 """
 
 from __future__ import annotations
 
 import uuid
 import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotally.llm.batches import map_slices
+from aerotally.llm.batches import map_slices, share_package, slices
 from aerotally.llm.passages import FILTER_BITS, occurs_again
 from aerotally.llm.words import flat, mix, span_hashes, word_spans
 from aerotally.operators.joins import skew_safe_join
@@ -41,7 +43,10 @@ _LOWER[65:91] += 32
 # Text handled at once; the keys and places of its phrases take up to 60 times as much.
 _SLICE_BYTES = 1 << 20
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP, _OTHER_STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
+
+# The lowest bits of a phrase's second hash hold its number of words.
+_SIZE_BITS = 7
 _ROW_BITS = 1 << 15
 
 
@@ -64,23 +69,27 @@ class Phrases:
         self.document = np.searchsorted(offsets, self.starts, side="right") - 1
         pieces = np.cumsum(_ENDS_PIECE[data], dtype=np.int32)[self.starts]
         self.joined = (np.diff(pieces) == 0) & (np.diff(self.document) == 0)
-        salt = batch.column("lang_key").to_numpy().view(np.uint64)[self.document]
+        self.lang_keys = batch.column("lang_key").to_numpy()
+        salt = self.lang_keys.view(np.uint64)[self.document]
         self.words = mix(span_hashes(data, self.starts, self.ends, fold_case=True) ^ salt)
         self.text = _LOWER[data]
-        self.size, self.keys = 1, self.words
+        self.size, self.keys, self.checks = 1, self.words, self.words
         self.whole = np.ones(len(self.words), bool)
 
     def lengthen(self) -> None:
         """Goes on to the phrases of one more word."""
         self.keys = mix(self.keys[:-1] * _STEP + self.words[self.size:])
+        self.checks = self.checks[:-1] * _OTHER_STEP + self.words[self.size:]
         self.whole = self.whole[:-1] & self.joined[self.size - 1:]
         self.size += 1
 
-    def counted(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct keys of the chosen phrases, where each stands, and how often it occurs."""
+    def distinct(self, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Both hashes of the distinct phrases among ``chosen``, how often and where they stand."""
         places = np.flatnonzero(chosen)
         keys, first, times = np.unique(self.keys[places], return_index=True, return_counts=True)
-        return keys.view(np.int64), places[first], times
+        checks = mix(self.checks[places[first]]) & np.uint64(~_SIZE_BITS & (1 << 64) - 1)
+        return (keys.view(np.int64), (checks | np.uint64(self.size)).view(np.int64), times,
+                places[first])
 
     def texts(self, places: np.ndarray) -> pa.Array:
         words = [_strings(self.text, self.starts[places + k], self.ends[places + k])
@@ -88,21 +97,25 @@ class Phrases:
         return pc.binary_join_element_wise(*words, " ") if self.size > 1 else words[0]
 
 
-def _sampled(docs: DataFrame, longest: int) -> DataFrame:
-    """Keys of the phrases shorter than ``longest`` that the sample proposes."""
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        phrases, found = Phrases(batch), [(np.zeros(0, np.int64),) * 2]
+def _counted(docs: DataFrame, count: Callable[[Phrases], Iterator[tuple]]) -> DataFrame:
+    """Sums the ``key``, ``check``, ``times`` that ``count`` gives for slices of documents."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [(np.zeros(0, np.int64),) * 3, *count(Phrases(batch))]
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
+                                          ["key", "check", "times"])
+
+    return (map_slices(docs, run, "key long, check long, times long", max_bytes=_SLICE_BYTES)
+            .groupBy("key", "check").agg(F.sum("times").alias("times")))
+
+
+def _proposals(docs: DataFrame, longest: int) -> DataFrame:
+    """The phrases shorter than ``longest`` that the sample proposes."""
+    def count(phrases: Phrases) -> Iterator[tuple]:
         while phrases.size < longest and len(phrases.keys):
-            keys, _, times = phrases.counted(phrases.whole)
-            found.append((keys, times))
+            yield phrases.distinct(phrases.whole)[:3]
             phrases.lengthen()
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
-                                          ["key", "times"])
 
-    return (map_slices(docs.where("sampled"), count, "key long, times long",
-                       max_bytes=_SLICE_BYTES)
-            .groupBy("key").agg(F.sum("times").alias("times"))
-            .where(F.col("times") >= LEAST_IN_SAMPLE).select("key"))
+    return _counted(docs.where("sampled"), count).where(F.col("times") >= LEAST_IN_SAMPLE)
 
 
 def _filter(keys: DataFrame, known: bytes = b"") -> bytes:
@@ -122,47 +135,70 @@ def _filter(keys: DataFrame, known: bytes = b"") -> bytes:
 def _count(docs: DataFrame, proposed: bytes, before: bytes, longest: int) -> DataFrame:
     """Exact counts of all phrases whose parts are ``proposed`` but were not all ``before``.
 
-    ``open`` is the key of a phrase that was not proposed itself.  The first pass
-    (nothing before) counts every word, and as a phrase of no words all of them.
+    The first pass (nothing before) counts every word, and all words of a language
+    as its phrase of no words.
     """
     filters = docs.sparkSession.sparkContext.broadcast((proposed, before))
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def count(phrases: Phrases) -> Iterator[tuple]:
         new, old = filters.value
-        phrases, parts = Phrases(batch), []
-
-        def add(langs: pa.Array, texts: pa.Array, size: int, times: np.ndarray,
-                keys: pa.Array) -> None:
-            parts.append(pa.RecordBatch.from_arrays(
-                [langs, texts, pa.array(np.full(len(times), size, np.int32)),
-                 pa.array(times, pa.int64()), keys], ["lang", "phrase", "size", "times", "open"]))
-
         if not old:
-            times = np.bincount(phrases.document, minlength=batch.num_rows)
-            add(phrases.langs, pa.array([""] * batch.num_rows), 0, times,
-                pa.nulls(batch.num_rows, pa.int64()))
-        chosen = np.full(len(phrases.keys), not old)
-        while True:
-            keys, places, times = phrases.counted(chosen)
-            known = occurs_again(new, keys) | (phrases.size == longest)
-            add(phrases.langs.take(pa.array(phrases.document[places])), phrases.texts(places),
-                phrases.size, times, pa.array(keys, mask=known))
-            if phrases.size == longest or len(phrases.keys) < 2:
-                break
+            words = np.bincount(phrases.document, minlength=len(phrases.lang_keys))
+            yield phrases.lang_keys, np.zeros(len(words), np.int64), words
+            yield phrases.distinct(phrases.whole)[:3]
+        while phrases.size < longest and len(phrases.keys) > 1:
             inside = phrases.whole & occurs_again(new, phrases.keys.view(np.int64))
             chosen = inside[:-1] & inside[1:]
             if old:
                 earlier = occurs_again(old, phrases.keys.view(np.int64))
                 chosen &= ~(earlier[:-1] & earlier[1:])
             phrases.lengthen()
-            chosen &= phrases.whole
-        return pa.concat_batches(parts)
-
-    return (map_slices(docs, count, "lang string, phrase string, size int, times long, open long",
-                       max_bytes=_SLICE_BYTES)
-            .groupBy("lang", "phrase").agg(F.any_value("size").alias("size"),
-                                           F.sum("times").alias("times"),
-                                           F.any_value("open").alias("open")))
+            yield phrases.distinct(chosen & phrases.whole)[:3]
+
+    return _counted(docs, count)
+
+
+def _unproposed(counts: DataFrame, proposed: bytes, longest: int) -> DataFrame:
+    """Frequent phrases of the border, which open up longer ones."""
+    known = counts.sparkSession.sparkContext.broadcast(proposed)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("key").to_numpy()
+            yield batch.filter(pa.array(~occurs_again(known.value, keys)))
+
+    size = F.col("check").bitwiseAND(_SIZE_BITS)
+    return counts.where(size.between(1, longest - 1)).select("key").mapInArrow(run, "key long")
+
+
+def _described(docs: DataFrame, frequent: bytes, longest: int) -> DataFrame:
+    """Language and text of every phrase that may be ``frequent``, once per task."""
+    known = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.int64)
+        for batch in slices(batches, max_bytes=_SLICE_BYTES):
+            phrases = Phrases(batch)
+            langs, first = np.unique(phrases.lang_keys, return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(langs), pa.array(np.zeros(len(langs), np.int64)),
+                 phrases.langs.take(pa.array(first)), pa.array([""] * len(langs))],
+                ["key", "check", "lang", "phrase"])
+            while len(phrases.keys):
+                keys, checks, _, places = phrases.distinct(
+                    phrases.whole & occurs_again(known.value, phrases.keys.view(np.int64)))
+                new = ~np.isin(keys, seen)
+                seen = np.concatenate([seen, keys[new]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys[new]), pa.array(checks[new]),
+                     phrases.langs.take(pa.array(phrases.document[places[new]])),
+                     phrases.texts(places[new])], ["key", "check", "lang", "phrase"])
+                if phrases.size == longest:
+                    break
+                phrases.lengthen()
+
+    return (docs.mapInArrow(run, "key long, check long, lang string, phrase string")
+            .dropDuplicates(["key", "check"]))
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
@@ -170,21 +206,28 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
 
     The phrase of no words has the number of all words of its language.
     """
+    if not 1 < longest <= _SIZE_BITS:
+        raise ValueError(f"phrases have 2 to {_SIZE_BITS} words")
     spark = docs.sparkSession
+    share_package(spark)
     lang = F.coalesce(F.col("lang"), F.lit("und"))
     docs = docs.select(lang.alias("lang"), F.coalesce(F.col("text"), F.lit("")).alias("text"),
                        F.xxhash64(lang).alias("lang_key"),
                        (F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_PART)) == 0).alias("sampled"))
     folder = f"{checkpoint_root(spark)}/phrases-{uuid.uuid4().hex}"
-    before, proposed = b"", _filter(_sampled(docs, longest))
+    before, proposed = b"", _filter(_proposals(docs, longest))
     for number in range(longest + 1):
         _count(docs, proposed, before, longest).where(
-            (F.col("times") >= least) | (F.col("size") == 0)).write.parquet(f"{folder}/{number}")
-        failures = spark.read.parquet(f"{folder}/{number}").where("open is not null")
-        if failures.isEmpty():
+            (F.col("times") >= least) | (F.col("check") == 0)).write.parquet(f"{folder}/{number}")
+        opened = _unproposed(spark.read.parquet(f"{folder}/{number}"), proposed, longest)
+        if opened.isEmpty():
             break
-        before, proposed = proposed, _filter(failures.select(F.col("open").alias("key")), proposed)
-    return spark.read.parquet(*[f"{folder}/{k}" for k in range(number + 1)]).drop("open")
+        before, proposed = proposed, _filter(opened, proposed)
+    counts = spark.read.parquet(*[f"{folder}/{k}" for k in range(number + 1)])
+    _described(docs, _filter(counts), longest).join(counts, ["key", "check"]).select(
+        "lang", "phrase", F.col("check").bitwiseAND(_SIZE_BITS).cast("int").alias("size"),
+        "times").write.parquet(f"{folder}/named")
+    return spark.read.parquet(f"{folder}/named")
 
 
 def _part(begin: Column | int, size: Column) -> Column:
