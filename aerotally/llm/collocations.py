@@ -7,9 +7,10 @@ proposed.  Border phrases that turn out to be frequent open up longer phrases
 that nobody has counted; another pass counts those, until none is left open.  A
 phrase is never more frequent than its parts, so none is missed.
 
-Phrases are counted by two 64-bit hashes; a last pass gives the frequent ones their
-text.  Tasks know the proposals by a bit filter of fixed size.  A full filter lets
-more phrases be counted, no fewer.
+Phrases are counted and compared as tuples of 64-bit word hashes (which differ by
+language); only the best are given their text, in a last pass.  Tasks know the
+proposals by a bit filter of fixed size.  A full filter lets more phrases be
+counted, no fewer.
 """
 
 from __future__ import annotations
@@ -24,15 +25,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerotally.llm.batches import map_slices, share_package, slices
+from aerotally.llm.batches import map_slices
 from aerotally.llm.passages import FILTER_BITS, occurs_again
 from aerotally.llm.words import flat, mix, span_hashes, word_spans
 from aerotally.operators.joins import skew_safe_join
-from aerotally.session import checkpoint_root, shuffle_partitions
+from aerotally.session import checkpoint_root, durable, shuffle_partitions
 
 # One document in so many belongs to the sample, which proposes phrases that
 # occur in it this often.
-SAMPLE_PART, LEAST_IN_SAMPLE = 4, 2
+SAMPLE_PART, LEAST_IN_SAMPLE = 8, 2
 
 # Bytes that end a piece of text, and those that end a word.
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -43,10 +44,7 @@ _LOWER[65:91] += 32
 # Text handled at once; the keys and places of its phrases take up to 60 times as much.
 _SLICE_BYTES = 1 << 20
 
-_STEP, _OTHER_STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1B54A32D192ED03)
-
-# The lowest bits of a phrase's second hash hold its number of words.
-_SIZE_BITS = 7
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _ROW_BITS = 1 << 15
 
 
@@ -59,37 +57,43 @@ def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
                                        pa.py_buffer(data[places]))
 
 
+def _longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Keys of phrases that go on by one more word."""
+    return mix(keys * _STEP + words)
+
+
 class Phrases:
     """The phrases of a slice of documents, from single words up."""
 
     def __init__(self, batch: pa.RecordBatch):
         data, offsets = flat(batch.column("text"))
-        self.langs = batch.column("lang")
         self.starts, self.ends = word_spans(data, offsets, _ENDS_WORD)
         self.document = np.searchsorted(offsets, self.starts, side="right") - 1
         pieces = np.cumsum(_ENDS_PIECE[data], dtype=np.int32)[self.starts]
         self.joined = (np.diff(pieces) == 0) & (np.diff(self.document) == 0)
-        self.lang_keys = batch.column("lang_key").to_numpy()
-        salt = self.lang_keys.view(np.uint64)[self.document]
+        self.langs = batch.column("lang").to_numpy()
+        salt = self.langs.view(np.uint64)[self.document]
         self.words = mix(span_hashes(data, self.starts, self.ends, fold_case=True) ^ salt)
         self.text = _LOWER[data]
-        self.size, self.keys, self.checks = 1, self.words, self.words
+        self.size, self.keys = 1, self.words
         self.whole = np.ones(len(self.words), bool)
 
     def lengthen(self) -> None:
         """Goes on to the phrases of one more word."""
-        self.keys = mix(self.keys[:-1] * _STEP + self.words[self.size:])
-        self.checks = self.checks[:-1] * _OTHER_STEP + self.words[self.size:]
+        self.keys = _longer(self.keys[:-1], self.words[self.size:])
         self.whole = self.whole[:-1] & self.joined[self.size - 1:]
         self.size += 1
 
-    def distinct(self, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Both hashes of the distinct phrases among ``chosen``, how often and where they stand."""
+    def distinct(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of the distinct phrases among ``chosen``, where each stands, how often it occurs."""
         places = np.flatnonzero(chosen)
         keys, first, times = np.unique(self.keys[places], return_index=True, return_counts=True)
-        checks = mix(self.checks[places[first]]) & np.uint64(~_SIZE_BITS & (1 << 64) - 1)
-        return (keys.view(np.int64), (checks | np.uint64(self.size)).view(np.int64), times,
-                places[first])
+        return keys.view(np.int64), places[first], times
+
+    def word_hashes(self, places: np.ndarray, longest: int) -> list[np.ndarray]:
+        """The phrases at ``places`` as columns of word hashes, 0 after their last word."""
+        return [self.words[places + k].view(np.int64) if k < self.size
+                else np.zeros(len(places), np.int64) for k in range(longest)]
 
     def texts(self, places: np.ndarray) -> pa.Array:
         words = [_strings(self.text, self.starts[places + k], self.ends[places + k])
@@ -97,25 +101,30 @@ class Phrases:
         return pc.binary_join_element_wise(*words, " ") if self.size > 1 else words[0]
 
 
-def _counted(docs: DataFrame, count: Callable[[Phrases], Iterator[tuple]]) -> DataFrame:
-    """Sums the ``key``, ``check``, ``times`` that ``count`` gives for slices of documents."""
+def _sums(docs: DataFrame, names: list[str],
+          count: Callable[[Phrases], Iterator[list[np.ndarray]]]) -> DataFrame:
+    """Sums ``times`` by ``names`` over the columns that ``count`` gives for slices of documents."""
+    columns = [*names, "times"]
+
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [(np.zeros(0, np.int64),) * 3, *count(Phrases(batch))]
+        found = [[np.zeros(0, np.int64)] * len(columns), *count(Phrases(batch))]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)],
-                                          ["key", "check", "times"])
+                                          columns)
 
-    return (map_slices(docs, run, "key long, check long, times long", max_bytes=_SLICE_BYTES)
-            .groupBy("key", "check").agg(F.sum("times").alias("times")))
+    schema = ", ".join(f"{name} long" for name in columns)
+    return (map_slices(docs, run, schema, max_bytes=_SLICE_BYTES)
+            .groupBy(*names).agg(F.sum("times").alias("times")))
 
 
 def _proposals(docs: DataFrame, longest: int) -> DataFrame:
-    """The phrases shorter than ``longest`` that the sample proposes."""
-    def count(phrases: Phrases) -> Iterator[tuple]:
+    """Keys of the phrases shorter than ``longest`` that the sample proposes."""
+    def count(phrases: Phrases) -> Iterator[list[np.ndarray]]:
         while phrases.size < longest and len(phrases.keys):
-            yield phrases.distinct(phrases.whole)[:3]
+            keys, _, times = phrases.distinct(phrases.whole)
+            yield [keys, times]
             phrases.lengthen()
 
-    return _counted(docs.where("sampled"), count).where(F.col("times") >= LEAST_IN_SAMPLE)
+    return _sums(docs.where("sampled"), ["key"], count).where(F.col("times") >= LEAST_IN_SAMPLE)
 
 
 def _filter(keys: DataFrame, known: bytes = b"") -> bytes:
@@ -132,6 +141,10 @@ def _filter(keys: DataFrame, known: bytes = b"") -> bytes:
     return zlib.compress(bits.tobytes(), 1)
 
 
+def _word_columns(longest: int) -> list[str]:
+    return [f"w{k}" for k in range(longest)]
+
+
 def _count(docs: DataFrame, proposed: bytes, before: bytes, longest: int) -> DataFrame:
     """Exact counts of all phrases whose parts are ``proposed`` but were not all ``before``.
 
@@ -140,12 +153,18 @@ def _count(docs: DataFrame, proposed: bytes, before: bytes, longest: int) -> Dat
     """
     filters = docs.sparkSession.sparkContext.broadcast((proposed, before))
 
-    def count(phrases: Phrases) -> Iterator[tuple]:
+    def count(phrases: Phrases) -> Iterator[list[np.ndarray]]:
         new, old = filters.value
+
+        def counted(chosen: np.ndarray) -> list[np.ndarray]:
+            _, places, times = phrases.distinct(chosen)
+            return [phrases.langs[phrases.document[places]],
+                    *phrases.word_hashes(places, longest), times]
+
         if not old:
-            words = np.bincount(phrases.document, minlength=len(phrases.lang_keys))
-            yield phrases.lang_keys, np.zeros(len(words), np.int64), words
-            yield phrases.distinct(phrases.whole)[:3]
+            words = np.bincount(phrases.document, minlength=len(phrases.langs))
+            yield [phrases.langs, *[np.zeros(len(words), np.int64)] * longest, words]
+            yield counted(phrases.whole)
         while phrases.size < longest and len(phrases.keys) > 1:
             inside = phrases.whole & occurs_again(new, phrases.keys.view(np.int64))
             chosen = inside[:-1] & inside[1:]
@@ -153,89 +172,81 @@ def _count(docs: DataFrame, proposed: bytes, before: bytes, longest: int) -> Dat
                 earlier = occurs_again(old, phrases.keys.view(np.int64))
                 chosen &= ~(earlier[:-1] & earlier[1:])
             phrases.lengthen()
-            yield phrases.distinct(chosen & phrases.whole)[:3]
+            yield counted(chosen & phrases.whole)
 
-    return _counted(docs, count)
+    return _sums(docs, ["lang", *_word_columns(longest)], count)
 
 
-def _unproposed(counts: DataFrame, proposed: bytes, longest: int) -> DataFrame:
-    """Frequent phrases of the border, which open up longer ones."""
-    known = counts.sparkSession.sparkContext.broadcast(proposed)
+def _keys(phrases: DataFrame, longest: int, unlike: bytes = b"") -> DataFrame:
+    """Keys of ``phrases``, but for those that the filter ``unlike`` holds."""
+    known = phrases.sparkSession.sparkContext.broadcast(unlike)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column("key").to_numpy()
-            yield batch.filter(pa.array(~occurs_again(known.value, keys)))
-
-    size = F.col("check").bitwiseAND(_SIZE_BITS)
-    return counts.where(size.between(1, longest - 1)).select("key").mapInArrow(run, "key long")
+            keys, *more = [c.to_numpy().view(np.uint64) for c in batch.columns]
+            for words in more:
+                keys = np.where(words == 0, keys, _longer(keys, words))
+            keys = keys.view(np.int64)
+            if known.value:
+                keys = keys[~occurs_again(known.value, keys)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys)], ["key"])
 
+    return phrases.select(*_word_columns(longest)).mapInArrow(run, "key long")
 
-def _described(docs: DataFrame, frequent: bytes, longest: int) -> DataFrame:
-    """Language and text of every phrase that may be ``frequent``, once per task."""
-    known = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64)
-        for batch in slices(batches, max_bytes=_SLICE_BYTES):
-            phrases = Phrases(batch)
-            langs, first = np.unique(phrases.lang_keys, return_index=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(langs), pa.array(np.zeros(len(langs), np.int64)),
-                 phrases.langs.take(pa.array(first)), pa.array([""] * len(langs))],
-                ["key", "check", "lang", "phrase"])
-            while len(phrases.keys):
-                keys, checks, _, places = phrases.distinct(
-                    phrases.whole & occurs_again(known.value, phrases.keys.view(np.int64)))
-                new = ~np.isin(keys, seen)
-                seen = np.concatenate([seen, keys[new]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[new]), pa.array(checks[new]),
-                     phrases.langs.take(pa.array(phrases.document[places[new]])),
-                     phrases.texts(places[new])], ["key", "check", "lang", "phrase"])
-                if phrases.size == longest:
-                    break
-                phrases.lengthen()
-
-    return (docs.mapInArrow(run, "key long, check long, lang string, phrase string")
-            .dropDuplicates(["key", "check"]))
-
-
-def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
-    """``lang``, ``phrase``, ``size`` and ``times`` of phrases that occur ``least`` times or more.
+def _frequent(docs: DataFrame, least: int, longest: int) -> DataFrame:
+    """``lang``, word hashes and ``times`` of all phrases that occur ``least`` times or more.
 
     The phrase of no words has the number of all words of its language.
     """
-    if not 1 < longest <= _SIZE_BITS:
-        raise ValueError(f"phrases have 2 to {_SIZE_BITS} words")
-    spark = docs.sparkSession
-    share_package(spark)
-    lang = F.coalesce(F.col("lang"), F.lit("und"))
-    docs = docs.select(lang.alias("lang"), F.coalesce(F.col("text"), F.lit("")).alias("text"),
-                       F.xxhash64(lang).alias("lang_key"),
-                       (F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_PART)) == 0).alias("sampled"))
-    folder = f"{checkpoint_root(spark)}/phrases-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
     before, proposed = b"", _filter(_proposals(docs, longest))
-    for number in range(longest + 1):
+    for number in range(longest):  # pass k leaves no phrase of k words open
         _count(docs, proposed, before, longest).where(
-            (F.col("times") >= least) | (F.col("check") == 0)).write.parquet(f"{folder}/{number}")
-        opened = _unproposed(spark.read.parquet(f"{folder}/{number}"), proposed, longest)
+            (F.col("times") >= least) | (F.col("w0") == 0)).write.parquet(f"{folder}/{number}")
+        shorter = docs.sparkSession.read.parquet(f"{folder}/{number}").where(
+            (F.col("w0") != 0) & (F.col(f"w{longest - 1}") == 0))
+        opened = _keys(shorter, longest, proposed)
         if opened.isEmpty():
             break
         before, proposed = proposed, _filter(opened, proposed)
-    counts = spark.read.parquet(*[f"{folder}/{k}" for k in range(number + 1)])
-    _described(docs, _filter(counts), longest).join(counts, ["key", "check"]).select(
-        "lang", "phrase", F.col("check").bitwiseAND(_SIZE_BITS).cast("int").alias("size"),
-        "times").write.parquet(f"{folder}/named")
-    return spark.read.parquet(f"{folder}/named")
+    return docs.sparkSession.read.parquet(*[f"{folder}/{k}" for k in range(number + 1)])
 
 
-def _part(begin: Column | int, size: Column) -> Column:
-    return F.array_join(F.slice(F.split("phrase", " "), begin, size), " ")
+def _with_texts(docs: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
+    """``phrases`` with ``name``, their language's name, and ``phrase``, their text."""
+    wanted = docs.sparkSession.sparkContext.broadcast(_filter(_keys(phrases, longest)))
+    columns = _word_columns(longest)
 
-
-def _named(part: Column) -> Column:
-    return F.concat("lang", F.lit("\t"), part)
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found, parts = Phrases(batch), []
+        while True:
+            _, places, _ = found.distinct(
+                found.whole & occurs_again(wanted.value, found.keys.view(np.int64)))
+            parts.append(pa.RecordBatch.from_arrays(
+                [*map(pa.array, found.word_hashes(places, longest)),
+                 batch.column("name").take(pa.array(found.document[places])),
+                 found.texts(places)], [*columns, "name", "phrase"]))
+            if found.size == longest or not len(found.keys):
+                return pa.concat_batches(parts)
+            found.lengthen()
+
+    schema = ", ".join([*[f"{c} long" for c in columns], "name string, phrase string"])
+    texts = map_slices(docs, run, schema, max_bytes=_SLICE_BYTES).dropDuplicates(columns)
+    return phrases.join(texts, columns)
+
+
+def _best(rows: DataFrame, limit: int, order: list[Column]) -> DataFrame:
+    """The first ``limit`` rows of each language with their ``rank``.
+
+    Parts of a language are ranked first, so that no task gets it whole.
+    """
+    parts = F.pmod(F.xxhash64("words"), F.lit(shuffle_partitions(rows.sparkSession)))
+    rows = rows.withColumn("part", parts)
+    for by in (["lang", "part"], ["lang"]):
+        rows = rows.withColumn("rank", F.row_number().over(
+            Window.partitionBy(*by).orderBy(*order))).where(F.col("rank") <= limit)
+    return rows.drop("part")
 
 
 def collocations(docs: DataFrame, least: int = 10, longest: int = 3, covered: int = 50,
@@ -251,36 +262,47 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = 3, covered: in
     of words in the language.  Ties in rank go to the higher ``a``, then to the
     phrase first in byte order.  Repeated rows count each time; no documents, no rows.
     """
-    counts = frequent_phrases(docs, least, longest)
-    found = counts.where("size > 1")
-    known = counts.where("size > 0").select(_named(F.col("phrase")).alias("part"), "times")
-
-    cuts = found.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
-    cuts = cuts.select("lang", "phrase", F.col("times").alias("a"), "cut",
-                       _named(_part(1, F.col("cut"))).alias("first"),
-                       _named(_part(F.col("cut") + 1, F.col("size") - F.col("cut"))).alias("rest"))
-    for side, name in (("first", "l"), ("rest", "r")):
-        cuts = skew_safe_join(cuts, known.withColumnRenamed("times", name), side, "part", 0,
-                              ["phrase"]).drop("part", side)
+    name = F.coalesce(F.col("lang"), F.lit("und"))
+    docs = docs.select(name.alias("name"), F.coalesce(F.col("text"), F.lit("")).alias("text"),
+                       F.xxhash64(name).alias("lang"),
+                       (F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_PART)) == 0).alias("sampled"))
+    columns = _word_columns(longest)
+    counts = _frequent(docs, least, longest).withColumn("words", F.struct(*columns))
+    known = counts.where("w0 != 0").select(F.col("words").alias("part"), "times")
+
+    def part(words: list[str]) -> Column:
+        return F.struct(*[F.col(words[k]).alias(c) if k < len(words) else F.lit(0).cast("long")
+                          .alias(c) for k, c in enumerate(columns)])
+
+    every_cut = F.array_compact(F.array(*[
+        F.when(F.col(columns[k]) != 0, F.struct(F.lit(k).alias("cut"),
+                                                part(columns[:k]).alias("first"),
+                                                part(columns[k:]).alias("rest")))
+        for k in range(1, longest)]))
+    cuts = counts.where("w1 != 0").select("lang", "words", F.col("times").alias("a"),
+                                          F.size(every_cut).alias("cuts"), F.inline(every_cut))
+    # the phrases of one word less in each; what a phrase stands in, is no more frequent
+    longer = (cuts.where("cuts > 1 and cut = cuts").select("a", F.col("first").alias("words"))
+              .unionByName(cuts.where("cuts > 1 and cut = 1")
+                           .select("a", F.col("rest").alias("words")))
+              .groupBy("words").agg(F.max("a").alias("longer")))
+    for side, times in (("first", "l"), ("rest", "r")):
+        cuts = skew_safe_join(cuts, known.withColumnRenamed("times", times), side, "part", 0,
+                              ["words"]).drop("part", side)
     score = F.expr("(1000000 * cast(a as decimal(15, 0)) * a) div (cast(l as decimal(15, 0)) * r)")
-    scored = (cuts.withColumn("score", score).groupBy("lang", "phrase", "a")
-              .agg(F.min(F.struct("score", "cut", "l", "r")).alias("worst")))
-
-    # what a phrase occurs in, is at most as frequent as its next longer part
-    longer = (found.where("size > 2")
-              .select("lang", "times", F.explode(F.array(
-                  _part(1, F.col("size") - 1), _part(2, F.col("size") - 1))).alias("phrase"))
-              .groupBy("lang", "phrase").agg(F.max("times").alias("longer")))
-    kept = scored.join(longer, ["lang", "phrase"], "left").where(
-        F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
-
-    best = [F.desc("score"), F.desc("a"), F.col("phrase")]
-    salt = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(docs.sparkSession)))
-    ranked = kept.select("lang", "phrase", "a", "worst.score", "worst.l", "worst.r",
-                         salt.alias("salt"))
-    for by in (["lang", "salt"], ["lang"]):  # no task gets all phrases of a language
-        ranked = ranked.withColumn("rank", F.row_number().over(
-            Window.partitionBy(*by).orderBy(*best))).where(F.col("rank") <= limit)
-    totals = counts.where("size = 0").select("lang", F.col("times").alias("n"))
-    return ranked.join(totals, "lang").select(
-        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+    scored = (cuts.withColumn("score", score).groupBy("lang", "words", "a")
+              .agg(F.min(F.struct("score", "cut", "l", "r")).alias("worst"))
+              .join(longer, "words", "left")
+              .where(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
+              .select("lang", "words", "a", "worst.l", "worst.r", "worst.score"))
+    scored = durable(scored)
+
+    order = [F.desc("score"), F.desc("a")]
+    last = (_best(scored, limit, order).groupBy("lang")
+            .agg(F.min(F.struct("score", "a")).alias("last")))
+    ahead = scored.join(last, "lang").where(F.struct("score", "a") >= F.col("last"))
+    named = _with_texts(docs, ahead.select("*", "words.*").drop("last"), longest)
+    totals = counts.where("w0 = 0").select("lang", F.col("times").alias("n"))
+    return _best(named, limit, [*order, F.col("phrase")]).join(totals, "lang").select(
+        F.col("name").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", "a", "l",
+        "r", "n", "score")
