@@ -7,6 +7,8 @@ Jobs that store results write them to the session's catalog and warehouse
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,7 @@ from aerotally.functions.labels import band_label
 from aerotally.functions.schedule import next_weekday_run
 from aerotally.operators import aggregates, checks
 from aerotally.operators.ranking import group_extremes, rank_bands, rank_by_measure
-from aerotally.plans import audits, history, models, refresh, reports
-from aerotally.session import durable
+from aerotally.plans import audits, history, incremental, models, refresh, reports, views
 from aerotally.sources import catalog, feeds, tables
 
 # Surface codes a runway row may carry without being reported, compared exactly.
@@ -156,12 +157,6 @@ def rank_bands_surfaces(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- runways
 
 
-def _base(spark: SparkSession, data_dir: str) -> DataFrame:
-    runways, airports, countries = _inputs(spark, data_dir, "runways", "airports", "countries")
-    return models.runway_base(models.stage_runways(runways), models.stage_airports(airports),
-                              models.stage_countries(countries))
-
-
 def _ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     runways, airports, countries = _inputs(spark, data_dir, "runways", "airports", "countries")
     return models.ranked_runways(models.stage_runways(runways), models.stage_airports(airports),
@@ -173,17 +168,11 @@ def ranked_runways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_number_desc(spark: SparkSession, data_dir: str) -> DataFrame:
-    numbered = models.number_longest(_durable_base(spark, data_dir))
-    return numbered.select(*models.BASE_RUNWAY_COLUMNS, "longest_rank")
+    return _ranked(spark, data_dir).select(*models.BASE_RUNWAY_COLUMNS, "longest_rank")
 
 
 def row_number_asc(spark: SparkSession, data_dir: str) -> DataFrame:
-    numbered = models.number_shortest(_durable_base(spark, data_dir))
-    return numbered.select(*models.BASE_RUNWAY_COLUMNS, "shortest_rank")
-
-
-def _durable_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    return durable(_base(spark, data_dir))
+    return _ranked(spark, data_dir).select(*models.BASE_RUNWAY_COLUMNS, "shortest_rank")
 
 
 def count_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,7 +370,16 @@ def named_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.publish_view(_airport_counts(spark, data_dir), "airport_counts")
+    _register_inputs(spark, data_dir)
+    return views.publish(spark, "airport_counts")
+
+
+def lasting_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the five intermediate results as catalog views; their row counts."""
+    _register_inputs(spark, data_dir)
+    for name in views.VIEWS:
+        views.publish(spark, name)
+    return views.row_counts(spark)
 
 
 def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,6 +445,23 @@ def namespaced_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.table_row_counts(spark, ["dev", "prod"])
 
 
+def _environment(data_dir: str) -> str:
+    """A namespace of its own for the runs over one folder of deliveries."""
+    return f"weekday_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Works through the weekday runs that are not finished, each with its new deliveries."""
+    return incremental.refresh(spark, _feed_lines(spark, data_dir), _environment(data_dir))
+
+
+def undo_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takes back the latest weekday run; rows of each stored table before and after."""
+    lines, namespace = _feed_lines(spark, data_dir), _environment(data_dir) + "_undone"
+    incremental.refresh(spark, lines, namespace)
+    return incremental.take_back_last_run(spark, lines, namespace)
+
+
 def checked_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     _register_inputs(spark, data_dir)
     return refresh.checked_promotion(spark)

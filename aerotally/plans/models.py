@@ -16,20 +16,13 @@ it is broadcast only after a bounded count proves it small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally import schemas
 from aerotally.operators.joins import bounded_broadcast, keep_groups, skew_safe_join
-from aerotally.operators.ranking import (
-    DEFAULT_MAX_GROUP_ROWS,
-    extremes_rows,
-    group_extremes,
-    largest_group_rows,
-    rank_bands,
-    row_numbers,
-)
-from aerotally.session import durable
+from aerotally.operators.ranking import extremes_rows, group_extremes, rank_bands
+from aerotally.plans.views import NUMBERED_RUNWAYS
 
 # Largest countries table that is shipped to every task instead of shuffling airports.
 MAX_BROADCAST_COUNTRIES = 100_000
@@ -144,55 +137,19 @@ def runway_base(runways: DataFrame, airports: DataFrame, countries: DataFrame) -
         *BASE_RUNWAY_COLUMNS)
 
 
-def longest_first() -> list[Column]:
-    return [F.col("length_ft").desc()] + [F.col(c).asc_nulls_first() for c in RUNWAY_TIEBREAK]
+def number_runways(base: DataFrame) -> DataFrame:
+    """``longest_rank`` and ``shortest_rank`` of joined runways within each country.
 
-
-def shortest_first() -> list[Column]:
-    return [F.col("length_ft").asc()] + [F.col(c).asc_nulls_first() for c in RUNWAY_TIEBREAK]
-
-
-def number_longest(base: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-                   largest: int | None = None) -> DataFrame:
-    return row_numbers(base, ["iso_country"], longest_first(), "longest_rank",
-                       max_group_rows, largest)
-
-
-def number_shortest(base: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS,
-                    largest: int | None = None) -> DataFrame:
-    """``shortest_rank`` within each country.
-
-    When ``base`` already carries ``longest_rank``, it breaks the last ties:
-    exact copies of a runway row then keep their relative order in both
-    numberings instead of pairing up arbitrarily.
+    Ties in length go by ``RUNWAY_TIEBREAK``; copies of a row get neighbouring
+    numbers and keep one relative order in both.
     """
-    order = shortest_first()
-    if "longest_rank" in base.columns:
-        order = order + [F.col("longest_rank").asc()]
-    return row_numbers(base, ["iso_country"], order, "shortest_rank", max_group_rows, largest)
+    return base.sparkSession.sql(NUMBERED_RUNWAYS, pairs=base).select(*RANKED_RUNWAY_COLUMNS)
 
 
-def rank_base(base: DataFrame, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
-    """Both in-country numberings over already joined (and checkpointed) rows.
-
-    The size of the largest country is measured once and decides, for both
-    numberings, between a window and the range path.
-    """
-    largest = largest_group_rows(base, ["iso_country"])
-    longest = number_longest(base, max_group_rows, largest)
-    return number_shortest(longest, max_group_rows, largest).select(*RANKED_RUNWAY_COLUMNS)
-
-
-def ranked_runways(runways: DataFrame, airports: DataFrame, countries: DataFrame,
-                   max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+def ranked_runways(runways: DataFrame, airports: DataFrame, countries: DataFrame) -> DataFrame:
     """Every measured runway with airport and country, numbered within its country
-    from the longest (``longest_rank``) and from the shortest (``shortest_rank``).
-
-    The joined rows are checkpointed once: the group-size probe and the
-    numbering then read that copy instead of repeating the join, and a lost
-    executor recomputes from it rather than from the raw tables.
-    """
-    return rank_base(durable(runway_base(runways, airports, countries)), max_group_rows)
+    from the longest (``longest_rank``) and from the shortest (``shortest_rank``)."""
+    return number_runways(runway_base(runways, airports, countries))
 
 
 def airport_counts(airports: DataFrame, countries: DataFrame) -> DataFrame:

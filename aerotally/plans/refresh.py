@@ -26,8 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotally.plans import models, quality
-from aerotally.session import durable
+from aerotally.plans import models, quality, views
 from aerotally.sources import catalog
 from aerotally.sources.csv_files import feed_lines_from_files
 from aerotally.sources.feeds import BLOCK_LINES, FeedLoad
@@ -85,10 +84,7 @@ def stored_inputs(spark: SparkSession, namespace: str | None = None) -> dict[str
 def build_country_rankings(spark: SparkSession, namespace: str | None = None,
                            table: str = "country_rankings") -> Built:
     """Publishes the airport_counts view, replaces the rankings table, checks it."""
-    inputs = stored_inputs(spark, namespace)
-    counts = models.airport_counts(models.stage_airports(inputs["airports"]),
-                                   models.stage_countries(inputs["countries"]))
-    view = catalog.publish_view(counts, "airport_counts", namespace)
+    view = views.publish(spark, "airport_counts", namespace)
     stored = catalog.publish_table(models.country_rankings(view), table, namespace)
     return Built(models.sort_rankings(stored),
                  quality.result_report("country_rankings", stored))
@@ -98,15 +94,12 @@ def build_runway_extremes(spark: SparkSession, namespace: str | None = None,
                           table: str = "runway_extremes") -> Built:
     """Publishes the ranked_runways view, replaces the extremes table, checks it.
 
-    The joined runways are checkpointed once; the view numbers them and the
-    extremes come from the same rows through one aggregation.
+    The view costs nothing until it is read; the extremes come from one summary per
+    airport ident, not from numbering all runways.
     """
+    views.publish(spark, "ranked_runways", namespace)
     inputs = stored_inputs(spark, namespace)
-    base = durable(models.runway_base(models.stage_runways(inputs["runways"]),
-                                      models.stage_airports(inputs["airports"]),
-                                      models.stage_countries(inputs["countries"])))
-    catalog.publish_view(models.rank_base(base), "ranked_runways", namespace)
-    extremes = models.sort_extremes(models.extremes_by_country(base, 2))
+    extremes = models.runway_extremes(inputs["runways"], inputs["airports"], inputs["countries"])
     stored = catalog.publish_table(extremes, table, namespace)
     return Built(models.sort_extremes(stored), quality.result_report("runway_extremes", stored))
 

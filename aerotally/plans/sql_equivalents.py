@@ -45,19 +45,6 @@ JOIN airports a ON r.airport_ident = a.ident
 JOIN countries c ON a.iso_country = c.code
 """
 
-RANK_BANDS_SURFACES = """
-WITH counts AS (
-  SELECT surface, CAST(count(*) AS BIGINT) AS runway_count
-  FROM runways WHERE surface IS NOT NULL GROUP BY surface),
-ranked AS (
-  SELECT *, rank() OVER (ORDER BY runway_count DESC) AS rank_desc,
-            rank() OVER (ORDER BY runway_count ASC) AS rank_asc
-  FROM counts)
-SELECT surface, runway_count,
-       CASE WHEN rank_desc <= 3 THEN 'top_3' WHEN rank_asc <= 10 THEN 'bottom_10' END AS rank_category
-FROM ranked WHERE rank_desc <= 3 OR rank_asc <= 10
-"""
-
 GROUP_EXTREMES_BY_AIRPORT = """
 WITH measured AS (
   SELECT airport_ident, id AS runway_id, length_ft, width_ft,
@@ -95,7 +82,6 @@ BY_JOB = {
     "join_airport_country": JOIN_AIRPORT_COUNTRY,
     "join_runway_airport": JOIN_RUNWAY_AIRPORT,
     "join_three_way": JOIN_THREE_WAY,
-    "rank_bands_surfaces": RANK_BANDS_SURFACES,
     "group_extremes_by_airport": GROUP_EXTREMES_BY_AIRPORT,
     "check_not_null": CHECK_NOT_NULL,
     "check_accepted_values": CHECK_ACCEPTED_VALUES,

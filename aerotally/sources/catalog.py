@@ -8,8 +8,8 @@ fails part way leaves the published table untouched, and rerunning writes
 another fresh folder, so rows are never doubled.  Earlier version folders
 are left in place for time travel and for readers still scanning them.
 
-Views are session views over a DataFrame.  In a namespace they are named
-``<namespace>_<name>``, because a session view cannot be qualified.
+Stored views belong to the catalog: they are SQL text over tables, so they last
+and follow the tables they name.  Session views show a DataFrame to one session.
 """
 
 from __future__ import annotations
@@ -32,6 +32,11 @@ def qualified(name: str, namespace: str | None = None) -> str:
     return f"{_quote(namespace)}.{_quote(name)}" if namespace else _quote(name)
 
 
+def full_name(spark: SparkSession, name: str, namespace: str | None = None) -> str:
+    """The name with its database, which no session view can hide."""
+    return qualified(name, namespace or spark.catalog.currentDatabase())
+
+
 def ensure_namespace(spark: SparkSession, namespace: str | None) -> None:
     if namespace:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(namespace)}")
@@ -63,6 +68,8 @@ def point_table(spark: SparkSession, name: str, location: str,
     target = qualified(name, namespace)
     if table_exists(spark, name, namespace):
         kind = spark.catalog.getTable(_plain(name, namespace)).tableType
+        if kind == "VIEW":
+            raise ValueError(f"{_plain(name, namespace)} is a view; pick another name or namespace")
         current = spark.table(target).schema
         incoming = spark.read.format(source).load(location).schema
         same_columns = ([(f.name, f.dataType) for f in current]
@@ -108,12 +115,19 @@ def read_table(spark: SparkSession, name: str, namespace: str | None = None) ->
     return spark.table(qualified(name, namespace))
 
 
-def view_name(name: str, namespace: str | None = None) -> str:
-    return f"{namespace}_{name}" if namespace else name
+def publish_stored_view(spark: SparkSession, name: str, query: str,
+                        namespace: str | None = None) -> DataFrame:
+    """Creates or replaces a view that the catalog keeps; returns it.
+
+    Replacing is one change of the catalog, so readers always find a definition.
+    """
+    ensure_namespace(spark, namespace)
+    view = full_name(spark, name, namespace)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    return spark.table(view)
 
 
-def publish_view(df: DataFrame, name: str, namespace: str | None = None) -> DataFrame:
+def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Creates or replaces session view ``name`` over ``df``; returns the view."""
-    view = view_name(name, namespace)
-    df.createOrReplaceTempView(view)
-    return df.sparkSession.table(_quote(view))
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(_quote(name))

@@ -10,15 +10,15 @@ loads whole or not at all: a wrong header, a wrong field count or one bad
 number rejects every row of it.
 
 Scale: a single delivery may hold a large share of all lines, so no step
-gathers a whole file into one task.  Repeated lines are dropped with a
-partial aggregation first, so even a delivery listed many times is never
-one hot task.  Lines are cut into fixed-size blocks of a delivery and hashed
-on (delivery, block).  Whether a line
+gathers a whole file into one task.  Lines are shuffled once, into blocks of a
+few thousand consecutive lines; copies of a line (a delivery listed twice, or a
+thousand times) collapse before that on every task.  Whether a line
 continues a quoted field depends on the quote parity of everything before
 it; each block contributes its parity and last record start to a tiny
-per-delivery running window, which is joined back.  Records are then
-assembled inside their block; only records that cross a block boundary
-(at most one per boundary) are grouped again.
+per-delivery running window, which is joined back.  A record of one line passes
+straight through, others are put together.  A misplaced quote can turn the rest
+of a file into one record; its lines are judged one by one, and the text of a
+record known to be faulty is not gathered.
 """
 
 from __future__ import annotations
@@ -30,8 +30,14 @@ from aerotally import schemas
 from aerotally.functions import csv_fields
 from aerotally.session import durable
 
-# Lines per block; a block is the unit of work of the record rebuild.
-BLOCK_LINES = 1 << 16
+# Lines per block; a block is held as one row before its lines are told apart.
+BLOCK_LINES = 1 << 12
+
+# A record of more lines than this is faulty.
+LONGEST_RECORD = 1_000_000
+
+# Inside a quoted field: a quote that ends it, but neither a comma nor the line's end next.
+BROKEN_FIELD = r'^[^"]*+(?:""[^"]*+)*+"[^",]'
 
 BOM = "﻿"
 DELIVERY = ["file_name", "received_at"]
@@ -64,72 +70,73 @@ def smallest_feed() -> Column:
     return F.array_min(F.collect_set("feed"))
 
 
+def _numbered_lines(feed_lines: DataFrame, block_lines: int) -> DataFrame:
+    """Every line once, with its block ``_blk``; a block's lines are in one task."""
+    blocks = feed_lines.groupBy(
+        *DELIVERY, F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint").alias("_blk")
+    ).agg(F.collect_set(F.struct("line_no", "feed", "line")).alias("_lines"))
+    return blocks.select(*DELIVERY, "_blk", F.inline("_lines")).select(
+        *DELIVERY, "_blk", "feed", "line_no",
+        _clean_text(F.col("line"), F.col("line_no")).alias("text"))
+
+
 def records(feed_lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per CSV record of every delivery, the header included.
 
     Columns: file_name, received_at, feed, record_line (line number where the
-    record starts; 1 is the header) and text (its lines joined by line feeds).
+    record starts; 1 is the header) and text (its lines joined by line feeds; null
+    if a misplaced quote is sure to make the record faulty).
     """
-    in_block_keys = [*DELIVERY, "_blk"]
-    # Copies of a line (a delivery listed twice, or a thousand times) collapse
-    # in a partial aggregation on every task before anything is shuffled.
-    lines = (feed_lines.dropDuplicates([*DELIVERY, "line_no"])
-             .select(*DELIVERY, "feed", "line_no",
-                     _clean_text(F.col("line"), F.col("line_no")).alias("text"),
-                     F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint")
-                     .alias("_blk"))
-             .repartition(*in_block_keys))
-    by_line = Window.partitionBy(*in_block_keys).orderBy("line_no")
+    block = [*DELIVERY, "_blk"]
+    by_line = Window.partitionBy(*block).orderBy("line_no")
     before = by_line.rowsBetween(Window.unboundedPreceding, -1)
     upto = by_line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    lines = (lines.withColumn("_q", _quote_parity(F.col("text")))
+    lines = (_numbered_lines(feed_lines, block_lines)
+             .withColumn("_q", _quote_parity(F.col("text")))
              .withColumn("_before", F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2))
 
     # Per block: parity flip, and the last line that would start a record for
     # either parity on entry.  The running window over blocks picks the real
     # entry parity and carries the last record start into the next block.
-    across = Window.partitionBy(*DELIVERY).orderBy("_blk")
-    summary = (lines.groupBy(*in_block_keys)
+    every = Window.partitionBy(*DELIVERY)
+    earlier = every.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = (lines.groupBy(*block)
                .agg((F.sum("_q") % 2).alias("_flip"),
                     F.max(F.when(F.col("_before") == 0, F.col("line_no"))).alias("_last_even"),
                     F.max(F.when(F.col("_before") == 1, F.col("line_no"))).alias("_last_odd"))
-               .withColumn("_enter", F.coalesce(
-                   F.sum("_flip").over(across.rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)) % 2)
+               .withColumn("_enter", F.coalesce(F.sum("_flip").over(earlier), F.lit(0)) % 2)
                .withColumn("_last_start", F.when(F.col("_enter") == 0, F.col("_last_even"))
                            .otherwise(F.col("_last_odd")))
-               .withColumn("_carry", F.max("_last_start").over(
-                   across.rowsBetween(Window.unboundedPreceding, -1)))
-               .withColumn("_spills", F.coalesce(F.lead("_enter").over(across), F.lit(0)) == 1)
-               .select(*in_block_keys, "_enter", "_carry", "_last_start", "_spills"))
-
-    located = (lines.join(summary, in_block_keys, "inner")
-               .withColumn("_inside", ((F.col("_enter") + F.col("_before")) % 2) == 1)
+               .select(*block, "_enter", F.max("_last_start").over(earlier).alias("_carry"),
+                       # a file with an odd number of quotes never ends its last record
+                       F.when(F.sum("_flip").over(every) % 2 == 1,
+                              F.max("_last_start").over(every)).alias("_unended")))
+
+    located = (lines.join(summary, block, "inner")
+               .withColumn("_inside", (F.col("_enter") + F.col("_before")) % 2 == 1)
+               .withColumn("_goes_on", (F.col("_enter") + F.col("_before") + F.col("_q")) % 2 == 1)
                .withColumn("_record", F.coalesce(
                    F.max(F.when(~F.col("_inside"), F.col("line_no"))).over(upto),
                    F.col("_carry"))))
 
-    # Skip empty lines between records (an empty line inside quotes is text).
-    located = located.where(F.col("_inside") | (F.col("text") != ""))
-
-    parts = (located.groupBy(*in_block_keys, "feed", "_record")
-             .agg(F.min("line_no").alias("_first"),
-                  F.first("_last_start").alias("_last_start"),
-                  F.first("_spills").alias("_spills"),
-                  F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"))
-             .withColumn("_text", F.array_join(F.transform("_lines", lambda p: p["text"]), "\n")))
-    spills_on = F.col("_spills") & F.coalesce(F.col("_record") == F.col("_last_start"),
-                                              F.lit(False))
-    whole = F.coalesce((F.col("_first") == F.col("_record")) & ~spills_on, F.lit(False))
-    columns = [*DELIVERY, "feed", F.col("_record").alias("record_line")]
-    complete = parts.where(whole).select(*columns, F.col("_text").alias("text"))
-    joined = (parts.where(~whole)
-              .groupBy(*DELIVERY, "feed", "_record")
-              .agg(F.array_sort(F.collect_list(F.struct("_first", "_text"))).alias("_pieces"))
-              .select(*columns, F.array_join(F.transform("_pieces", lambda p: p["_text"]), "\n")
-                      .alias("text")))
-    return complete.unionByName(joined)
+    # Empty lines between records are skipped (one inside quotes is text).
+    single = (located.where(~F.col("_inside") & ~F.col("_goes_on") & (F.col("text") != ""))
+              .select(*DELIVERY, "feed", F.col("line_no").alias("record_line"), "text"))
+
+    # The parts of longer records, one for each block they touch; then the records.
+    faulty = ((F.col("_inside") & F.col("text").rlike(BROKEN_FIELD))
+              | F.coalesce(F.col("_record") == F.col("_unended"), F.lit(False))
+              | (F.col("line_no") - F.col("_record") >= LONGEST_RECORD))
+    parts = located.where(F.col("_inside") | F.col("_goes_on")).withColumn("_faulty", faulty)
+    for keys in (block, DELIVERY):
+        parts = (parts.groupBy(*keys, "feed", "_record")
+                 .agg(F.max("_faulty").alias("_faulty"), F.min("line_no").alias("line_no"),
+                      F.array_sort(F.collect_list(F.when(~F.col("_faulty"), F.struct(
+                          "line_no", "text")))).alias("_parts"))
+                 .withColumn("text", F.when(~F.col("_faulty"), F.array_join(
+                     F.transform("_parts", lambda p: p["text"]), "\n"))))
+    return single.unionByName(parts.select(*DELIVERY, "feed", F.col("_record").alias("record_line"),
+                                           "text"))
 
 
 def _by_feed(expressions: dict[str, Column]) -> Column:
@@ -152,8 +159,8 @@ def checked_records(feed_lines: DataFrame, block_lines: int = BLOCK_LINES) -> Da
                        for feed, cols in schemas.FEED_COLUMNS.items()})
     fits = _by_feed({feed: csv_fields.record_fits(text, F.col("fields"), cols)
                      for feed, cols in schemas.FEED_COLUMNS.items()})
-    return durable(recs.withColumn("ok", F.when(F.col("record_line") == 1, header)
-                                   .otherwise(fits)))
+    ok = F.when(F.col("record_line") == 1, header).otherwise(fits)
+    return durable(recs.withColumn("ok", F.coalesce(ok, F.lit(False))))
 
 
 def delivery_status(feed_lines: DataFrame, checked: DataFrame) -> DataFrame:
@@ -238,6 +245,13 @@ class FeedLoad:
                 .select(*DELIVERY, "record_line",
                         *csv_fields.typed_columns(F.col("fields"), schemas.FEED_COLUMNS[feed])))
 
+    def delivered_files(self) -> DataFrame:
+        """Every delivery with its feed, whether it loads, and its number of records."""
+        rows = self.checked.groupBy(*DELIVERY).agg(
+            F.count_if(F.col("record_line") > 1).alias("rows"))
+        return self.status.join(rows, DELIVERY, "left").select(
+            *DELIVERY, "feed", "loads", F.coalesce("rows", F.lit(0)).alias("rows"))
+
     def faults(self) -> DataFrame:
         """Each faulty record and field of the latest deliveries, for their senders to mend."""
         latest = self.status.where("latest and bad_records > 0").select(*DELIVERY)

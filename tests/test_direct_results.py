@@ -116,3 +116,13 @@ def test_runway_coverage(spark, folder, located):
             covered[group].add(a["id"])
     assert bag(jobs.airport_runway_coverage(spark, folder).collect()) == bag(
         [(*g, len(ids), len(covered[g])) for g, ids in every.items()])
+
+
+def test_surface_bands(spark, folder):
+    counts = Counter(r["surface"] for r in rows_of(folder, "runways") if r["surface"] is not None)
+    expected = []
+    for surface, count in counts.items():
+        more, fewer = (sum(n > count for n in counts.values()), sum(n < count for n in counts.values()))
+        if more < 3 or fewer < 10:
+            expected.append((surface, count, "top_3" if more < 3 else "bottom_10"))
+    assert bag(jobs.rank_bands_surfaces(spark, folder).collect()) == bag(expected)

@@ -3,7 +3,8 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from aerotally.operators.ranking import group_extremes, rank_bands, row_numbers
+from aerotally.operators.ranking import group_extremes, rank_bands
+from aerotally.plans import models
 from pyspark.sql import functions as F
 
 SETTINGS = settings(max_examples=10, deadline=None,
@@ -67,20 +68,22 @@ def test_group_extremes_match_direct(spark, rows, min_rows):
 
 @SETTINGS
 @given(rows=ROWS)
-def test_row_numbers_are_dense_and_ordered_on_both_paths(spark, rows):
-    df = spark.createDataFrame(rows, "g string, length int, rid int, width int")
-    order = [F.col("length").asc_nulls_first(), F.col("rid").asc(),
-             F.col("width").asc_nulls_first()]
-    for limit in (10**6, 0):
-        numbered = row_numbers(df, ["g"], order, "rn", max_group_rows=limit).collect()
-        by_group = {}
-        for r in numbered:
-            by_group.setdefault(r.g, []).append(r)
-        for members in by_group.values():
-            members.sort(key=lambda r: r.rn)
-            assert [r.rn for r in members] == list(range(1, len(members) + 1))
-            keys = [((r.length is not None, r.length or 0), r.rid,
-                     (r.width is not None, r.width or 0)) for r in members]
+def test_runway_numbers_are_dense_and_ordered(spark, rows):
+    measured = [r for r in rows if r[0] is not None and r[1] is not None]
+    base = spark.createDataFrame(measured, "iso_country string, length_ft int, runway_id long, "
+                                           "width_ft int")
+    for name in set(models.BASE_RUNWAY_COLUMNS) - set(base.columns):
+        base = base.withColumn(name, F.lit("same"))
+    by_country = {}
+    for row in models.number_runways(base).collect():
+        by_country.setdefault(row.iso_country, []).append(row)
+    assert sum(map(len, by_country.values())) == len(measured)
+    for members in by_country.values():
+        for rank, sign in (("longest_rank", -1), ("shortest_rank", 1)):
+            members.sort(key=lambda r: r[rank])
+            assert [r[rank] for r in members] == list(range(1, len(members) + 1))
+            keys = [(sign * r.length_ft, r.runway_id, r.width_ft is not None, r.width_ft or 0)
+                    for r in members]
             assert keys == sorted(keys)
 
 

@@ -3,44 +3,39 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aerotally.operators.ranking import group_extremes, range_row_numbers, row_numbers
+from aerotally import schemas
+from aerotally.operators.ranking import group_extremes
 from aerotally.plans import models
 from aerotally.sources import tables
 from tests.helpers import bag
 
 
-def _skewed(spark):
-    # one hot group with most rows, tied measures, a null group key and exact copies
-    rows = [("hot", i % 7, i) for i in range(400)]
-    rows += [("cold", 3, 1), ("cold", 1, 2), (None, 5, 3), (None, 5, 3), ("hot", 2, 50)]
-    return spark.createDataFrame(rows, "g string, m int, id int")
+def both_windows(base):
+    """Ranks by plain windows over whole countries; copies ordered alike in both."""
+    ties = [F.col(c).asc_nulls_first() for c in models.RUNWAY_TIEBREAK]
+    country = Window.partitionBy("iso_country")
+    return (base.withColumn("longest_rank", F.row_number().over(
+                country.orderBy(F.desc("length_ft"), *ties)))
+            .withColumn("shortest_rank", F.row_number().over(
+                country.orderBy("length_ft", *ties, "longest_rank"))))
 
 
-def test_range_path_equals_window(spark):
-    df = _skewed(spark)
-    order = [F.col("m").desc(), F.col("id").asc()]
-    expected = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
-    for parts in (1, 3, 8):
-        got = range_row_numbers(df, ["g"], order, "rn", partitions=parts)
-        assert bag(got.collect()) == bag(expected.collect())
-
+def test_numbers_equal_plain_windows(spark, odd):
+    inputs = [f(spark, odd) for f in (tables.read_runways, tables.read_airports,
+                                      tables.read_countries)]
+    ranked = models.ranked_runways(*inputs)
+    assert bag(ranked.collect()) == bag(both_windows(models.runway_base(*inputs)).collect())
 
-def test_row_numbers_picks_range_path_for_big_groups(spark):
-    df = _skewed(spark)
-    order = [F.col("m").asc(), F.col("id").asc()]
-    small = row_numbers(df, ["g"], order, "rn", max_group_rows=10_000)
-    big = row_numbers(df, ["g"], order, "rn", max_group_rows=10)
-    assert bag(small.collect()) == bag(big.collect())
-    hot = sorted(r.rn for r in big.where(F.col("g") == "hot").collect())
-    assert hot == list(range(1, 402))
 
-
-def test_ranked_runways_same_on_both_paths(spark, sf001):
-    args = [f(spark, sf001) for f in (tables.read_runways, tables.read_airports,
-                                      tables.read_countries)]
-    window_path = models.ranked_runways(*args, max_group_rows=10**9)
-    range_path = models.ranked_runways(*args, max_group_rows=0)
-    assert bag(window_path.collect()) == bag(range_path.collect())
+def test_copies_ties_and_odd_ids_are_numbered(spark):
+    """Made-up runways: one row with 70000 copies, ids that are null or far apart, ties."""
+    rows = [(i, "A", "A", "a", 900 + i % 3, None, "X", "X", "x") for i in range(-5, 200_000, 9_973)]
+    rows += [(None, "A", "A", "a", 900, 7, "X", "X", "x"), (7, "B", "B", None, 5, 1, "Y", "Y", None)]
+    base = spark.createDataFrame(rows, spark.createDataFrame([], schemas.RANKED_RUNWAYS)
+                                 .select(*models.BASE_RUNWAY_COLUMNS).schema)
+    copied = base.where("runway_id = 9968").crossJoin(spark.range(70_000)).drop("id")
+    base = base.unionByName(copied)
+    assert bag(models.number_runways(base).collect()) == bag(both_windows(base).collect())
 
 
 def test_group_extremes_equals_window_form(spark, odd):
@@ -70,18 +65,3 @@ def test_repartitioning_changes_nothing(spark, sf001):
     shuffled = models.runway_extremes(*[a.repartition(13) for a in args]).collect()
     assert [tuple(r) for r in plain] == [tuple(r) for r in shuffled] or \
         bag(plain) == bag(shuffled)
-
-
-def test_range_path_numbers_a_group_of_copies(spark):
-    # one made-up row repeated many times, plus a few others
-    df = spark.createDataFrame([("hot", 1, 7)] * 600 + [("hot", 2, 8), ("cold", 1, 9)],
-                               "g string, m int, id int").checkpoint()
-    numbered = range_row_numbers(df, ["g"], [F.col("m").asc(), F.col("id").asc()],
-                                 "rn", partitions=6)
-    assert sorted(r.rn for r in numbered.where("g = 'hot'").collect()) == list(range(1, 602))
-    assert [r.rn for r in numbered.where("g = 'cold'").collect()] == [1]
-    # the unique last key lets the range partitioner cut the copies into several slices
-    keyed = df.withColumn("_uid", F.monotonically_increasing_id())
-    sizes = (keyed.repartitionByRange(6, "g", "m", "id", "_uid")
-             .groupBy(F.spark_partition_id()).count().collect())
-    assert max(r[1] for r in sizes) < 600
