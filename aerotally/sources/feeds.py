@@ -71,10 +71,16 @@ def smallest_feed() -> Column:
 
 
 def _numbered_lines(feed_lines: DataFrame, block_lines: int) -> DataFrame:
-    """Every line once, with its block ``_blk``; a block's lines are in one task."""
-    blocks = feed_lines.groupBy(
-        *DELIVERY, F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint").alias("_blk")
-    ).agg(F.collect_set(F.struct("line_no", "feed", "line")).alias("_lines"))
+    """Every line once, with its block ``_blk``; a block's lines are in one task.
+
+    Lines without a key are left out here, not by each join that follows: with the
+    same filter, everything that reads the lines shares one scan and one shuffle.
+    """
+    block = F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint")
+    keyed = feed_lines.where(F.col("file_name").isNotNull() & F.col("received_at").isNotNull()
+                             & block.isNotNull())
+    blocks = keyed.groupBy(*DELIVERY, block.alias("_blk")).agg(
+        F.collect_set(F.struct("line_no", "feed", "line")).alias("_lines"))
     return blocks.select(*DELIVERY, "_blk", F.inline("_lines")).select(
         *DELIVERY, "_blk", "feed", "line_no",
         _clean_text(F.col("line"), F.col("line_no")).alias("text"))

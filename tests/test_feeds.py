@@ -114,3 +114,24 @@ def test_edge_case_rows(spark):
 def test_next_weekday_run(spark, received, expected):
     df = spark.createDataFrame([(received.replace(tzinfo=UTC),)], "ts timestamp")
     assert df.select(next_weekday_run(F.col("ts"))).first()[0] == expected
+
+
+def test_an_early_stray_quote_rejects_a_long_file_without_gathering_it(spark):
+    """Made-up deliveries of 30000 lines: one unended quote, or two far apart."""
+    def delivery(name, faulty):
+        line = F.when(F.col("id") == 0, "id,code,name,continent,wikipedia_link,keywords").when(
+            F.col("id").isin(faulty), F.concat("id", F.lit(',"Q,Name,EU,,'))).otherwise(
+            F.concat("id", F.lit(',"Q","Name","EU",,')))
+        return spark.range(30_000).select(
+            F.lit(name).alias("file_name"), F.lit("countries").alias("feed"),
+            F.timestamp_seconds(F.lit(0)).alias("received_at"),
+            (F.col("id") + 1).cast("int").alias("line_no"), line.alias("line"))
+
+    lines = (delivery("sound.csv", []).unionByName(delivery("unended.csv", [3]))
+             .unionByName(delivery("two.csv", [3, 29_000])))
+    text = feeds.records(lines, 500).agg(F.max(F.length("text"))).first()[0]
+    assert text < 100
+    load = feeds.FeedLoad(lines, 500)
+    assert {r["file_name"]: (r["bad_header"], r["bad_records"] > 0) for r in
+            load.rejected().collect()} == {"unended.csv": (False, True), "two.csv": (False, True)}
+    assert load.table("countries").count() == 29_999

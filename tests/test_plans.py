@@ -50,5 +50,13 @@ def test_feed_reader_plan(spark, sf001):
     _no_slow_operators(plan_text(records))
 
 
+def test_delivered_lines_are_scanned_and_shuffled_once(spark, sf001):
+    records = feeds.records(tables.read_feed_lines(spark, sf001))
+    records.collect()
+    plan = records._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1
+    assert len([line for line in plan.splitlines() if "partial_collect_set" in line]) == 1
+
+
 def test_country_rankings_plan(spark, sf001):
     _no_slow_operators(plan_text(jobs.country_rankings(spark, sf001)))
