@@ -16,7 +16,7 @@ from aerotally.functions.labels import band_label
 from aerotally.functions.schedule import next_weekday_run
 from aerotally.operators import aggregates, checks
 from aerotally.operators.ranking import group_extremes, rank_bands, rank_by_measure
-from aerotally.plans import audits, history, incremental, models, refresh, reports, views
+from aerotally.plans import audits, delivery_audits, history, incremental, models, refresh, reports, views
 from aerotally.sources import catalog, feeds, tables
 
 # Surface codes a runway row may carry without being reported, compared exactly.
@@ -348,6 +348,20 @@ def ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rankings_by_run(load, tables.read_countries(spark, data_dir))
 
 
+def trace_runway_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines that each country's longest and shortest runway rest on."""
+    return delivery_audits.trace_extremes(feeds.FeedLoad(_feed_lines(spark, data_dir)))
+
+
+def salvage_rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the sound records of rejected files aside; what the results lack without them."""
+    load = feeds.FeedLoad(_feed_lines(spark, data_dir))
+    loaded = {feed: load.table(feed) for feed in refresh.INPUT_TABLES}
+    salvaged = {feed: catalog.publish_table(load.salvaged_rows(feed), f"salvaged_{feed}")
+                for feed in refresh.INPUT_TABLES}
+    return delivery_audits.missing_from_results(loaded, salvaged)
+
+
 def load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads all three feeds into typed tables and reports files and rows per feed."""
     load = refresh.load_feeds(_feed_lines(spark, data_dir))
@@ -476,6 +490,11 @@ def unmatched_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unmatched_join_keys(runways, airports, countries)
 
 
+def runway_link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runways whose two references to an airport disagree, with the airport they name by id."""
+    return audits.runway_link_conflicts(*_inputs(spark, data_dir, "runways", "airports"))
+
+
 # ---------------------------------------------------------------- reports
 
 

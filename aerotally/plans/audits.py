@@ -4,7 +4,8 @@ The joins never trim or case-fold keys, so dirty keys silently lose rows.
 ``unmatched_join_keys`` lists, for both joins of the runway extremes job,
 every key value that matches nothing, how many rows carry it, and why:
 ``null``, ``near_match`` (it would match after trimming spaces and
-upper-casing) or ``unknown``.
+upper-casing) or ``unknown``.  ``runway_link_conflicts`` lists the runways that the
+join loses or credits to another airport than their numeric reference names.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerotally.operators.joins import bounded_broadcast, skew_safe_join
+from aerotally.plans import models
+
 
 def normalized(key: Column) -> Column:
     return F.upper(F.trim(key))
@@ -45,3 +49,30 @@ def unmatched_join_keys(runways: DataFrame, airports: DataFrame,
     airport_side = _unmatched(airports, "iso_country",
                               countries.select(F.col("code").alias("k")), "airport_country")
     return runway_side.unionByName(airport_side)
+
+
+def runway_link_conflicts(runways: DataFrame, airports: DataFrame) -> DataFrame:
+    """Runways whose ``airport_ref`` names another airport than their ``airport_ident``.
+
+    ``problem`` says what the join by ident makes of them: ``lost`` if no airport has
+    the ident, ``other_airport`` if one has.  Rows with one id are copies and count once.
+    """
+    named = airports.select(F.col("id").alias("ref_id"), F.col("ident").alias("ref_ident"),
+                            F.col("name").alias("ref_name"), F.col("iso_country").alias("ref_country"))
+    links = (runways.where(F.col("airport_ref").isNotNull())
+             .select(F.col("id").alias("runway_id"), "airport_ident", "airport_ref")
+             .dropDuplicates(["runway_id"]))
+    paired = skew_safe_join(links, named.dropDuplicates(["ref_id"]), "airport_ref", "ref_id",
+                            models.MAX_BROADCAST_AIRPORTS, ["runway_id"])
+    conflicts = paired.where(~F.coalesce(F.col("airport_ident") == F.col("ref_ident"), F.lit(False)))
+    # runways without ident match nothing; their own id keeps them off one task
+    key = F.when(F.col("airport_ident").isNotNull(), F.struct(
+        F.col("airport_ident").alias("ident"), F.lit(0).cast("bigint").alias("id"))).otherwise(
+        F.struct(F.lit(None).cast("string").alias("ident"), F.col("runway_id").alias("id")))
+    idents = bounded_broadcast(
+        airports.where(F.col("ident").isNotNull()).select("ident").distinct().select(
+            F.struct("ident", F.lit(0).cast("bigint").alias("id")).alias("known")),
+        models.MAX_BROADCAST_AIRPORTS)
+    return conflicts.withColumn("key", key).join(idents, F.col("key") == F.col("known"), "left").select(
+        "runway_id", F.when(F.col("known").isNull(), "lost").otherwise("other_airport").alias("problem"),
+        "airport_ident", "airport_ref", "ref_ident", "ref_name", "ref_country")

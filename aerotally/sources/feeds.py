@@ -243,14 +243,24 @@ class FeedLoad:
         """The typed rows with the file name they came from."""
         return typed_rows(self.checked, self.status, feed, keep_file=True)
 
-    def delivered_rows(self, feed: str) -> DataFrame:
-        """Typed rows of every delivery that loads, superseded ones too, with
-        file_name, received_at and record_line."""
-        rows = self.checked.where((F.col("feed") == feed) & (F.col("record_line") > 1))
-        return (rows.join(self.status.where("loads").select(*DELIVERY), DELIVERY, "left_semi")
+    def _rows_of(self, feed: str, deliveries: DataFrame) -> DataFrame:
+        """Typed sound records of some deliveries, with file_name, received_at and record_line."""
+        rows = self.checked.where((F.col("feed") == feed) & (F.col("record_line") > 1) & F.col("ok"))
+        return (rows.join(deliveries.select(*DELIVERY), DELIVERY, "left_semi")
                 .select(*DELIVERY, "record_line",
                         *csv_fields.typed_columns(F.col("fields"), schemas.FEED_COLUMNS[feed])))
 
+    def delivered_rows(self, feed: str, latest_only: bool = False) -> DataFrame:
+        """Typed rows of every delivery that loads, superseded ones too unless
+        ``latest_only``, with file_name, received_at and record_line."""
+        return self._rows_of(feed, self.status.where(
+            F.col("loads") & (F.col("latest") if latest_only else F.lit(True))))
+
+    def salvaged_rows(self, feed: str) -> DataFrame:
+        """The sound records of files that are rejected although their header is right."""
+        rows = self._rows_of(feed, self.status.where("latest and header_ok and not loads"))
+        return rows.select(*schemas.column_names(schemas.FEED_COLUMNS[feed]))
+
     def delivered_files(self) -> DataFrame:
         """Every delivery with its feed, whether it loads, and its number of records."""
         rows = self.checked.groupBy(*DELIVERY).agg(
