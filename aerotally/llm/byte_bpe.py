@@ -29,8 +29,14 @@ LONG_TEXT = 1 << 18
 # none looks back, so the text may be cut between them.
 _SAFE_CUT = re.compile(r"(?<=\w)(?=[ \n])")
 
+# Longer runs of white space exhaust the split pattern.  All of a run is one match,
+# but for a last blank that goes with the visible character after it.
+LONG_BLANK = 1 << 18
+_LONG_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+                          rf"{{{LONG_BLANK},}}")
 
-@lru_cache(maxsize=2)
+
+@lru_cache(maxsize=4)
 def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN):
     """The encoding for the bytes of a rank file."""
     import tiktoken
@@ -40,8 +46,7 @@ def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN):
                              mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
 
 
-def pieces(text: str, size: int = LONG_TEXT) -> list[str]:
-    """``text`` in pieces of about ``size`` characters that encode independently."""
+def _cut(text: str, size: int) -> list[str]:
     out, start = [], 0
     while len(text) - start > size:
         cut = _SAFE_CUT.search(text, start + size)
@@ -52,6 +57,28 @@ def pieces(text: str, size: int = LONG_TEXT) -> list[str]:
     return [*out, text[start:]]
 
 
+def pieces(text: str, size: int = LONG_TEXT) -> list[str]:
+    """``text`` in pieces of about ``size`` characters that encode independently.
+
+    A long run of white space is a piece of its own.
+    """
+    out, start = [], 0
+    for run in _LONG_BLANKS.finditer(text) if len(text) > LONG_BLANK else ():
+        end = run.end() - (run.end() < len(text))
+        out += [*_cut(text[start:run.start()], size), text[run.start():end]]
+        start = end
+    return [*out, *_cut(text[start:], size)]
+
+
+def _ids(text: str, ranks: bytes, pattern: str) -> bytes:
+    found = []
+    for piece in pieces(text):
+        blank = len(piece) >= LONG_BLANK - 1 and piece.isspace()
+        encoder = encoding(ranks, r"\s+" if blank else pattern)
+        found.append(np.array(encoder.encode_ordinary(piece), dtype="<u4").tobytes())
+    return b"".join(found)
+
+
 def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """One row per document: ``doc_id`` and ``ids``, little-endian unsigned 32-bit.
 
@@ -61,10 +88,7 @@ def encode(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN) -> Dat
     ranks = shared_file(docs.sparkSession, rank_file)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = encoding(ranks.value, pattern)
-        ids = [b"".join(np.array(encoder.encode_ordinary(piece), dtype="<u4").tobytes()
-                        for piece in pieces(text))
-               for text in batch.column("text").to_pylist()]
+        ids = [_ids(text, ranks.value, pattern) for text in batch.column("text").to_pylist()]
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 

@@ -154,12 +154,24 @@ def _windows(marks: pa.ListScalar, size: int) -> np.ndarray:
     return np.stack([start[row] + place, start[row] + place + size], axis=1).ravel()
 
 
-def drop_repeated(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
+def _kept_text(body: bytes, starts: np.ndarray, gone: np.ndarray, begin: int, end: int) -> bytes:
+    """The text from ``begin`` to ``end`` without its words that are ``gone``.
+
+    Each takes the white space after it along; all else stays as it is.
+    """
+    edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0))
+    cuts = np.append(starts, end)[edges].reshape(-1, 2).tolist()
+    return b"".join(body[a:b] for a, b in zip([begin, *[c[1] for c in cuts]],
+                                              [*[c[0] for c in cuts], end]))
+
+
+def drop_repeated(docs: DataFrame, size: int = WINDOW_WORDS, keep_layout: bool = False) -> DataFrame:
     """The other columns of ``docs`` as ``row``, with ``n_words``, ``n_removed`` and ``kept`` text.
 
     Each word goes that lies in a window of ``size`` words which also starts in
     a document with a smaller id; windows are judged on the input.  Kept words
-    are joined by one blank.  A null text has no words.  Rows that share an id
+    are joined by one blank, or stand as in the text with ``keep_layout``.  A null text
+    has no words.  Rows that share an id
     are one document to the others and are judged each by its own words; a row
     without an id neither loses words nor takes any from others.
     """
@@ -173,11 +185,15 @@ def drop_repeated(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens = word_tokens(batch.column("text"))
         body, out = tokens.data.tobytes(), []
+        offsets = flat(batch.column("text"))[1]
         for k, marked in enumerate(batch.column("marks")):
             a, b = tokens.begins[k], tokens.begins[k + 1]
             gone = covered(_windows(marked, size), b - a)
-            kept = b" ".join([body[s:e] for s, e in zip(tokens.starts[a:b][~gone].tolist(),
-                                                        tokens.ends[a:b][~gone].tolist())])
+            if keep_layout:
+                kept = _kept_text(body, tokens.starts[a:b], gone, offsets[k], offsets[k + 1])
+            else:
+                kept = b" ".join([body[s:e] for s, e in zip(tokens.starts[a:b][~gone].tolist(),
+                                                            tokens.ends[a:b][~gone].tolist())])
             out.append((int(b - a), int(gone.sum()), kept.decode()))
         return pa.RecordBatch.from_arrays(
             [batch.column("row"), *[pa.array(c, t) for c, t in

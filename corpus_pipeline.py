@@ -29,31 +29,45 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told."""
-    return language_id.keep_accepted(docs, language_id.fit(docs))
+    """Drops documents whose language cannot be told.
+
+    Those without text or letters go too.  If no document has a label, there is
+    nothing to tell languages by, and all documents stay.
+    """
+    model = language_id.fit(docs)
+    return language_id.keep_accepted(docs, model) if model else docs
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps lines that many documents share in one of them."""
+    """Keeps lines that many documents share in one of them; a null text becomes empty."""
     return _with_text(docs, line_dedup.drop_shared_lines(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
+    """Keeps one document of each group of near duplicates, and all without words."""
     return minhash.drop_near_duplicates(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes passages that stand already in an earlier document."""
-    return _with_text(docs, substring_dedup.drop_repeated(docs))
+    """Cuts passages that stand already in an earlier document out of the text.
+
+    The rest of the text keeps its lines and blanks; a null text becomes empty.
+    """
+    return _with_text(docs, substring_dedup.drop_repeated(docs, keep_layout=True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs what is left into training sequences: one row per piece, with its ids."""
+    """Packs what is left into training sequences: one row per piece, with its ids.
+
+    An empty or null text is a piece too, of the end id alone.
+    """
     return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 1, MAX_SEQUENCE,
                                   with_ids=True)
 
 
+# Texts between stages are written in row groups of this size, as a task holds one in memory.
+ROW_GROUP_BYTES = 16 << 20
+
 STAGES = [
     ("language ID", identify_language),
     ("line dedup", drop_shared_lines),
@@ -68,6 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        stage(spark, docs, sf_dir).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(
+            f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

@@ -390,3 +390,34 @@ def test_a_common_footer_makes_no_large_group_of_byte_passages(spark):
 def test_suffix_dedup_of_crowded_anchors(docs, texts, monkeypatch):
     monkeypatch.setattr(passages, "CROWDED_MARKS", 0)
     test_suffix_dedup(docs, texts)
+
+
+def test_very_long_white_space_is_encoded(spark):
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    with open(ranks, "rb") as source:
+        encoder = byte_bpe.encoding(source.read())
+    run = 300_000  # the library still manages this one
+    texts = ["a." + " " * run + "b c", "a" + "\n" * run + "b", "a" + " " * run, " " * run + "\tb"]
+    for text in texts:
+        expected = np.array(encoder.encode_ordinary(text), "<u4").tobytes()
+        with open(ranks, "rb") as source:
+            assert byte_bpe._ids(text, source.read(), byte_bpe.SPLIT_PATTERN) == expected
+    long = ["x" + " " * 2_000_000 + "word", "x" + " " * 2_000_000]
+    docs = spark.createDataFrame(list(enumerate(long)), "doc_id long, text string")
+    found = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).orderBy("doc_id").collect()
+    assert [bytes(r["bytes"]).decode() for r in found] == long
+
+
+def test_pipeline_keeps_unlabelled_documents_and_layout(spark):
+    """Made-up documents without labels, with lines and indentation, one passage repeated."""
+    import corpus_pipeline
+
+    passage = prose(91, 30)
+    rows = [(1, None, f"def f(x):\n    return x\n\n{passage}\n  the end "), (2, None, ""),
+            (3, None, None), (4, None, f"  other\n\ttext {passage}\n  and\n more"), (5, None, passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3, 4, 5]
+    left = {r["doc_id"]: r["text"] for r in
+            corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert left == {1: rows[0][2], 2: "", 3: "", 4: "  other\n\ttext and\n more", 5: ""}
