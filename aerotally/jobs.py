@@ -16,7 +16,8 @@ from aerotally.functions.labels import band_label
 from aerotally.functions.schedule import next_weekday_run
 from aerotally.operators import aggregates, checks
 from aerotally.operators.ranking import group_extremes, rank_bands, rank_by_measure
-from aerotally.plans import audits, delivery_audits, history, incremental, models, refresh, reports, views
+from aerotally.plans import (audits, delivery_audits, history, incremental, models, refresh,
+                             reports, views)
 from aerotally.sources import catalog, feeds, tables
 
 # Surface codes a runway row may carry without being reported, compared exactly.

@@ -65,14 +65,13 @@ def runway_link_conflicts(runways: DataFrame, airports: DataFrame) -> DataFrame:
     paired = skew_safe_join(links, named.dropDuplicates(["ref_id"]), "airport_ref", "ref_id",
                             models.MAX_BROADCAST_AIRPORTS, ["runway_id"])
     conflicts = paired.where(~F.coalesce(F.col("airport_ident") == F.col("ref_ident"), F.lit(False)))
-    # runways without ident match nothing; their own id keeps them off one task
-    key = F.when(F.col("airport_ident").isNotNull(), F.struct(
-        F.col("airport_ident").alias("ident"), F.lit(0).cast("bigint").alias("id"))).otherwise(
-        F.struct(F.lit(None).cast("string").alias("ident"), F.col("runway_id").alias("id")))
+    # runways without ident match nothing; the second key keeps them off one task
+    conflicts = conflicts.withColumn("spread", F.when(
+        F.col("airport_ident").isNull(), F.hash("runway_id")).otherwise(0))
     idents = bounded_broadcast(
-        airports.where(F.col("ident").isNotNull()).select("ident").distinct().select(
-            F.struct("ident", F.lit(0).cast("bigint").alias("id")).alias("known")),
+        airports.where(F.col("ident").isNotNull()).select(F.col("ident").alias("airport_ident"))
+        .distinct().withColumn("spread", F.lit(0)).withColumn("known", F.lit(True)),
         models.MAX_BROADCAST_AIRPORTS)
-    return conflicts.withColumn("key", key).join(idents, F.col("key") == F.col("known"), "left").select(
+    return conflicts.join(idents, ["airport_ident", "spread"], "left").select(
         "runway_id", F.when(F.col("known").isNull(), "lost").otherwise("other_airport").alias("problem"),
         "airport_ident", "airport_ref", "ref_ident", "ref_name", "ref_country")

@@ -109,12 +109,14 @@ def runway_coverage(runways: DataFrame, airports: DataFrame, countries: DataFram
     measured.
     """
     measured = (runways.where("length_ft is not null").select(F.col("airport_ident").alias("ident"))
-                .distinct().withColumn("measured", F.lit(True)))
+                .distinct().withColumn("measured", F.lit(True)).withColumn("spread", F.lit(0)))
     located = airports.select("id", "ident", F.col("type").alias("airport_type"), "iso_country").join(
         countries.select(F.col("code").alias("country_code"), F.col("name").alias("country_name")),
         F.col("iso_country") == F.col("country_code"))
+    # airports without ident match nothing; the second key keeps them off one task
+    located = located.withColumn("spread", F.when(F.col("ident").isNull(), F.hash("id")).otherwise(0))
     group = ["country_code", "country_name", "airport_type"]
-    return (located.join(measured, "ident", "left").groupBy(*group, "id")
+    return (located.join(measured, ["ident", "spread"], "left").groupBy(*group, "id")
             .agg(F.coalesce(F.bool_or("measured"), F.lit(False)).alias("measured"))
             .groupBy(*group).agg(F.count("id").alias("airport_count"),
                                  F.count_if("measured").alias("measured_count")))
