@@ -30,7 +30,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75  # links need at least this share of the union in common
 
 # 50 bands of 3 permutations with two values each: a link of exactly 0.75 goes
-# unseen with a probability of 0.00006.
+# unseen with a probability of 0.00006.  Sets of 3 and 4 shingles are worse off, as
+# their least and greatest values depend on each other: about 1 link in 500 or 800.
 BANDS = 50
 BAND_PERMUTATIONS = 3
 
