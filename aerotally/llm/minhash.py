@@ -3,7 +3,9 @@
 Under each permutation of the hashes a document keeps both the smallest and the
 largest value, so half the permutations give a signature of the same length.
 Documents that agree in a band of it are candidates; every link between them is
-confirmed on the sets themselves.
+confirmed on the sets themselves.  Small sets have too few values to choose from
+for that, so two of them are candidates when they share one of their rarest shingles,
+which all linked sets do.
 
 No group is ever compared in full.  Equal sets are one node.  Each node is first
 compared with the smallest node of a band it shares; only nodes that are then
@@ -30,10 +32,11 @@ SHINGLE_WORDS = 5
 PERCENT = 75  # links need at least this share of the union in common
 
 # 50 bands of 3 permutations with two values each: a link of exactly 0.75 goes
-# unseen with a probability of 0.00006.  Sets of 3 and 4 shingles are worse off, as
-# their least and greatest values depend on each other: about 1 link in 500 or 800.
+# unseen with a probability below 0.0001 if a set has more than SMALL_SET shingles.
+# Links between smaller sets are all found.
 BANDS = 50
 BAND_PERMUTATIONS = 3
+SMALL_SET = 32
 
 # Nodes whose signatures agree in less than this share cannot reach 0.75
 # (six standard deviations for 300 values).
@@ -102,7 +105,11 @@ def _version() -> Column:
 
 
 def _describe(docs: DataFrame) -> DataFrame:
-    """Per document its set's size, a 128-bit key of the set, bands and signature."""
+    """Per document its set's size, a 128-bit key of the set, bands and signature.
+
+    ``few`` has the whole set if it is small, but not of one or two shingles:
+    these are linked with equal sets only.
+    """
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingles(batch.column("text"))
         full = [s for s in sets if len(s)]
@@ -112,15 +119,38 @@ def _describe(docs: DataFrame) -> DataFrame:
             bands, signature = next(found) if len(own) else (np.zeros(0), np.zeros(0))
             rows.append((len(own), int(own.sum().view(np.int64)),
                          int(mix(own ^ np.uint64(7)).sum().view(np.int64)),
-                         bands.tobytes(), signature.tobytes()))
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+                         bands.tobytes(), signature.tobytes(),
+                         own.view(np.int64) if 2 < len(own) <= SMALL_SET else None))
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(),
+                 pa.list_(pa.int64())]
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("version"),
              *[pa.array(c, t) for c, t in zip(zip(*rows), kinds)]],
-            ["doc_id", "version", "n_shingles", "key1", "key2", "bands", "signature"])
+            ["doc_id", "version", "n_shingles", "key1", "key2", "bands", "signature",
+             "few"])
 
     return map_slices(id_text(docs, _version()), run, "doc_id long, version long, n_shingles long, "
-                      "key1 long, key2 long, bands binary, signature binary")
+                      "key1 long, key2 long, bands binary, signature binary, few array<long>")
+
+
+def _rare_shingles(nodes: DataFrame) -> DataFrame:
+    """``node`` and as ``band`` the rarest shingles of its set, for small sets.
+
+    Linked sets have at least PERCENT of each in common.  So with shingles in one
+    order, here by the number of sets that hold them, the first common one is among
+    the rest and one more of either set.  Shingles of a single set lead nowhere.
+    """
+    held = nodes.select("node", "n_shingles", F.explode("few").alias("shingle"))
+    times = held.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1") \
+        .withColumnRenamed("shingle", "repeated")
+    found = skew_safe_join(held, times, "shingle", "repeated", BROADCAST_IDS, ["node"]) \
+        .groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list(
+            F.struct("times", "shingle"))).alias("shared"))
+    leading = F.col("n_shingles") - F.ceil(F.col("n_shingles") * PERCENT / 100) + 1
+    alone = F.col("n_shingles") - F.size("shared")
+    return found.select("node", F.explode(F.slice(
+        "shared", F.lit(1), F.greatest(leading - alone, F.lit(0)).cast("int"))).alias("rare")) \
+        .select("node", F.col("rare.shingle").alias("band"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -192,20 +222,17 @@ def _dealt(rows: DataFrame) -> DataFrame:
                                            last.alias("last"))
 
 
-def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame,
-            sets: DataFrame | None = None) -> DataFrame:
-    """Pairs that share a band, are in different groups and may be linked: ``a``, ``b``.
+def _across(dealt: DataFrame, nodes: DataFrame, sets: DataFrame | None = None) -> DataFrame:
+    """Pairs of :func:`_dealt` nodes in different groups that may be linked: ``a``, ``b``.
 
     Without ``sets`` only the pair that agrees most for each node, else all.
     """
     best_only = sets is None
-    if best_only:
-        marked = nodes.select("node", "n_shingles", "signature", F.lit(b"").alias("sketch"))
-    else:
-        marked = nodes.select("node", "n_shingles", "signature").join(
+    marked = nodes.select("node", "n_shingles", "signature", F.lit(b"").alias("sketch"))
+    if not best_only:
+        marked = marked.drop("sketch").join(
             sets.select("node", F.substring("shingles", 1, 8 * SKETCH).alias("sketch")), "node")
-    rows = members.select("band", "node").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    dealt = (_dealt(rows).join(marked, "node")
+    dealt = (dealt.join(marked, "node")
              .select("band", "node", "root", "n_shingles", "signature", "sketch", "own",
                      F.explode(F.sequence(F.lit(0), "last")).alias("other"))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
@@ -231,7 +258,10 @@ def _across(members: DataFrame, nodes: DataFrame, labels: DataFrame,
             agreement = (marks[rest] == marks[k]).mean(axis=1)
             if best_only and len(rest):
                 rest, agreement = rest[[agreement.argmax()]], agreement[[agreement.argmax()]]
-            rest, agreement = (v[agreement >= LEAST_AGREEMENT] for v in (rest, agreement))
+            near = agreement >= LEAST_AGREEMENT
+            if not best_only:
+                near |= size[rest] <= SMALL_SET  # their sketches are whole sets
+            rest, agreement = rest[near], agreement[near]
             if not best_only and len(rest):
                 fits = _linkable(rows, last, k, rest)
                 rest, agreement = rest[fits], agreement[fits]
@@ -274,16 +304,17 @@ def _grouped(docs: DataFrame) -> DataFrame:
     A node is a set, named by the number of a row that has it: ids may repeat.
     """
     described = durable(_describe(docs).withColumn("number", F.monotonically_increasing_id()))
-    nodes = (described.where("n_shingles > 0 and doc_id is not null")
+    nodes = durable(described.where("n_shingles > 0 and doc_id is not null")
              .groupBy("n_shingles", "key1", "key2")
              .agg(F.min(F.struct("doc_id", "version", "number")).alias("least"),
-                  F.first("bands").alias("bands"), F.first("signature").alias("signature"))
+                  *[F.first(c).alias(c) for c in ("bands", "signature", "few")])
              .select("n_shingles", "key1", "key2", F.col("least.number").alias("node"),
-                     "least.doc_id", "least.version", "bands", "signature"))
+                     "least.doc_id", "least.version", "bands", "signature", "few"))
     place = F.posexplode(F.sequence(F.lit(1), F.lit(8 * BANDS), F.lit(8)))
     bands = (nodes.select("node", "bands", place.alias("number", "at"))
              .select("node", F.expr("conv(hex(substring(bands, at, 8)), 16, -10)").cast("long")
-                     .alias("band")))
+                     .alias("band"))
+             .union(_rare_shingles(nodes)))
     crowded = bands.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")) \
         .where("first < last").select("band", "first")
     members = durable(bands.join(crowded, "band"))
@@ -294,7 +325,10 @@ def _grouped(docs: DataFrame) -> DataFrame:
     links = _confirmed(stars.select(F.col("node").alias("a"), F.col("first").alias("b")), sets)
     labels = roots(links)
     for compared in (None, None, sets):  # most groups have met before all pairs are asked for
-        links = durable(_confirmed(_across(members, nodes, labels, compared), sets))
+        rooted = members.select("band", "node").join(labels, "node", "left") \
+            .withColumn("root", F.coalesce("root", "node"))
+        members = durable(_dealt(rooted))  # a band whose nodes have met is done with
+        links = durable(_confirmed(_across(members, nodes, compared), sets))
         if not links.isEmpty():
             labels = merge(labels, links)
     rooted = durable(nodes.select("n_shingles", "key1", "key2", "node", "doc_id")

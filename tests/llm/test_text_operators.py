@@ -124,6 +124,36 @@ def test_near_duplicates(docs, texts):
     assert minhash.near_duplicates(empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("count", [7, 12, 24])
+def test_all_links_between_short_texts_are_found(spark, count):
+    rng = np.random.default_rng(count)
+    own = [" ".join(map(str, rng.integers(0, 10**6, count))) for _ in range(10_000)]  # made-up words
+    added = (count - 4) // 3  # as many more words as leave 0.75 or more in common
+    more = [text + "".join(f" {w}" for w in rng.integers(0, 10**6, added)) for text in own]
+    docs = spark.createDataFrame(list(enumerate(own + more)), "doc_id long, text string") \
+        .repartition(8)
+    missed = minhash.near_duplicates(docs).where(f"component_id <> doc_id % {len(own)}")
+    assert missed.count() == 0
+
+
+def test_short_texts_with_a_common_phrase_are_linked_exactly(spark):
+    phrase = "thank you for the kind words about"  # three shingles that all texts share
+    texts = {i: f"{phrase} w{i // 4} " + " ".join(f"x{i // 4}" for _ in range(i % 4))
+             for i in range(2000)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(8)
+    sets = {i: {tuple(words(t)[p:p + 5]) for p in range(len(words(t)) - 4)}
+            for i, t in texts.items()}
+    found = {r["doc_id"]: r["component_id"] for r in minhash.near_duplicates(docs).collect()}
+    for first in range(0, 2000, 4):  # texts of different fours have at most 3 of 5 in common
+        root = {i: i for i in range(first, first + 4)}
+        for i in root:
+            for j in range(i + 1, first + 4):
+                if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                    root = {k: min(root[i], root[j]) if v in (root[i], root[j]) else v
+                            for k, v in root.items()}
+        assert {i: found[i] for i in root} == root
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 30)] + [(100, k) for k in range(101, 120)] + [(7, 7)]
     found = dict(map(tuple, components.roots(
