@@ -104,9 +104,12 @@ def write(docs: DataFrame, vocabulary_file: str, folder: str, end_id: int = 0) -
     """
     spark = docs.sparkSession
     vocabulary = shared_file(spark, vocabulary_file)
-    sample = (docs.withColumn("text", F.substring("text", 1, SAMPLE_CHARS))
-              .select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "text")
-              .limit(SAMPLE_DOCUMENTS))
+    # Ids below a threshold of their hash, so that few more than the sample are sorted.
+    share = min(1.0, 2 * SAMPLE_DOCUMENTS / max(docs.count(), 1))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 33)  # below 2**31
+    sample = (docs.where(place < F.lit(int(share * 2**31)))
+              .select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+              .orderBy(place, "text").limit(SAMPLE_DOCUMENTS))
     content = train_dictionary([row["ids"] for row in
                                 encode(sample, vocabulary_file, end_id).collect()])
     digest = hashlib.sha256(content).hexdigest()
