@@ -13,6 +13,7 @@ again go on as passages of one window, each with its own hash as anchor.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -204,8 +205,9 @@ def occurs_again(bits: bytes, anchors: np.ndarray) -> np.ndarray:
 
 
 def _contents(column: pa.Array, tokenize: Callable[[pa.Array], Tokens], bits: Filters,
-              length: int, anchor: int) -> tuple[Passages, list[bytes]]:
-    """The passages with repeated anchors and the bytes they span."""
+              length: int, anchor: int) -> tuple[Passages, list[bytes], np.ndarray]:
+    """The passages with repeated anchors, the bytes they span, and each one's first
+    token in its document."""
     tokens = tokenize(column)
     found = find_passages(tokens, length, anchor)
     found = found.where(occurs_again(bits.anchors, found.anchor))
@@ -218,14 +220,14 @@ def _contents(column: pa.Array, tokenize: Callable[[pa.Array], Tokens], bits: Fi
     last = found.start + found.windows + length - 2
     texts = [body[a:b] for a, b in zip(tokens.starts[found.start].tolist(),
                                        tokens.ends[last].tolist())]
-    return found, texts
+    return found, texts, found.start - tokens.begins[found.document]
 
 
 def passages(docs: DataFrame, tokenize: Callable[[pa.Array], Tokens], bits, length: int,
              anchor: int, normalize: Callable[[bytes], bytes]) -> DataFrame:
     """Distinct passages by anchor: ``anchor``, ``content``, ``first`` document, ``times``."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, texts = _contents(batch.column("text"), tokenize, bits.value, length, anchor)
+        found, texts, _ = _contents(batch.column("text"), tokenize, bits.value, length, anchor)
         ids = batch.column("doc_id").to_numpy()[found.document]
         seen: dict[bytes, list] = {}
         for doc_id, key, text in zip(ids.tolist(), found.anchor.tolist(), texts):
@@ -252,26 +254,23 @@ def places(docs: DataFrame, tokenize: Callable[[pa.Array], Tokens], bits, length
     """Where the passages stand: ``doc_id``, ``version`` (a hash of the text, which
     tells apart rows that repeat an id), ``start`` (token of the document) and keys."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        column = batch.column("text")
-        found, texts = _contents(column, tokenize, bits.value, length, anchor)
-        begins = tokenize(column).begins
+        found, texts, start = _contents(batch.column("text"), tokenize, bits.value, length, anchor)
+        keys = content_keys([normalize(t) for t in texts])
         return pa.RecordBatch.from_arrays(
             [pa.array(batch.column("doc_id").to_numpy()[found.document]),
              pa.array(batch.column("version").to_numpy()[found.document]),
-             pa.array(found.start - begins[found.document]),
-             pa.array([normalize(t) for t in texts], pa.binary())],
-            ["doc_id", "version", "start", "content"])
+             pa.array(start), pa.array(keys[:, 0]), pa.array(keys[:, 1])],
+            ["doc_id", "version", "start", "key1", "key2"])
 
     return map_slices(docs.withColumn("version", F.hash("text")), run,
-                      "doc_id long, version int, start long, content binary",
-                      max_bytes=_SLICE_BYTES).select(
-        "doc_id", "version", "start", *content_key())
+                      "doc_id long, version int, start long, key1 long, key2 long",
+                      max_bytes=_SLICE_BYTES)
 
 
-def content_key() -> list:
-    """128 bits that stand for a passage's content."""
-    return [F.xxhash64("content").alias("key1"),
-            F.xxhash64(F.lit(1), F.reverse(F.hex("content"))).alias("key2")]
+def content_keys(contents: list[bytes]) -> np.ndarray:
+    """128 bits that stand for each passage's content, as two columns."""
+    digests = b"".join([hashlib.blake2b(c, digest_size=16).digest() for c in contents])
+    return np.frombuffer(digests, "<i8").reshape(-1, 2)
 
 
 def by_anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.batches import map_slices, others
-from aerotally.llm.passages import (Tokens, by_anchor, content_key, covered, passages,
+from aerotally.llm.passages import (Tokens, by_anchor, content_keys, covered, passages,
                                     places, repeated_anchors)
 from aerotally.llm.words import flat, span_hashes, word_spans
 
@@ -121,14 +121,14 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for group in by_anchor(batches):
-            rows += [(r["key1"], r["key2"], held) for r, held in earliest_holders(group, size)]
+            rows += [(r["content"], held) for r, held in earliest_holders(group, size)]
             if len(rows) > 10_000:
                 yield _holder_batch(rows)
                 rows = []
         if rows:
             yield _holder_batch(rows)
 
-    holders = (passages(docs, *args).select("*", *content_key()).sortWithinPartitions("anchor")
+    holders = (passages(docs, *args).sortWithinPartitions("anchor")
                .mapInArrow(run, "key1 long, key2 long, holders array<long>"))
     bits = F.aggregate(F.reverse("holders"), F.lit(0), lambda mask, held: (
         mask * 2 + (held < F.col("doc_id")).cast("int")))  # at most 9 windows
@@ -140,9 +140,11 @@ def repeated_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
 
 
 def _holder_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64())]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
-                                      ["key1", "key2", "holders"])
+    contents, holders = zip(*rows)
+    keys = content_keys(contents)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(holders, pa.list_(pa.int64()))],
+        ["key1", "key2", "holders"])
 
 
 def _windows(marks: pa.ListScalar, size: int) -> np.ndarray:

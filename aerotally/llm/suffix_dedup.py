@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerotally.llm.batches import map_slices, others
-from aerotally.llm.passages import (Tokens, by_anchor, content_key, covered, passages, places,
+from aerotally.llm.passages import (Tokens, by_anchor, content_keys, covered, passages, places,
                                     repeated_anchors)
 from aerotally.llm.words import flat, mix
 
@@ -142,9 +142,9 @@ def _judge(rows: list[dict], length: int) -> pa.RecordBatch:
         at += size + 1
     out += [[0, len(row["content"])] for row in whole]
     rows += whole
+    keys = content_keys([r["content"] for r in rows])
     return pa.RecordBatch.from_arrays(
-        [pa.array([r["key1"] for r in rows], pa.int64()),
-         pa.array([r["key2"] for r in rows], pa.int64()), pa.array(out, pa.list_(pa.int64()))],
+        [pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(out, pa.list_(pa.int64()))],
         ["key1", "key2", "ranges"])
 
 
@@ -178,7 +178,7 @@ def repeated_ranges(docs: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
         if shard:
             yield _judge(shard, length)
 
-    found = (passages(docs, *args).select("*", *content_key()).sortWithinPartitions("anchor")
+    found = (passages(docs, *args).sortWithinPartitions("anchor")
              .mapInArrow(run, "key1 long, key2 long, ranges array<long>")
              .where(F.size("ranges") > 0))
     moved = F.transform("ranges", lambda place: place + F.col("start"))
