@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerotally.llm import collision_search, collocations, queries, whitening
+from aerotally.llm.passages import occurs_again
 
 
 def embeddings(spark, folder):
@@ -161,3 +162,17 @@ def test_collocations_that_the_sample_misses(spark):
     found = collocations.collocations(docs, longest=4, limit=15)
     assert sorted(map(tuple, found.collect())) == mined([r[1:3] for r in rows], longest=4, limit=15)
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_a_filter_of_phrases_takes_few_jobs_on_many_partitions(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before, jobs = spark.conf.get(setting), spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.conf.set(setting, "false")  # all 8 shuffle partitions stay
+    try:
+        earlier = set(jobs(None))
+        bits = collocations._filter(spark.range(1000).select(F.col("id").alias("key")))
+        taken = set(jobs(None)) - earlier
+    finally:
+        spark.conf.set(setting, before)
+    assert occurs_again(bits, np.arange(2000)).tolist() == [True] * 1000 + [False] * 1000
+    assert len(taken) <= 3
