@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from aerotally.llm.batches import map_slices
 from aerotally.llm.words import mix, window_hashes
+from aerotally.session import shuffles_freed
 
 # Bits of the filter of repeated anchors that is sent to all executors.  It has
 # this size for any input; a fuller one lets more passages through, no fewer.
@@ -137,13 +138,15 @@ def _occurrences(keys: np.ndarray, ids: np.ndarray, marks: np.ndarray,
 def filter_bits(keys: DataFrame) -> dict[int, np.ndarray]:
     """Bit filters of ``keys``, one for each ``number``.
 
-    They come to the driver in one job, whatever the number of partitions.
+    They come to the driver in one job, whatever the number of partitions, and
+    the shuffle files behind them go with it.
     """
     bit = F.pmod("key", F.lit(FILTER_BITS))
-    rows = (keys.select("number", (bit / _ROW_BITS).cast("int").alias("row"),
-                        (bit % _ROW_BITS).alias("bit"))
-            .groupBy("number", "row").agg(F.bitmap_construct_agg("bit").alias("bits"))
-            .collect())  # at most FILTER_BITS / _ROW_BITS rows of 4 KB a filter
+    with shuffles_freed(keys.sparkSession):
+        rows = (keys.select("number", (bit / _ROW_BITS).cast("int").alias("row"),
+                            (bit % _ROW_BITS).alias("bit"))
+                .groupBy("number", "row").agg(F.bitmap_construct_agg("bit").alias("bits"))
+                .collect())  # at most FILTER_BITS / _ROW_BITS rows of 4 KB a filter
     filters: dict[int, np.ndarray] = {}
     for row in rows:
         part = np.frombuffer(row["bits"], np.uint8)

@@ -6,6 +6,9 @@ Nothing here is required: every job takes an existing ``SparkSession``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
@@ -69,6 +72,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark delete the shuffle files of each query built and run in the block when it ends.
+
+    Otherwise they stay on disk until the driver collects its garbage.  Results
+    must be taken whole in the block, not row by row after it.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def durable(df):
     """Materializes ``df`` in the checkpoint folder and cuts its lineage.
 
