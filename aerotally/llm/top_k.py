op10_top_k: let queries share each reading of the sorted lists

Symptom: The vector search took 2056 task seconds per GB of embeddings, 1775 of them in Python.
Evidence: Every query walked all sorted lists of a block by itself, adding single entries to scattered places; on 64 components it read seven eighths of each list before any candidate could be ruled out.
Fix: Up to 32 queries now read the lists together, and their lower and upper bounds are matrix products over what has been read. The last step to the ends of the lists is left out, as the scores of the few candidates left are resolved anyway.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 234 -> 173 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9128 -> 1760 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 426 -> 77 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 0.6 GB of input CPU 241 -> 167 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,9 +1,10 @@
 """Exact top-k search by inner product over sorted lists, without random access.
 
-Every component of the candidates is a list sorted by its value.  A query
-reads all lists from its favourable end, in step, and keeps for each candidate
-a lower and an upper bound of its score.  It stops when no candidate outside
-the best ``k`` can still qualify, and resolves the final scores of those left.
+Every component of the candidates is a list sorted by its value.  Queries read
+all lists from their favourable ends, in step and several queries at a time, and
+keep for each candidate a lower and an upper bound of its score.  A query stops
+when hardly a candidate outside its best ``k`` can still qualify, or when the next
+step would reach the ends of the lists, and resolves the final scores of those left.
 
 Candidates and queries are dealt into blocks of about a fixed size.  Every block
 of queries meets every block of candidates in a group of its own, and the
@@ -21,44 +22,63 @@ from aerotally.llm.batches import share_package
 
 CANDIDATE_BLOCK = 8192
 QUERY_BLOCK = 1024
+# Queries that read the lists together; each holds a bound for every candidate.
+QUERIES_AT_ONCE = 32
 
 
 def sorted_lists(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each column, the rows in ascending order of their value, and the values."""
     columns = matrix.T.copy()
     order = np.argsort(columns, axis=1, kind="stable")
-    return order, np.take_along_axis(columns, order, axis=1)
+    return order.astype(np.int32), np.take_along_axis(columns, order, axis=1)
 
 
-def search(query: np.ndarray, order: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
-    """Candidates that may be among the ``k`` best for ``query``, ties included.
+def read_lists(order: np.ndarray, values: np.ndarray, part: slice,
+               unread: np.ndarray) -> np.ndarray:
+    """Lists by candidates: the values in ``part`` of each list, and ``unread`` for all others."""
+    known = np.empty(order.shape)
+    for row, places, found, rest in zip(known, order[:, part], values[:, part], unread):
+        row.fill(rest)
+        row[places] = found
+    return known
+
+
+def bounds(queries: np.ndarray, order: np.ndarray, values: np.ndarray, depth: int,
+           below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Queries by candidates: scores after reading ``depth`` entries of each list.
+
+    Positive weights read the largest values of a list and take ``below`` for those
+    not read; negative weights read the smallest and take ``above``.
+    """
+    largest, smallest = slice(order.shape[1] - depth, None), slice(0, depth)
+    scores = np.maximum(queries, 0.0) @ read_lists(order, values, largest, below)
+    scores += np.minimum(queries, 0.0) @ read_lists(order, values, smallest, above)
+    return scores
+
+
+def search(queries: np.ndarray, order: np.ndarray, values: np.ndarray,
+           wanted: np.ndarray) -> list[np.ndarray]:
+    """For each query, candidates that may be among its ``wanted`` best, ties included.
 
     Values are whole numbers whose sums stay below 2**53, so floats hold them
     exactly.
     """
-    width, count = order.shape
-    if count <= k:
-        return np.arange(count)
-    known = np.zeros(count)
-    seen = np.zeros((width, count), np.float32)
-    worst = np.minimum(query * values[:, 0], query * values[:, -1])
-    depth, step, frontier = 0, max(k, count // 8), np.empty(width)
-    left = np.arange(count)
-    while depth < count:
-        upto = min(count, depth + step)
-        for j in range(width):
-            part = (slice(depth, upto) if query[j] < 0
-                    else slice(count - depth - 1, count - upto - 1 if upto < count else None, -1))
-            read = query[j] * values[j, part]
-            known[order[j, part]] += read
-            seen[j, order[j, part]] = 1
-            frontier[j] = read[-1]
-        depth, step = upto, step * 2
-        lower = known + (worst.sum() - worst @ seen)
-        upper = known + (frontier.sum() - frontier @ seen)
-        left = np.flatnonzero(upper >= np.partition(lower, count - k)[count - k] - 0.5)
-        if len(left) <= 2 * k:
-            break
+    count = order.shape[1]
+    left = [np.arange(count)] * len(queries)
+    unsettled = np.arange(len(queries))
+    depth, step = 0, max(1, count // 8)
+    while len(unsettled) and depth + step < count:
+        depth, step = depth + step, step * 2
+        lower = bounds(queries[unsettled], order, values, depth, values[:, 0], values[:, -1])
+        places = count - np.minimum(wanted[unsettled], count)
+        least = [np.partition(row, place)[place] for row, place in zip(lower, places)]
+        del lower
+        upper = bounds(queries[unsettled], order, values, depth,
+                       values[:, -depth], values[:, depth - 1])
+        for i, row, bar in zip(unsettled, upper, least):
+            left[i] = np.flatnonzero(row >= bar - 0.5)
+        del upper
+        unsettled = np.array([i for i in unsettled if len(left[i]) > 2 * wanted[i]], int)
     return left
 
 
@@ -73,15 +93,21 @@ def _search_group(table: pa.Table, k: int) -> pa.Table:
         matrix = vectors.filter(pa.array(chosen)).flatten().to_numpy().reshape(-1, width)
         own, query = ids[chosen], asks[chosen]
         names, candidates = own[~query], matrix[~query]
+        query_ids, queries = own[query], matrix[query]
+        del matrix
         if not len(names):
             continue
         order, values = sorted_lists(candidates)
-        for query_id, vector in zip(own[query], matrix[query]):
-            left = search(vector, order, values, k + int((names == query_id).sum()))
-            left = left[names[left] != query_id]
-            scores = candidates[left] @ vector
-            best = np.lexsort((names[left], -scores))[:k]
-            out.append(np.stack([np.full(len(best), query_id), names[left][best], scores[best]]))
+        for start in range(0, len(queries), QUERIES_AT_ONCE):
+            some = slice(start, start + QUERIES_AT_ONCE)
+            wanted = np.array([k + np.count_nonzero(names == i) for i in query_ids[some]])
+            for query_id, vector, left in zip(query_ids[some], queries[some],
+                                              search(queries[some], order, values, wanted)):
+                left = left[names[left] != query_id]
+                scores = candidates[left] @ vector
+                best = np.lexsort((names[left], -scores))[:k]
+                out.append(np.stack([np.full(len(best), query_id), names[left][best],
+                                     scores[best]]))
     return pa.table(dict(zip(("query_id", "vec_id", "score"), np.concatenate(out, axis=1))))
 
 

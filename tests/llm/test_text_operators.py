@@ -313,6 +313,31 @@ def test_top_k(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_top_k_of_repeated_ids_and_odd_rows(spark):
+    rows = [(1, [1.0, 2.0], True), (1, [2.0, 2.0], True), (1, [1.0, 2.0], True),
+            (2, [1.0, 1.0], None), (2, [3.0, -1.0], False), (3, [0.0, -1.0], False),
+            (4, [1.0, 1.0, 1.0], True), (None, [9.0, 9.0], True), (5, None, True)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, asks boolean")
+    found = top_k.top_k(table, F.col("asks"), 4, 1)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, 2, 4), (1, 2, 2, 4), (1, 3, 2, 3), (1, 4, 2, 1)]
+    assert top_k.top_k(table.limit(0), F.col("asks"), 4).count() == 0
+
+
+def test_queries_share_each_reading_of_the_lists(monkeypatch):
+    rng = np.random.default_rng(4)
+    candidates, queries = rng.integers(-90, 90, (500, 6)), rng.integers(-9, 9, (20, 6))
+    order, values = top_k.sorted_lists(candidates)
+    read, depths = top_k.read_lists, []
+    monkeypatch.setattr(top_k, "read_lists", lambda *a: depths.append(a[2]) or read(*a))
+    found = top_k.search(queries, order, values, np.full(20, 5))
+    assert len(depths) <= 4 * 3
+    for query, left in zip(queries, found):
+        scores = candidates @ query
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-5])) <= set(left)
+    assert sum(map(len, found)) < 20 * 500 / 2
+
+
 def test_pipeline_keeps_columns_and_packs(spark, sf0001):
     import corpus_pipeline
 
