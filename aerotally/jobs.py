semi_join_groups: bound the number of countries instead of computing the ranking to count them

Symptom: Keeping the ranked runways of countries with two or more wrote 216 MB of shuffle and read 318 MB for 0.07 GB of input.
Evidence: The list of countries to keep is broadcast only when proven short. The proof was a count of that list, which joined and ranked every runway once more and wrote 48 MB in its largest stage.
Fix: A ranked runway's country always stands in the countries table, so the row count of that table now bounds the list. Without a known bound, groups are still counted before a broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 916 -> 669 s, shuffle 4.31 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3346 -> 2127 s, shuffle 25.68 -> 14.18 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 3.10 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 885 -> 653 s, shuffle 4.20 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.51 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 344 -> 336 MB.

@@ -188,7 +188,8 @@ def having_min_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semi_join_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.qualifying_runways(_ranked(spark, data_dir), 2)
+    (countries,) = _inputs(spark, data_dir, "countries")
+    return models.qualifying_runways(_ranked(spark, data_dir), countries, 2)
 
 
 def filter_rank_one(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int, at_most: int | None = None) -> DataFrame:
     """Marks ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
     A larger side is returned unhinted, so the planner and adaptive execution
     pick a shuffle join instead of shipping an unbounded table to every executor.
+    ``at_most`` is what ``df`` is known to hold at most; without it, ``df`` is
+    computed once just to count it.
     """
-    if df.count() <= max_rows:
+    if (df.count() if at_most is None else at_most) <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -28,18 +30,20 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Co
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def keep_groups(df: DataFrame, by: list[str], min_rows: int) -> DataFrame:
+def keep_groups(df: DataFrame, by: list[str], min_rows: int,
+                most_groups: int | None = None) -> DataFrame:
     """Rows of ``df`` whose group (by ``by``, nulls alike) has at least ``min_rows`` rows.
 
     The group sizes come from a partial aggregation, so a huge group costs one
     counter per task, and the qualifying keys (one row per group) are semi-joined
     back: no row is multiplied and only ``df``'s columns survive.  The keys are
-    broadcast when a count proves them few, so ``df`` is not shuffled
-    and a hot group does not land on one task.
+    broadcast when they are proven few, so ``df`` is not shuffled
+    and a hot group does not land on one task.  The proof is ``most_groups``,
+    a known bound of the number of groups, or else a count.
     """
     keys = (df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
             .where(F.col("_rows") >= min_rows).select(*by))
-    keys = bounded_broadcast(keys, MAX_BROADCAST_KEYS)
+    keys = bounded_broadcast(keys, MAX_BROADCAST_KEYS, most_groups)
     return df.join(keys, null_safe_match(df, keys, by), "left_semi")
 
 

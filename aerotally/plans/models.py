@@ -308,9 +308,14 @@ def runway_extremes(runways: DataFrame, airports: DataFrame, countries: DataFram
     return sort_extremes(extremes_from_idents(runways, airports, countries, min_runways))
 
 
-def qualifying_runways(ranked: DataFrame, min_runways: int = 2) -> DataFrame:
-    """Ranked runways of countries with at least ``min_runways`` of them; no row multiplied."""
-    return keep_groups(ranked, ["iso_country"], min_runways)
+def qualifying_runways(ranked: DataFrame, countries: DataFrame,
+                       min_runways: int = 2) -> DataFrame:
+    """Ranked runways of countries with at least ``min_runways`` of them; no row multiplied.
+
+    Each ranked runway has its country in ``countries``, so the short count of that
+    table bounds the number of groups and the ranking is not computed to count them.
+    """
+    return keep_groups(ranked, ["iso_country"], min_runways, countries.count())
 
 
 def first_ranked(ranked: DataFrame, rank_column: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from aerotally.operators.joins import skew_safe_join
+from aerotally.operators.joins import keep_groups, skew_safe_join
 from aerotally.plans import models
 from tests.helpers import bag
 
@@ -53,3 +53,18 @@ def test_runway_airport_join_salted_path_matches(spark):
     got = models._runways_to_airports(big, airports, max_broadcast_rows=0)
     assert bag(got.collect()) == bag(expected.select(*got.columns).collect())
 
+
+
+def test_kept_groups_are_not_counted_when_their_number_is_bounded(spark, monkeypatch):
+    rows = [("A", 1), ("A", 1), ("B", 2), (None, 3), (None, 4), ("", 5)]
+    df = spark.createDataFrame(rows, "country string, n int")
+    expected = bag(keep_groups(df, ["country"], 2).collect())
+    assert expected == bag([("A", 1), ("A", 1), (None, 3), (None, 4)])
+
+    def counted(self):
+        raise AssertionError("the groups were computed only to count them")
+
+    monkeypatch.setattr(type(df), "count", counted)
+    for most_groups in (4, 10_000_000):
+        assert bag(keep_groups(df, ["country"], 2, most_groups).collect()) == expected
+    assert keep_groups(df.limit(0), ["country"], 2, 0).collect() == []
