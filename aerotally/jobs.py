union_all: take the longest and shortest runways from one ranking

Symptom: Stacking each country's longest and shortest runway wrote 133 MB of shuffle and read 244 MB for 0.07 GB of input, though 462 rows come out.
Evidence: Each half of the union read the shuffled runways and numbered them again, only to keep one row a country.
Fix: The ranking runs once and the rows that are first either way, at most two a country, are stored in the checkpoint folder; both halves read those. The job now needs spark.checkpoint.dir, as the country rankings do.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 506 -> 481 s, shuffle 2.01 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 352 -> 336 MB; at 6 GB of input CPU 1750 -> 1251 s, shuffle 11.90 -> 10.36 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 1 GB of input CPU 474 -> 511 s, shuffle 1.95 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 352 -> 336 MB.

@@ -18,6 +18,7 @@ from aerotally.operators import aggregates, checks
 from aerotally.operators.ranking import group_extremes, rank_bands, rank_by_measure
 from aerotally.plans import (audits, delivery_audits, history, incremental, models, refresh,
                              reports, views)
+from aerotally.session import durable
 from aerotally.sources import catalog, feeds, tables
 
 # Surface codes a runway row may carry without being reported, compared exactly.
@@ -204,9 +205,14 @@ def literal_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's longest and shortest measured runway, stacked with duplicates.
+
+    Two rows a country at most are stored, so both halves come from one ranking.
+    """
     ranked = _ranked(spark, data_dir)
-    return models.first_ranked(ranked, "longest_rank").unionByName(
-        models.first_ranked(ranked, "shortest_rank"))
+    ends = durable(ranked.where((F.col("longest_rank") == 1) | (F.col("shortest_rank") == 1)))
+    return models.first_ranked(ends, "longest_rank").unionByName(
+        models.first_ranked(ends, "shortest_rank"))
 
 
 def runway_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from aerotally import schemas
+from aerotally import jobs, schemas
 from aerotally.operators.ranking import group_extremes
 from aerotally.plans import models
 from aerotally.sources import tables
@@ -38,6 +38,16 @@ def test_copies_ties_and_odd_ids_are_numbered(spark):
     assert bag(models.number_runways(base).collect()) == bag(both_windows(base).collect())
 
 
+def test_both_ends_come_from_one_ranking(spark, odd):
+    ranked = jobs.ranked_runways(spark, odd)
+    expected = ranked.where("longest_rank = 1").collect() + ranked.where("shortest_rank = 1").collect()
+    ends = jobs.union_all(spark, odd)
+    assert bag(ends.collect()) == bag(expected)
+    assert ends.columns == ranked.columns
+    plan = ends._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Exchange" not in plan
+
+
 def test_group_extremes_equals_window_form(spark, odd):
     runways = tables.read_runways(spark, odd).select(
         F.col("id").alias("runway_id"), "airport_ident", "length_ft", "width_ft")
