union_all: number runways without moving the codes they were joined on

Symptom: Ranking runways still wrote 124 MB of shuffle and read 178 MB for 0.07 GB of input.
Evidence: Each runway is shuffled twice with all its columns, and two of them repeat others: the airport's code equals the runway's airport_ident, the country's code the airport's iso_country.
Fix: Rows travel without the two codes, which are named again in the final result. This serves every result built on the ranking, and the stored view.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 506 -> 481 s, shuffle 2.01 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 352 -> 336 MB; at 6 GB of input CPU 1750 -> 1251 s, shuffle 11.90 -> 10.36 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 474 -> 474 MB; with hot keys, at 1 GB of input CPU 474 -> 511 s, shuffle 1.95 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 352 -> 336 MB.

@@ -141,7 +141,8 @@ def number_runways(base: DataFrame) -> DataFrame:
     """``longest_rank`` and ``shortest_rank`` of joined runways within each country.
 
     Ties in length go by ``RUNWAY_TIEBREAK``; copies of a row get neighbouring
-    numbers and keep one relative order in both.
+    numbers and keep one relative order in both.  ``base`` must be joined on equal
+    texts: both codes are taken from ``airport_ident`` and ``iso_country``.
     """
     return base.sparkSession.sql(NUMBERED_RUNWAYS, pairs=base).select(*RANKED_RUNWAY_COLUMNS)
 

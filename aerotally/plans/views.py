@@ -49,15 +49,14 @@ WHERE runways.length_ft IS NOT NULL
 # shorter, longer and earlier cells are added up from the cells' sizes; only
 # within a cell are kinds put in order.  Both numberings break ties alike, so the
 # place among runways of one length serves both.  Copies are expanded at the end,
-# 65536 at a time.
+# 65536 at a time.  ``airport_code`` and ``country_code`` equal the columns they were
+# joined on, so they are not moved with the rows but named at the end.
 NUMBERED_RUNWAYS = """
 WITH kinds AS (
-  SELECT runway_id, airport_ident, airport_code, airport_name, length_ft, width_ft,
-         iso_country, country_code, country_name, count(*) AS copies,
-         coalesce(runway_id div 65536, -9223372036854775808) AS id_range
+  SELECT runway_id, airport_ident, airport_name, length_ft, width_ft, iso_country, country_name,
+         count(*) AS copies, coalesce(runway_id div 65536, -9223372036854775808) AS id_range
   FROM {pairs}
-  GROUP BY runway_id, airport_ident, airport_code, airport_name, length_ft, width_ft,
-           iso_country, country_code, country_name
+  GROUP BY runway_id, airport_ident, airport_name, length_ft, width_ft, iso_country, country_name
 ), cells AS (
   SELECT iso_country, length_ft, id_range, sum(copies) AS held
   FROM kinds GROUP BY iso_country, length_ft, id_range
@@ -83,8 +82,9 @@ WITH kinds AS (
   SELECT *, explode(sequence(65536 * block + 1, least(65536 * (block + 1), copies))) AS copy
   FROM (SELECT *, explode(sequence(0, (copies - 1) div 65536)) AS block FROM placed)
 )
-SELECT runway_id, airport_ident, airport_code, airport_name, expanded.length_ft, width_ft,
-       expanded.iso_country, country_code, country_name,
+SELECT runway_id, airport_ident, airport_ident AS airport_code, airport_name,
+       expanded.length_ft, width_ft, expanded.iso_country,
+       expanded.iso_country AS country_code, country_name,
        cast(longer + earlier + ahead + copy AS int) AS longest_rank,
        cast(shorter + earlier + ahead + copy AS int) AS shortest_rank
 FROM expanded JOIN starts ON expanded.iso_country = starts.iso_country

@@ -48,6 +48,12 @@ def test_both_ends_come_from_one_ranking(spark, odd):
     assert "Window" not in plan and "Exchange" not in plan
 
 
+def test_rows_are_moved_without_the_codes_they_were_joined_on(spark, odd):
+    plan = jobs.ranked_runways(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Window [" in line or "Aggregate [" in line]
+    assert moved and not any("airport_code" in line or "country_code" in line for line in moved)
+
+
 def test_group_extremes_equals_window_form(spark, odd):
     runways = tables.read_runways(spark, odd).select(
         F.col("id").alias("runway_id"), "airport_ident", "length_ft", "width_ft")
